@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fleetmart.exports.lines import DECLARED_COLUMNS, FILE_KEYS, describe_files
 from fleetmart.exports.manifests import read_manifests
 from fleetmart.functions.cells import is_missing, typed_value
-from fleetmart.functions.frames import aggregate, derive, project, union_all
+from fleetmart.functions.frames import aggregate, derive, first_that_applies, project, union_all
 from fleetmart.functions.text import quote
 from fleetmart.sources.schema import SOURCES, Table
 
@@ -50,9 +50,8 @@ def outcomes(exports: DataFrame, split: DataFrame) -> DataFrame:
     )
     ids = aggregate(records, [*FILE_KEYS, "record_id"], is_bad="any(is_bad)", is_repeated="count(*) > 1")
     contents = aggregate(ids, ["export_id"], has_bad_record="any(is_bad)", has_duplicate_id="any(is_repeated)")
-    reasons = " ".join(f"WHEN {applies} THEN {quote(reason)}" for reason, applies in REFUSALS.items())
     return project(
         read_manifests(exports, files).join(headers, "export_id", "left").join(contents, "export_id", "left"),
         "export_id",
-        outcome=f"CASE {reasons} ELSE {quote(LOADED)} END",
+        outcome=first_that_applies(REFUSALS, otherwise=LOADED),
     )

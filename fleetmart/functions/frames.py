@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetmart.functions.text import quote
+
 
 def named(formulas: Mapping[str, str]) -> list[str]:
     return [f"{formula} AS {name}" for name, formula in formulas.items()]
@@ -41,6 +43,12 @@ def pick(index: str, choices: Iterable[str]) -> str:
     return f"array({', '.join(choices)})[{index}]"
 
 
+def first_that_applies(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The first label whose condition is true."""
+    branches = " ".join(f"WHEN {condition} THEN {quote(label)}" for label, condition in conditions.items())
+    return f"CASE {branches} ELSE {'NULL' if otherwise is None else quote(otherwise)} END"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -9,6 +9,7 @@ from fleetmart.marts.trips import build_journeys, build_trips
 from fleetmart.operators.copies import loaded_rows
 from fleetmart.sources.parquet import TableReader, table_reader
 from fleetmart.sources.schema import SOURCES
+from fleetmart.sources.scratch import materialize
 
 
 class Dataset:
@@ -30,6 +31,11 @@ class Dataset:
             self._loaded[name] = loaded_rows(self.raw(name), SOURCES[name])
         return self._loaded[name]
 
+    def with_stored_trips(self) -> "Dataset":
+        """Compute the trips now, once, for a job in which several results build on them."""
+        self.trips = materialize(self.trips)
+        return self
+
     @cached_property
     def journeys(self) -> DataFrame:
         return build_journeys(*map(self.loaded, ("deliveries", "freight_orders", "vehicles")))

@@ -1,8 +1,9 @@
 """Starting a Spark session and running independent actions on it side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -49,3 +50,8 @@ def run_together[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}
+
+
+def map_together[T, V](spark: SparkSession, action: Callable[[T], V], items: Iterable[T]) -> list[V]:
+    """Run one action for each item, side by side, and give the results in the items' order."""
+    return list(run_together(spark, {index: partial(action, item) for index, item in enumerate(items)}).values())

@@ -30,6 +30,10 @@ def find_csv(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for each in names if files.exists(spark, path := f"{folder}/{each}.csv")), None)
 
 
+def is_csv_folder(spark: SparkSession, folder: str) -> bool:
+    return any(find_csv(spark, folder, name) for name in SOURCES)
+
+
 def find_manifest(spark: SparkSession, folder: str) -> str | None:
     """The manifest in the folder itself, or else in a sibling folder named `metadata`."""
     places = (folder, posixpath.join(posixpath.dirname(folder.rstrip("/")), "metadata"))
@@ -50,14 +54,20 @@ def read_manifest(spark: SparkSession, folder: str) -> dict:
     return manifest | {"row_counts": {ALIASES.get(name, name): rows for name, rows in manifest["row_counts"].items()}}
 
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
     """A reader that loses nothing.
 
     Spark would take quoted empty text for null unless some other token means null, and would rewrite line
-    breaks inside values unless the line separator is fixed.
+    breaks inside values unless the line separator is fixed. The header tells which separator a table uses.
     """
-    reader = spark.read.options(**CSV_DIALECT, nullValue=uuid4().hex, unescapedQuoteHandling="RAISE_ERROR")
-    return reader.options(multiLine=True, lineSep="\n") if multiline else reader
+    reader = spark.read.options(**CSV_DIALECT, nullValue=uuid4().hex, multiLine=multiline)
+    header = spark.read.text(path, lineSep="\n").first() if multiline else None
+    return reader.option("lineSep", "\n") if header and not header.value.endswith("\r") else reader
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A table with the columns that its header names, every cell as text, for judging it before typing it."""
+    return _reader(spark, path, multiline=True).csv(path)
 
 
 def read_csv_table(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame:
@@ -69,7 +79,8 @@ def read_csv_table(spark: SparkSession, folder: str, name: str, multiline: bool
     path = find_csv(spark, folder, name)
     if path is None:
         raise InputError(f"{name}.csv is absent from {folder}")
-    return _reader(spark, multiline).csv(path, SOURCES[name].ddl, mode="FAILFAST", enforceSchema=False)
+    strictly = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
+    return _reader(spark, path, multiline).csv(path, SOURCES[name].ddl, **strictly)
 
 
 def _store_checked(rows: DataFrame, name: str, path: str, expected_rows: Mapping[str, int]) -> None:
@@ -87,7 +98,7 @@ def load_csv_folder(spark: SparkSession, folder: str, target: str, multiline: bo
     """Type all eight tables and store them as Parquet, or none of them. Returns the folder that holds them."""
     output = VersionedFolder(spark, target).require_unused(force)
     manifest = read_manifest(spark, folder)
-    tables = {name: read_csv_table(spark, folder, name, multiline) for name in SOURCES}
+    tables = run_together(spark, {name: partial(read_csv_table, spark, folder, name, multiline) for name in SOURCES})
     with output.new_version("load") as version:
         check = partial(_store_checked, expected_rows=manifest["row_counts"])
         loads = {name: partial(check, rows, name, table_path(version.path, name)) for name, rows in tables.items()}

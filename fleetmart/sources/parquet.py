@@ -1,14 +1,16 @@
 """Input tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.functions.frames import project, union_all
+from fleetmart.functions.text import quote
 from fleetmart.sources.schema import TABLES
 
 # Gives a table's raw rows by name. `spark.table` is one, and so is the `get` of a dict of DataFrames.
-type TableReader = Callable[[str], DataFrame]
+TableReader = Callable[[str], DataFrame]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,3 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_reader(spark: SparkSession, data_dir: str) -> TableReader:
     """A reader that opens each table of the folder once, when it is first asked for."""
     return cache(partial(read_table, spark, data_dir))
+
+
+def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, from one job."""
+    labelled = union_all(project(rows, table_name=quote(name)) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(labelled.groupBy("table_name").count().collect())
