@@ -4,6 +4,8 @@ Those with an `output_dir` also write every model's coefficients and diagnostics
 null where the sample is below the protocol's minimums or the model has no unique finite fit.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.hypotheses import customers, fallback, feasibility, protocol, regressions, resampling, unadjusted
@@ -76,11 +78,14 @@ def route_loss_rank_intervals(spark: SparkSession, data_dir: str, seed: int = SE
 
 
 def _logistic_test(spark: SparkSession, data_dir: str, hypothesis_id: str, output_dir: str | None) -> DataFrame:
+    """One row per model. Only the primary one reports a risk difference."""
     trips = stored_trips(_model_trips(spark, data_dir), protocol.LOGISTIC_MODELS[hypothesis_id])
     fits = regressions.logistic_fits(trips, hypothesis_id)
     _write_models(spark, {hypothesis_id: fits}, output_dir)
     estimates = f"odds_ratio double, {INTERVAL}, p_value double, risk_difference double, risk_difference_se double"
-    return effect_table(spark, map(headline, fits), f"model_name string, {_SAMPLE}, {estimates}", estimate="odds_ratio")
+    primary, *sensitivity = fits
+    reported = [headline(primary), *(headline(replace(fit, extras={})) for fit in sensitivity)]
+    return effect_table(spark, reported, f"model_name string, {_SAMPLE}, {estimates}", estimate="odds_ratio")
 
 
 def loading_delay_logit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

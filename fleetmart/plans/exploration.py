@@ -66,7 +66,7 @@ class _Chapters:
 
     def incidents(self) -> Tables:
         comparisons = self._write("event_comparisons", incidents.with_and_without(self.data.trips))
-        return comparisons | self._write("event_type_costs", incidents.costs_by_type(self.data.table("route_events")))
+        return comparisons | self._write("event_type_costs", incidents.costs_by_type(self.data.all_events()))
 
     def profitability(self) -> Tables:
         trips = self.data.trips
