@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.frames import aggregate, fan_out, project, union_all
 from fleetmart.functions.numbers import ratio
 from fleetmart.marts.measures import LOSSES, MEASURES, MONEY_TOTALS, share, summarize
-from fleetmart.marts.tables import vehicle_reliability
+from fleetmart.marts.tables import VEHICLE_MONTH_INPUTS, vehicle_reliability
 from fleetmart.operators.ranking import number_rows
 from fleetmart.sources.scratch import materialize
 
@@ -36,9 +36,8 @@ _TRIP_INITIATIVES = {
     ),
 }
 _INITIATIVE_INPUTS = (
-    *("customer_id", "vehicle_id", "calendar_month", "priority", "is_delivered", "is_on_time", "is_late"),
-    *("distance_actual_km", "cycle_minutes", "capacity_utilization"),
-    *("breakdown_event_count", "has_breakdown", "loading_delay_minutes", "has_loading_delay"),
+    *VEHICLE_MONTH_INPUTS,
+    *("customer_id", "priority", "is_on_time", "loading_delay_minutes", "has_loading_delay"),
     *("financial_data_complete", "net_revenue", "delivery_profit", "is_loss_making"),
 )
 

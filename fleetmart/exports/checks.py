@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart.exports.lines import DECLARED_COLUMNS, FILE_KEYS
 from fleetmart.exports.manifests import read_manifests
-from fleetmart.functions.cells import has_form, is_missing
+from fleetmart.functions.cells import has_form, is_missing, is_usual_record
 from fleetmart.functions.frames import aggregate, derive, fan_out, project, union_all
 from fleetmart.functions.text import quote, quote_all
 from fleetmart.operators.ranking import count_with_samples
@@ -43,10 +43,14 @@ def unparsable_cells(split: DataFrame, max_samples: int = MAX_SAMPLES) -> DataFr
     """Per file and declared column, the cells that aren't written as its type demands, with the first few.
 
     Columns are found by their exact header name, wherever they stand; where a name repeats, the first counts.
+    Most lines are cleared by a single match, and only the others are taken apart.
     """
     kinds = ", ".join(f"{quote(column)}, {quote(kind)}" for column, kind in _KIND_OF_COLUMN.items())
     forms = " ".join(f"WHEN {quote(kind)} THEN {has_form(kind, 'cell')}" for kind in sorted({*_KIND_OF_COLUMN.values()}))
-    columns = derive(split.where("is_record AND NOT is_ragged"), column_name=f"explode({DECLARED_COLUMNS})")
+    usual = " ".join(f"WHEN {quote(name)} THEN {is_usual_record(table, 'line_text')}" for name, table in SOURCES.items())
+    is_plainly_fine = f"header = {DECLARED_COLUMNS} AND CASE table_name {usual} END"
+    doubtful = split.where(f"is_record AND NOT ({is_plainly_fine}) AND NOT is_ragged")
+    columns = derive(doubtful, column_name=f"explode({DECLARED_COLUMNS})")
     cells = derive(
         columns,
         kind=f"try_element_at(map({kinds}), column_name)",

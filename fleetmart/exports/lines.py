@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fleetmart.functions.cells import split_cells
+from fleetmart.functions.cells import count_cells, split_cells
 from fleetmart.functions.frames import aggregate, derive, project
 from fleetmart.functions.text import is_one_of, quote, quote_all
 from fleetmart.operators.joins import lookup
@@ -35,8 +35,8 @@ def split_lines(exports: DataFrame, lines: DataFrame) -> DataFrame:
         lookup(source_lines, headers, FILE_KEYS),
         cells=split_cells("line_text"),
         is_record="line_no > header_no AND line_text <> ''",
-        is_ragged="is_record AND (size(cells) = 0 OR size(cells) <> size(header))",
-    ).drop("line_text", "header_no")
+        is_ragged=f"is_record AND (size(header) = 0 OR size(header) <> {count_cells('line_text')})",
+    ).drop("header_no")
 
 
 def describe_files(split: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading CSV text strictly: splitting a line, and judging and typing a cell. No input makes these fail."""
 
 from fleetmart.functions.text import is_one_of, matches, quote
-from fleetmart.sources.schema import TIME, Field
+from fleetmart.sources.schema import TIME, Field, Table
 
 # The spellings of "no value" that spreadsheets and data-frame tools write.
 MISSING_TOKENS = (
@@ -13,7 +13,32 @@ MISSING_TOKENS = (
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _NUMBER = r"[+-]?([0-9]++)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIMESTAMP = _DATE + r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
+_TIME_OF_DAY = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
+_LINE = f"{_CELL}(?:,{_CELL})*+"
+
+# The usual ways of writing each kind, all of them valid; 29 February is left to the full check.
+_USUAL_DATE = r"[1-9][0-9]{3}-(?:(?!02-29|02-30)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|30)|(?:0[13578]|1[02])-31)"
+_USUAL_FORMS = {
+    "string": _CELL,
+    "integer": "[0-9]++",
+    "decimal": r"[0-9]++(?:\.[0-9]++)?",
+    "boolean": "[Tt]rue|[Ff]alse",
+    "date": _USUAL_DATE,
+    TIME: _USUAL_DATE + _TIME_OF_DAY,
+}
+
+
+def is_usual_record(table: Table, line: str) -> str:
+    """Whether one match shows that a line holds a table's columns in order, none of them unparsable."""
+    return matches(line, ",".join(f"(?:{_USUAL_FORMS[field.kind]})?" for field in table.fields))
+
+
+def count_cells(line: str) -> str:
+    """The size of `split_cells`, without building them."""
+    return f"""
+        CASE WHEN NOT contains({line}, '"') THEN octet_length({line}) - octet_length(replace({line}, ',')) + 1
+             WHEN {matches(line, _LINE)} THEN regexp_count(',' || {line}, {quote(f",{_CELL}")})
+             ELSE 0 END"""
 
 
 def split_cells(line: str) -> str:
@@ -22,7 +47,7 @@ def split_cells(line: str) -> str:
     unquoted = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
     return f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-             WHEN {matches(line, f"{_CELL}(?:,{_CELL})*+")} THEN transform({raw_cells}, cell -> {unquoted})
+             WHEN {matches(line, _LINE)} THEN transform({raw_cells}, cell -> {unquoted})
              ELSE array() END"""
 
 
@@ -46,7 +71,7 @@ def has_form(kind: str, cell: str) -> str:
         "integer": f"{matches(cell, '[+-]?[0-9]++')} OR {matches(cell, _NUMBER)} AND {_is_whole(cell)}",
         "boolean": matches(cell, "(?i)true|false|1|0"),
         "date": f"{matches(cell, _DATE)} AND {real_date}",
-        TIME: f"{matches(cell, _TIMESTAMP)} AND {real_date}",
+        TIME: f"{matches(cell, _DATE + _TIME_OF_DAY)} AND {real_date}",
     }
     return f"({forms[kind]})"
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+_WHITE_SPACE = r"\p{IsWhite_Space}*+"
+
 
 def quote(text: str) -> str:
     """Text as a Spark SQL literal."""
@@ -22,8 +24,12 @@ def matches(value: str, pattern: str) -> str:
 
 
 def is_blank(value: str) -> str:
-    """Empty or nothing but Unicode white space, no-break spaces included."""
-    return matches(value, r"\p{IsWhite_Space}*+")
+    """Empty or nothing but Unicode white space, no-break spaces included.
+
+    Cheap comparisons first rule out text whose first character lies outside the blocks that hold white space.
+    """
+    may_be_blank = rf"{value} < '!' OR {value} >= '\u0085' AND {value} < '\u00a1' OR {value} >= '\u1680'"
+    return f"(({may_be_blank}) AND {matches(value, _WHITE_SPACE)})"
 
 
 def fingerprint(columns: Iterable[str]) -> str:

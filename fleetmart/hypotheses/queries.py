@@ -42,7 +42,8 @@ def _write_models(spark: SparkSession, fits: FitsByHypothesis, output_dir: str |
 
 def hypothesis_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the six tests can be run, decided from sample sizes before any fit."""
-    data = Dataset.from_folder(spark, data_dir).with_stored_trips()
+    data = Dataset.from_folder(spark, data_dir)
+    data.store_trips(*feasibility.TRIP_INPUTS)
     return feasibility.assess(with_exposures(data.model_trips), data.model_months)
 
 

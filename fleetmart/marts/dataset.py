@@ -31,10 +31,9 @@ class Dataset:
             self._loaded[name] = loaded_rows(self.raw(name), SOURCES[name])
         return self._loaded[name]
 
-    def with_stored_trips(self) -> "Dataset":
-        """Compute the trips now, once, for a job in which several results build on them."""
-        self.trips = materialize(self.trips)
-        return self
+    def store_trips(self, *columns: str) -> None:
+        """Compute these columns of the trips now, once, for a job in which several results build on them."""
+        self.trips = materialize(self.trips.selectExpr(*dict.fromkeys(columns)))
 
     @cached_property
     def journeys(self) -> DataFrame:

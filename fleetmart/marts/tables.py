@@ -26,6 +26,11 @@ MART_KEYS = {
     "vehicle_reliability_mart": ("vehicle_id", "calendar_month"),
 }
 EXPRESS_SHARE = share("priority = 'express'")
+# The columns of a trip that `vehicle_reliability` reads.
+VEHICLE_MONTH_INPUTS = (
+    *("vehicle_id", "calendar_month", "is_delivered", "is_late", "distance_actual_km", "cycle_minutes"),
+    *("capacity_utilization", "breakdown_event_count", "has_breakdown"),
+)
 
 
 def delivery_performance(trips: DataFrame) -> DataFrame:

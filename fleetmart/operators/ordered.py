@@ -8,7 +8,7 @@ Each slice runs its own window and then takes over the totals of the group's ear
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.frames import aggregate, derive
@@ -35,25 +35,20 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
-        return without_slices(self.sliced)
+        return self.sliced.drop(_SLICE, _ONLY_GROUP)
 
     @property
     def slice_keys(self) -> list[str]:
         """The columns that identify one group's part of one slice."""
         return [*self.keys, _SLICE]
 
-    def within_slice(self, include_current: bool) -> WindowSpec:
-        window = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
-        return window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-
-    def earlier_slices(self) -> WindowSpec:
-        """A window for tables with one row per slice key; a group has at most one such row per partition."""
-        return Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
     def running(self, *, include_current: bool = False, **aggregates: str) -> "OrderedRows":
         """Add `sum(...)`, `max(...)` or `min(...)` over the group's earlier rows. A sum over no rows is 0."""
         functions = {name: formula.partition("(")[0] for name, formula in aggregates.items()}
-        earlier, within = self.earlier_slices(), self.within_slice(include_current)
+        # A group has one summary per slice at most, so this window is no larger than the number of partitions.
+        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        within = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
+        within = within.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
         carried = aggregate(self.sliced, self.slice_keys, **aggregates).select(
             *self.slice_keys,
             F.expr("count(*)").over(earlier).alias("_slices_before"),
@@ -75,11 +70,6 @@ class OrderedRows:
         return replace(self, sliced=self.sliced.join(totals, self.slice_keys))
 
 
-def without_slices(rows: DataFrame) -> DataFrame:
-    """Drop the bookkeeping columns that `in_order` added."""
-    return rows.drop(_SLICE, _ONLY_GROUP)
-
-
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
     """Order each group of rows; without keys, all rows are one group.
 

@@ -9,6 +9,7 @@ from fleetmart.analysis import distributions, fleet, incidents, rankings, summar
 from fleetmart.errors import ParameterError
 from fleetmart.functions.frames import small_frame
 from fleetmart.marts.tables import MART_KEYS, baseline
+from fleetmart.marts.trips import INCIDENT_FLAGS
 from fleetmart.plans.warehouse import open_or_stage
 from fleetmart.session import map_together
 from fleetmart.sources import files
@@ -20,12 +21,21 @@ from fleetmart.warehouse.stored import Warehouse
 
 Tables = dict[str, DataFrame]
 
+# What the summaries read of a trip. The two delivery marts are joined once, for these columns only.
+_TRIP_INPUTS = (
+    *("customer_id", "route_id", "priority", "calendar_date", "operational_overload"),
+    *("delivery_status", "is_delivered", "is_on_time", "is_late", "delay_minutes"),
+    *("event_count", "breakdown_event_count", "event_extra_cost", *INCIDENT_FLAGS, "has_route_deviation"),
+    *("financial_data_complete", "net_revenue", "total_delivery_cost", "delivery_profit", "is_loss_making"),
+)
+
 
 @dataclass(frozen=True)
 class _Chapters:
     """Independent parts of the analysis. Each writes its tables and returns them as read back."""
 
     data: Warehouse
+    trips: DataFrame
     path: str
     top_n: int
     min_group_size: int
@@ -48,11 +58,11 @@ class _Chapters:
 
     def customers(self) -> Tables:
         orders, known = self.data.table("freight_orders"), self.data.table("customers")
-        scorecards = summaries.by_customer(self.data.trips, orders, known, self.min_group_size)
+        scorecards = summaries.by_customer(self.trips, orders, known, self.min_group_size)
         return self._write_ranked("customers", scorecards, "customer_id", rankings.customer_lists(self.min_group_size))
 
     def routes(self) -> Tables:
-        scorecards = summaries.by_route(self.data.trips, self.data.table("routes"))
+        scorecards = summaries.by_route(self.trips, self.data.table("routes"))
         return self._write_ranked("routes", scorecards, "route_id", rankings.route_lists(self.min_group_size))
 
     def vehicles(self) -> Tables:
@@ -62,14 +72,14 @@ class _Chapters:
         return written | self._write_parts(fleet.by_cohort(written["vehicles"]), "dimension", cohorts)
 
     def calendar(self) -> Tables:
-        return self._write_parts(summaries.by_period(self.data.trips), "grain", {"daily": "day", "monthly": "month"})
+        return self._write_parts(summaries.by_period(self.trips), "grain", {"daily": "day", "monthly": "month"})
 
     def incidents(self) -> Tables:
-        comparisons = self._write("event_comparisons", incidents.with_and_without(self.data.trips))
+        comparisons = self._write("event_comparisons", incidents.with_and_without(self.trips))
         return comparisons | self._write("event_type_costs", incidents.costs_by_type(self.data.all_events()))
 
     def profitability(self) -> Tables:
-        trips = self.data.trips
+        trips = self.trips
         return (
             self._write("profitability", distributions.trip_profitability(self.data.table("delivery_financial_mart")))
             | self._write("profitability_segments", summaries.profitability_by_segment(trips, self.data.table("customers")))
@@ -79,7 +89,7 @@ class _Chapters:
     def summary(self) -> Tables:
         document = {
             "parameters": {"top_n": self.top_n, "min_group_size": self.min_group_size},
-            "baseline": baseline(self.data.table("freight_orders"), self.data.trips).first().asDict(),
+            "baseline": baseline(self.data.table("freight_orders"), self.trips).first().asDict(),
             "mart_row_counts": count_rows({name: self.data.table(name) for name in MART_KEYS}),
         }
         files.write_json(self.data.spark, f"{self.path}/summary.json", document)
@@ -104,8 +114,9 @@ def eda_run(
     """
     if top_n < 1 or min_group_size < 1:
         raise ParameterError("top_n and min_group_size must be positive")
-    warehouse = require_valid(open_or_stage(spark, data_dir)).with_stored_trips()
+    warehouse = require_valid(open_or_stage(spark, data_dir))
+    trips = materialize(warehouse.mart_trips.selectExpr(*_TRIP_INPUTS))
     with VersionedFolder(spark, output_dir or scratch_folder(spark, "exploration")).new_version() as version:
-        sizes = count_rows(_Chapters(warehouse, version.path, top_n, min_group_size).write_all())
+        sizes = count_rows(_Chapters(warehouse, trips, version.path, top_n, min_group_size).write_all())
     records = ({"table_name": name, "row_count": rows} for name, rows in sizes.items())
     return small_frame(spark, records, "table_name string, row_count bigint")

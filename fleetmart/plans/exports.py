@@ -61,7 +61,7 @@ class ExportStore:
         """
         known = self.outcomes()
         pending = exports.join(known.where(_IS_LOADED), "export_id", "left_anti")
-        split = materialize(split_lines(pending, lines), "table_name")
+        split = materialize(split_lines(pending, lines).drop("line_text"), "table_name")
         news = materialize(admission.outcomes(pending, split).join(known, ["export_id", "outcome"], "left_anti"))
         if news.isEmpty():
             return

@@ -16,12 +16,22 @@ from fleetmart.quality.row_rules import AS_OF_YEAR
 from fleetmart.session import map_together, run_together
 from fleetmart.sources import files
 from fleetmart.sources.parquet import TableReader, table_path, table_reader
-from fleetmart.sources.reports import write_csv_tables, write_json_lines
+from fleetmart.sources.reports import write_csv, write_csv_tables, write_json_lines
 from fleetmart.sources.schema import SOURCES
 from fleetmart.sources.scratch import materialize, scratch_folder, store
 from fleetmart.sources.versions import VersionedFolder
 
 
+def _write_profiles(raw: TableReader, folder: str, also_json: bool) -> None:
+    """Write the two profiles, which have at most five rows per declared column, as one ordered file each."""
+    values = materialize(profiles.value_counts(raw))
+    columns = materialize(profiles.exact_profile(raw, values)).coalesce(1).sort("table_name", "column_name")
+    frequent = profiles.frequent_values(values).repartition(1).sortWithinPartitions("table_name", "column_name", "rank_no")
+    write_csv_tables({"column_profiles": columns, "top_values": frequent}, folder)
+    if also_json:
+        write_json_lines(columns, f"{folder}/column_profiles.json")
+
+
 def certify(
     spark: SparkSession,
     data_dir: str,
@@ -38,30 +48,22 @@ def certify(
     if max_samples < 1:
         raise ParameterError("max_samples must be positive")
     intake = Intake(spark, data_dir)
-    parts = {
-        "report": lambda: assess(intake, as_of_year, max_samples),
-        "column_profiles": lambda: materialize(profiles.exact_profile(intake.raw)),
-        "top_values": lambda: materialize(profiles.frequent_values(intake.raw)),
-        "completeness": lambda: dict(sorted(profiles.completeness(intake.raw).collect())),
-    }
-    report, column_profiles, top_values, completeness = run_together(spark, parts).values()
-    tables = {
-        "issues": report.issues.coalesce(1),
-        "column_profiles": column_profiles.coalesce(1).sortWithinPartitions("table_name", "column_name"),
-        "top_values": top_values.coalesce(1).sortWithinPartitions("table_name", "column_name", "rank_no"),
-    }
-    summary = {
-        "status": report.status,
-        "input": data_dir,
-        "row_counts": intake.row_counts,
-        "severity_counts": report.severity_counts,
-        "completeness": completeness,
-    }
     with VersionedFolder(spark, output_dir or scratch_folder(spark, "quality")).new_version() as version:
-        write_csv_tables(tables, version.path)
+        parts = {
+            "report": lambda: assess(intake, as_of_year, max_samples),
+            "completeness": lambda: dict(sorted(profiles.completeness(intake.raw).collect())),
+            "profiles": lambda: _write_profiles(intake.raw, version.path, json_profiles),
+        }
+        report, completeness, _ = run_together(spark, parts).values()
+        write_csv(report.issues.coalesce(1), f"{version.path}/issues.csv")
+        summary = {
+            "status": report.status,
+            "input": data_dir,
+            "row_counts": intake.row_counts,
+            "severity_counts": report.severity_counts,
+            "completeness": completeness,
+        }
         files.write_json(spark, f"{version.path}/summary.json", summary)
-        if json_profiles:
-            write_json_lines(tables["column_profiles"], f"{version.path}/column_profiles.json")
     return report
 
 

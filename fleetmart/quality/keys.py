@@ -64,7 +64,7 @@ def duplicate_business_keys(raw: TableReader) -> DataFrame:
 def orphans(raw: TableReader) -> DataFrame:
     """One finding per non-null foreign key that no raw row of the parent table has as its id.
 
-    All seven foreign keys go through a single anti join, and each child table is read once.
+    All seven foreign keys go through a single join, and each child table is read once.
     """
     links_of: dict[Table, list[tuple[str, str]]] = {}
     for number, (table, field) in enumerate(FOREIGN_KEYS):
@@ -77,8 +77,11 @@ def orphans(raw: TableReader) -> DataFrame:
         project(raw(field.parent), link_no=str(number), key_value=SOURCES[field.parent].id)
         for number, (_, field) in enumerate(FOREIGN_KEYS)
     )
+    # An anti join would be pushed into each branch of the union, and read all parents once per child table.
+    known = derive(parents.distinct(), has_parent="true")
+    matched = lookup(uses.where("key_value IS NOT NULL"), known, ["link_no", "key_value"], "left")
     return derive(
-        lookup(uses.where("key_value IS NOT NULL"), parents.distinct(), ["link_no", "key_value"], "left_anti"),
+        matched.where("has_parent IS NULL"),
         check_name="'dq_foreign_key'",
         table_name=pick("link_no", (quote(table.name) for table, _ in FOREIGN_KEYS)),
         column_name=pick("link_no", (quote(field.name) for _, field in FOREIGN_KEYS)),

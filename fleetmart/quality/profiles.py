@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.frames import aggregate, derive, fan_out, project, small_frame, union_all
+from fleetmart.functions.frames import aggregate, derive, fan_out, pick, project, small_frame, union_all
 from fleetmart.functions.numbers import approximate_distinct, approximate_quantiles
 from fleetmart.functions.text import quote
 from fleetmart.operators.copies import fold_copies
@@ -46,20 +46,20 @@ def _with_names(per_column: DataFrame, how: str = "left") -> DataFrame:
     return catalog.join(F.broadcast(per_column), "column_no", how)
 
 
-def _value_counts(raw: TableReader) -> DataFrame:
+def value_counts(raw: TableReader) -> DataFrame:
     """Each distinct value of each column with its `occurrences`. Numbers are counted in their smallest unit."""
 
     def number(field: Field) -> str:
         return f"bigint({field.name} * {10**field.scale})" if field.is_number else "bigint(NULL)"
 
-    def moment(field: Field) -> str:
+    def time(field: Field) -> str:
         return field.name if field.kind == TIME else f"CAST(NULL AS {TIME})"
 
     def text(field: Field) -> str:
         return "string(NULL)" if field.is_number or field.kind == TIME else f"string({field.name})"
 
-    counts = fold_copies(_cells(raw, number=number, moment=moment, text=text))
-    return derive(counts, is_null="number IS NULL AND moment IS NULL AND text IS NULL")
+    counts = fold_copies(_cells(raw, number=number, time=time, text=text))
+    return derive(counts, is_null="number IS NULL AND time IS NULL AND text IS NULL")
 
 
 def _counts(distinct: str) -> dict[str, str]:
@@ -70,12 +70,16 @@ def _counts(distinct: str) -> dict[str, str]:
     }
 
 
-def exact_profile(raw: TableReader) -> DataFrame:
-    """Counts, extremes and interpolated quantiles of every column, all exact."""
-    values = materialize(_value_counts(raw))
-    extremes = {f"{end}_{view}": f"{end}({view})" for view in ("number", "moment", "text") for end in ("min", "max")}
+def exact_profile(raw: TableReader, values: DataFrame) -> DataFrame:
+    """Counts, extremes and interpolated quantiles of every column, all exact, from the stored `value_counts`."""
+    extremes = {f"{end}_{view}": f"{end}({view})" for view in ("number", "time", "text") for end in ("min", "max")}
     figures = aggregate(values, ["column_no"], **_counts("unique_count"), **extremes)
-    quantiles = exact_quantiles(values.where("number IS NOT NULL"), ["column_no"], "number", QUANTILES)
+    found = exact_quantiles(values, "number", list(QUANTILES.values()), group="column_no", weight="occurrences")
+    quantiles = small_frame(
+        values.sparkSession,
+        ({"column_no": number, **dict(zip(QUANTILES, map(float, own), strict=True))} for number, own in found.items()),
+        f"column_no int, {', '.join(f'{name} double' for name in QUANTILES)}",
+    )
     distinct_rows = union_all(project(raw(name).distinct(), table_name=quote(name)) for name in SOURCES)
     profile = (
         _with_names(figures)
@@ -83,19 +87,15 @@ def exact_profile(raw: TableReader) -> DataFrame:
         .join(F.broadcast(fold_copies(distinct_rows, "distinct_rows")), "table_name", "left")
         .fillna(0, [*_counts("unique_count"), "distinct_rows"])
     )
-    return project(
-        profile,
+    return profile.selectExpr(
         "table_name",
         "column_name",
         "row_count",
         "row_count - distinct_rows AS duplicate_rows",
         "null_count",
         "unique_count",
-        **{name: f"double({name}) / units" for name in ("min_number", "max_number", *QUANTILES)},
-        min_time="min_moment",
-        max_time="max_moment",
-        min_text="min_text",
-        max_text="max_text",
+        *(f"{name} / units AS {name}" for name in ("min_number", "max_number", *QUANTILES)),
+        *("min_time", "max_time", "min_text", "max_text"),
     )
 
 
@@ -126,14 +126,18 @@ def content_digest(raw: TableReader) -> DataFrame:
     counts = _counts("distinct_count")
     text_columns = ", ".join(str(number) for number, (_, field) in enumerate(_COLUMNS) if field.kind == "string")
     text_length = f"sum(length(text) * occurrences) FILTER (WHERE column_no IN ({text_columns}))"
-    figures = aggregate(_value_counts(raw), ["column_no"], **counts, text_length=text_length)
+    figures = aggregate(value_counts(raw), ["column_no"], **counts, text_length=text_length)
     return _with_names(figures).fillna(0, list(counts)).select("table_name", "column_name", *counts, "text_length")
 
 
-def frequent_values(raw: TableReader, limit: int = TOP_VALUES) -> DataFrame:
-    """The most frequent non-null values of every column, as text."""
-    cells = _cells(raw, value_text=lambda field: f"string({field.name})").where("value_text IS NOT NULL")
-    top = top_rows(fold_copies(cells), ["column_no"], [F.desc("occurrences"), "value_text"], limit, "rank_no")
+def frequent_values(values: DataFrame, limit: int = TOP_VALUES) -> DataFrame:
+    """The most frequent non-null values of every column as text, from the `value_counts`."""
+    scale = pick("column_no", (str(field.scale) for _, field in _COLUMNS))
+    decimals = sorted({field.scale for _, field in _COLUMNS} - {0})
+    digits = " ".join(f"WHEN {places} THEN string(number * 1E-{places}BD)" for places in decimals)
+    text = f"coalesce(text, string(time), CASE {scale} {digits} ELSE string(number) END)"
+    shown = project(values.where("NOT is_null"), "column_no", "occurrences", value_text=text)
+    top = top_rows(shown, ["column_no"], [F.desc("occurrences"), "value_text"], limit, "rank_no")
     return _with_names(top, "inner").selectExpr(
         "table_name", "column_name", "int(rank_no) AS rank_no", "value_text", "occurrences"
     )

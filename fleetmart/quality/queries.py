@@ -10,6 +10,7 @@ from fleetmart.quality import consistency, keys, profiles, row_rules, timelines
 from fleetmart.quality.findings import listing, tally
 from fleetmart.quality.row_rules import row_findings
 from fleetmart.sources.parquet import table_reader
+from fleetmart.sources.scratch import materialize
 
 
 def dq_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +116,13 @@ def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact statistical profile of every source column."""
-    return profiles.exact_profile(table_reader(spark, data_dir))
+    raw = table_reader(spark, data_dir)
+    return profiles.exact_profile(raw, materialize(profiles.value_counts(raw)))
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent values of every source column, which expose hot keys and defaults."""
-    return profiles.frequent_values(table_reader(spark, data_dir))
+    return profiles.frequent_values(profiles.value_counts(table_reader(spark, data_dir)))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,12 +79,16 @@ def test_running_aggregates_carry_across_the_slices_of_a_hot_key(cluster_like, r
 
 def test_quantiles_are_exact_with_hot_values_and_far_outliers(cluster_like, rng):
     groups = {0: [7] * 300 + [rng.randint(-50, 999) for _ in range(600)] + [9 * 10**18, -9 * 10**18], 1: [4], 2: [1, 2]}
-    wanted = {"lowest": 0.0, "q01": 0.01, "q50": 0.5, "q99": 0.99, "highest": 1.0}
+    groups[5] = [rng.randrange(-(2**bits), 2**bits) for bits in range(64) for _ in range(9)]
+    wanted = [0, 0.01, 0.37, 0.5, 0.99, 1]
     values = table(cluster_like, [(key, value) for key, own in groups.items() for value in own], "key int, value bigint")
-    for row in records(exact_quantiles(fold_copies(values), ["key"], "value", wanted)):
-        expected = np.quantile(np.array(groups.pop(row["key"]), float), list(wanted.values()))
-        assert [float(row[name]) for name in wanted] == pytest.approx(expected, rel=1e-12)
-    assert not groups
+    for found in (
+        exact_quantiles(values, "value", wanted, group="key"),
+        exact_quantiles(fold_copies(values), "value", wanted, group="key", weight="occurrences"),
+    ):
+        assert found.keys() == groups.keys()
+        for key, own in groups.items():
+            assert list(map(float, found[key])) == pytest.approx(np.quantile(np.array(own, float), wanted), rel=1e-12)
 
 
 def test_quantiles_of_money_stay_decimal(spark):
