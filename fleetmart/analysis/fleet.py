@@ -119,8 +119,9 @@ def breakdowns_by_days_since_service(
     """
     exposure = ("is_delivered", "distance_actual_km", "cycle_minutes", "breakdown_event_count")
     measured = trips.where("is_delivered AND distance_actual_km > 0 AND cycle_minutes > 0")
+    departures = measured.select("delivery_id", "vehicle_id", "planned_departure_at", *exposure)
     banded = derive(
-        _with_last_service(measured.select("delivery_id", "vehicle_id", "planned_departure_at", *exposure), maintenance),
+        _with_last_service(departures, maintenance),
         from_days=f"coalesce(int(micros_since_service DIV {band_days * MICROS_PER_DAY}) * {band_days}, -1)",
     )
     bands = summarize(banded, ["from_days"], "deliveries_count", "breakdown_count", "actual_distance_km", "trip_hours")

@@ -34,8 +34,9 @@ def with_and_without(trips: DataFrame) -> DataFrame:
         event_cost=total("event_extra_cost"),
     )
     median_delay, p90_delay = minute_quantiles("late_minutes", weight="trips")
+    side_per_kind = [(f"'{kind}'", f"if({kind}, 'with', 'without')") for kind in INCIDENT_KINDS]
     sides = aggregate(
-        cells.selectExpr("*", fan_out(keys, [(f"'{kind}'", f"if({kind}, 'with', 'without')") for kind in INCIDENT_KINDS])),
+        cells.selectExpr("*", fan_out(keys, side_per_kind)),
         keys,
         deliveries_count="sum(trips)",
         delivered_count="sum(delivered)",

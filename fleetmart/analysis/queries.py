@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.analysis import dashboards, distributions, fleet, incidents, rankings, summaries
+from fleetmart.analysis import conditions, dashboards, distributions, fleet, incidents, rankings, summaries
 from fleetmart.marts.dataset import Dataset
 
 
@@ -45,6 +45,16 @@ def route_unit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.unit_metrics(Dataset.from_folder(spark, data_dir).trips)
 
 
+def operating_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lateness, cost and margin by weekday, season, cargo type, load and detour."""
+    return conditions.by_condition(Dataset.from_folder(spark, data_dir).trips)
+
+
+def express_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the express surcharge pays for express's penalties and costs, compared on the same routes."""
+    return conditions.express_against_standard(Dataset.from_folder(spark, data_dir).trips)
+
+
 def event_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness and profit of trips with and without each kind of incident."""
     return incidents.with_and_without(Dataset.from_folder(spark, data_dir).trips)

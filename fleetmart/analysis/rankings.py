@@ -57,7 +57,10 @@ def customer_lists(min_group_size: int = MIN_GROUP_SIZE) -> list[Ranking]:
 def vehicle_lists() -> list[Ranking]:
     return [
         Ranking(
-            "vehicle_breakdown_count_ranking", "breakdown_count", descending=True, sample_size="double(deliveries_count)"
+            "vehicle_breakdown_count_ranking",
+            "breakdown_count",
+            descending=True,
+            sample_size="double(deliveries_count)",
         ),
         Ranking(
             "vehicle_breakdown_ranking",

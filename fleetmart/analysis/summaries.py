@@ -84,7 +84,8 @@ def by_customer(
     trips: DataFrame, orders: DataFrame, customers: DataFrame, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
     """One scorecard per known customer with a trip. Its order figures include orders that have no trip."""
-    outcomes = (*STATUS_COUNTS, "failed_rate", "total_net_revenue", "total_delivery_profit", "group_margin_pct", *LOSSES)
+    money = ("total_net_revenue", "total_delivery_profit", "group_margin_pct", *LOSSES)
+    outcomes = (*STATUS_COUNTS, "failed_rate", *money)
     ordered = aggregate(orders, ["customer_id"], orders_count="count(*)", express_share=EXPRESS_SHARE)
     carried = summarize(
         trips,
@@ -162,15 +163,12 @@ def profitability_by_segment(trips: DataFrame, customers: DataFrame) -> DataFram
 
 def unit_metrics(trips: DataFrame) -> DataFrame:
     """Cost per kilometre, cycle time and mishaps within groups of one route and one vehicle type."""
-    costed = "is_delivered AND financial_data_complete AND distance_actual_km > 0"
     median_cycle, p90_cycle = minute_quantiles(positive("cycle_minutes"))
     return summarize(
         trips,
         ["route_id", "vehicle_type"],
         "deliveries_count",
-        cost_per_actual_km=ratio(
-            f"sum(total_delivery_cost) FILTER (WHERE {costed})", f"sum(distance_actual_km) FILTER (WHERE {costed})"
-        ),
+        "cost_per_actual_km",
         median_cycle_hours=f"{median_cycle} / 60",
         p90_cycle_hours=f"{p90_cycle} / 60",
         route_deviation_rate=share(

@@ -74,4 +74,5 @@ def decision_register(scored: DataFrame) -> DataFrame:
 def pilot_plan(scored: DataFrame) -> DataFrame:
     """The proposals to try out, each with the indicator that decides and those that must not suffer."""
     shown = ("card_id", "title", "owner_role", "priority", "priority_score", "base_net_effect", "primary_kpi")
-    return project(scored.where("in_pilot_plan"), *shown, guardrail_kpis="filter(target_kpis, (kpi, place) -> place > 0)")
+    other_kpis = "filter(target_kpis, (kpi, place) -> place > 0)"
+    return project(scored.where("in_pilot_plan"), *shown, guardrail_kpis=other_kpis)

@@ -1,6 +1,7 @@
 """What a proposed action might be worth under stated assumptions. These are illustrations, not forecasts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetmart.functions.frames import aggregate, derive, fan_out, first_that_applies, project
 from fleetmart.functions.numbers import ratio
@@ -36,7 +37,7 @@ def _measured_cases(trips: DataFrame) -> DataFrame:
 def price_scenarios(assumptions: DataFrame, trips: DataFrame) -> DataFrame:
     """Benefit and payback of each valid scenario. A baseline that the planner left open is counted from the trips."""
     valid, measured = assumptions.where(f"{_REJECTION} IS NULL"), _measured_cases(trips)
-    same_scope = [valid["case_kind"] == measured["measured_kind"], valid["route_id"].eqNullSafe(measured["measured_route"])]
+    same_scope = F.expr("case_kind = measured_kind AND route_id <=> measured_route")
     priced = derive(
         valid.join(measured, same_scope, "left"),
         cases="coalesce(baseline_cases, measured_cases, 0)",

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from fleetmart.exports.checks import unparsable_cells
 from fleetmart.exports.lines import DECLARED_COLUMNS, FILE_KEYS, describe_files
 from fleetmart.exports.manifests import read_manifests
-from fleetmart.functions.cells import is_missing, typed_value
+from fleetmart.functions.cells import converted, is_missing
 from fleetmart.functions.frames import aggregate, derive, first_that_applies, project, union_all
 from fleetmart.functions.text import quote
 from fleetmart.sources.schema import SOURCES, Table
@@ -24,12 +25,13 @@ REFUSALS = {
 def typed_records(split: DataFrame, table: Table) -> DataFrame:
     """One table's records in its declared types, read by position, with `export_id` and `is_bad`.
 
-    A record is bad if it is ragged, or a cell is unparsable, too large for its type, or missing though required.
+    A record is bad if it is ragged, or a cell is too large for its type, or missing though required. The values
+    mean something only in an export whose headers are as declared and whose cells can all be parsed.
     """
     cells = {field: f"get(cells, {position})" for position, field in enumerate(table.fields)}
     typed = derive(
         split.where(f"table_name = {quote(table.name)} AND is_record"),
-        **{field.name: typed_value(field, cell) for field, cell in cells.items()},
+        **{field.name: converted(field, cell) for field, cell in cells.items()},
     )
     lost_values = (
         f"{field.name} IS NULL" + (f" AND NOT {is_missing(cell)}" if field.optional else "")
@@ -49,7 +51,8 @@ def outcomes(exports: DataFrame, split: DataFrame) -> DataFrame:
         for name, table in SOURCES.items()
     )
     ids = aggregate(records, [*FILE_KEYS, "record_id"], is_bad="any(is_bad)", is_repeated="count(*) > 1")
-    contents = aggregate(ids, ["export_id"], has_bad_record="any(is_bad)", has_duplicate_id="any(is_repeated)")
+    flaws = union_all([ids, project(unparsable_cells(split), "export_id", is_bad="true")])
+    contents = aggregate(flaws, ["export_id"], has_bad_record="any(is_bad)", has_duplicate_id="any(is_repeated)")
     return project(
         read_manifests(exports, files).join(headers, "export_id", "left").join(contents, "export_id", "left"),
         "export_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart.exports.lines import DECLARED_COLUMNS, FILE_KEYS
 from fleetmart.exports.manifests import read_manifests
-from fleetmart.functions.cells import has_form, is_missing, is_usual_record
+from fleetmart.functions.cells import has_form, is_missing
 from fleetmart.functions.frames import aggregate, derive, fan_out, project, union_all
 from fleetmart.functions.text import quote, quote_all
 from fleetmart.operators.ranking import count_with_samples
@@ -39,30 +39,29 @@ def structure_findings(exports: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def unparsable_cells(split: DataFrame, max_samples: int = MAX_SAMPLES) -> DataFrame:
-    """Per file and declared column, the cells that aren't written as its type demands, with the first few.
+def unparsable_cells(split: DataFrame) -> DataFrame:
+    """Every `cell` of a declared column that isn't written as its type demands. Ragged records are skipped.
 
     Columns are found by their exact header name, wherever they stand; where a name repeats, the first counts.
-    Most lines are cleared by a single match, and only the others are taken apart.
     """
     kinds = ", ".join(f"{quote(column)}, {quote(kind)}" for column, kind in _KIND_OF_COLUMN.items())
-    forms = " ".join(f"WHEN {quote(kind)} THEN {has_form(kind, 'cell')}" for kind in sorted({*_KIND_OF_COLUMN.values()}))
-    usual = " ".join(f"WHEN {quote(name)} THEN {is_usual_record(table, 'line_text')}" for name, table in SOURCES.items())
-    is_plainly_fine = f"header = {DECLARED_COLUMNS} AND CASE table_name {usual} END"
-    doubtful = split.where(f"is_record AND NOT ({is_plainly_fine}) AND NOT is_ragged")
-    columns = derive(doubtful, column_name=f"explode({DECLARED_COLUMNS})")
+    forms = (f"WHEN {quote(kind)} THEN {has_form(kind, 'cell')}" for kind in sorted(set(_KIND_OF_COLUMN.values())))
+    doubtful = split.where("is_record AND NOT is_usual AND NOT is_ragged")
     cells = derive(
-        columns,
+        derive(doubtful, column_name=f"explode({DECLARED_COLUMNS})"),
         kind=f"try_element_at(map({kinds}), column_name)",
         cell="get(cells, int(array_position(header, column_name)) - 1)",
     )
-    unparsable = derive(
-        cells.where(f"NOT CASE kind {forms} ELSE true END AND NOT {is_missing('cell')}"),
-        example="struct(line_no, cell)",
-        occurrences="1L",
-    )
-    counted = count_with_samples(unparsable, [*FILE_KEYS, "column_name"], "example", max_samples, "examples")
-    return project(counted, *FILE_KEYS, "column_name", "affected_rows", sample_values="examples.cell")
+    unparsable = cells.where(f"NOT CASE kind {' '.join(forms)} ELSE true END AND NOT {is_missing('cell')}")
+    return unparsable.select(*FILE_KEYS, "line_no", "column_name", "cell")
+
+
+def parse_findings(split: DataFrame, max_samples: int = MAX_SAMPLES) -> DataFrame:
+    """The number of unparsable cells per file and column, with the first few."""
+    keys = [*FILE_KEYS, "column_name"]
+    cells = derive(unparsable_cells(split), example="struct(line_no, cell)", occurrences="1L")
+    counted = count_with_samples(cells, keys, "example", max_samples, "examples")
+    return project(counted, *keys, "affected_rows", sample_values="examples.cell")
 
 
 def manifest_findings(exports: DataFrame, files: DataFrame) -> DataFrame:
@@ -74,10 +73,11 @@ def manifest_findings(exports: DataFrame, files: DataFrame) -> DataFrame:
         "unknown_category": "is_readable AND NOT has_currency",
     }
     variants = [(quote(issue_type), applies, "array()") for issue_type, applies in flaws.items()]
-    variants.append(("'metadata_row_count_mismatch'", "has_row_counts AND size(mismatched_tables) > 0", "mismatched_tables"))
-    issues = read_manifests(exports, files).selectExpr("export_id", fan_out(["issue_type", "applies", "tables"], variants))
+    miscounts = "has_row_counts AND size(mismatched_tables) > 0"
+    variants.append(("'metadata_row_count_mismatch'", miscounts, "mismatched_tables"))
+    issues = fan_out(["issue_type", "applies", "tables"], variants)
     return project(
-        issues.where("applies"),
+        read_manifests(exports, files).selectExpr("export_id", issues).where("applies"),
         "export_id",
         "issue_type",
         affected_rows="bigint(greatest(size(tables), 1))",
@@ -87,7 +87,7 @@ def manifest_findings(exports: DataFrame, files: DataFrame) -> DataFrame:
 
 def all_findings(exports: DataFrame, split: DataFrame, files: DataFrame) -> DataFrame:
     """The findings of all three checks in one table."""
-    cells = derive(unparsable_cells(split), issue_type="'unparsable_value'", severity=quote(ERROR))
+    cells = derive(parse_findings(split), issue_type="'unparsable_value'", severity=quote(ERROR))
     manifests = derive(manifest_findings(exports, files), severity=quote(ERROR))
     return union_all(
         [structure_findings(exports, files), cells, manifests.withColumnRenamed("mismatched_tables", "sample_values")]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fleetmart.functions.cells import count_cells, split_cells
+from fleetmart.functions.cells import count_cells, is_usual_record, split_cells
 from fleetmart.functions.frames import aggregate, derive, project
 from fleetmart.functions.text import is_one_of, quote, quote_all
 from fleetmart.operators.joins import lookup
@@ -18,7 +18,8 @@ def split_lines(exports: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line of the known exports' source files, with its `cells` and its file's `header`.
 
     A file's lowest line is its header. Its other non-empty lines are records (`is_record`), and a record is
-    ragged (`is_ragged`) if its quoting is broken or it hasn't as many cells as the header.
+    ragged (`is_ragged`) if its quoting is broken or it hasn't as many cells as the header. Most records
+    are plainly well-formed (`is_usual`), which one match shows, and need not be taken apart to be checked.
     """
     source_lines = project(
         lines.where(is_one_of("file_name", (f"{name}.csv" for name in SOURCES))),
@@ -31,11 +32,13 @@ def split_lines(exports: DataFrame, lines: DataFrame) -> DataFrame:
     headers = project(
         first_lines.join(exports.select("export_id"), "export_id"), *FILE_KEYS, "header_no", header=split_cells("text")
     )
+    usual = (f"WHEN {quote(name)} THEN {is_usual_record(table, 'line_text')}" for name, table in SOURCES.items())
     return derive(
         lookup(source_lines, headers, FILE_KEYS),
         cells=split_cells("line_text"),
         is_record="line_no > header_no AND line_text <> ''",
         is_ragged=f"is_record AND (size(header) = 0 OR size(header) <> {count_cells('line_text')})",
+        is_usual=f"header = {DECLARED_COLUMNS} AND CASE table_name {' '.join(usual)} END",
     ).drop("header_no")
 
 

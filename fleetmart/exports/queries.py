@@ -21,7 +21,7 @@ def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV cells that cannot be read as their column's type, with examples."""
     _, split = _exports_and_lines(spark, data_dir)
-    return checks.unparsable_cells(split)
+    return checks.parse_findings(split)
 
 
 def export_metadata_check(spark: SparkSession, data_dir: str) -> DataFrame:

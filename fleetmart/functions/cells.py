@@ -56,7 +56,7 @@ def is_missing(cell: str) -> str:
 
 
 def _is_whole(number: str) -> str:
-    """Decided on the digits, so that no size or exponent can overflow: the point must end up after the last non-zero."""
+    """Whether the point ends up after the last non-zero digit. Judging the text means that nothing overflows."""
     whole, fraction, exponent = (f"regexp_extract({number}, {quote(_NUMBER)}, {group})" for group in (1, 2, 3))
     significant = f"length(trim(TRAILING '0' FROM {whole} || {fraction}))"
     return f"{significant} <= greatest(0, length({whole}) + coalesce(try_cast({exponent} AS DOUBLE), 0))"
@@ -80,15 +80,18 @@ def is_unparsable(kind: str, cell: str) -> str:
     return f"(NOT {is_missing(cell)} AND NOT {has_form(kind, cell)})"
 
 
-def typed_value(field: Field, cell: str) -> str:
-    """The cell in its column's type, decimals rounded half up; null if missing, unparsable or too large."""
-    if field.kind == "string":
-        return f"CASE WHEN NOT {is_missing(cell)} THEN {cell} END"
+def converted(field: Field, cell: str) -> str:
+    """A cell that isn't unparsable, in its column's type; null if missing or too large. Decimals round half up."""
     if field.is_number:
         # The double screens out extreme exponents, which exact decimal arithmetic would try to expand.
         size = f"abs(try_cast({cell} AS DOUBLE))"
         tame = f"CASE WHEN {size} = 0 THEN '0' WHEN {size} < 1e20 THEN {cell} END"
         value = f"try_cast({tame} AS DECIMAL(38,{field.scale}))"
     else:
-        value = f"left({cell}, 19)" if field.kind == TIME else cell
-    return f"CASE WHEN {has_form(field.kind, cell)} THEN try_cast({value} AS {field.sql_type}) END"
+        value = f"CASE WHEN NOT {is_missing(cell)} THEN {f'left({cell}, 19)' if field.kind == TIME else cell} END"
+    return f"try_cast({value} AS {field.sql_type})"
+
+
+def typed_value(field: Field, cell: str) -> str:
+    """Any cell in its column's type; null if missing, too large or unparsable."""
+    return f"CASE WHEN {has_form(field.kind, cell)} THEN {converted(field, cell)} END"

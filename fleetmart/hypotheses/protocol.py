@@ -24,6 +24,7 @@ MAX_LOG_INTERVAL_WIDTH = 10
 
 # The smallest effects that matter to the business.
 PRACTICAL_RISK_DIFFERENCE = {"H1": 0.01, "H2": 0.005, "H3": 0.02, "H6": 0.02}
+EITHER_DIRECTION_MATTERS = ("H2", "H6")
 PRACTICAL_RATE_CHANGE = 0.2
 PRACTICAL_PROFIT_DIFFERENCE = 5000
 
@@ -38,6 +39,7 @@ MINIMUM_SIZES = {
 }
 OVERLOAD_MINIMUM_OVERALL = {"exposed": 100, "exposed_events": 20}
 OVERLOAD_MINIMUM_PER_TYPE = {"exposed": 30, "exposed_events": 5}
+MIN_BREAKDOWNS_PER_TYPE = 30
 ROUTE_CLASS_MINIMUM = {"events": 30, "exposed": 1, "unexposed": 1}
 
 
@@ -45,6 +47,13 @@ def meets(sizes: Mapping[str, int], minimums: Mapping[str, int]) -> bool:
     return all(sizes[name] >= minimum for name, minimum in minimums.items())
 
 
+def risk_difference_matters(hypothesis_id: str, difference: float | None) -> bool:
+    if difference is None:
+        return False
+    size = abs(difference) if hypothesis_id in EITHER_DIRECTION_MATTERS else difference
+    return size >= PRACTICAL_RISK_DIFFERENCE[hypothesis_id]
+
+
 class Contrast(NamedTuple):
     """A yes-or-no outcome compared between the two sides of a flag, over the trips whose outcome is known."""
 
@@ -69,7 +78,10 @@ LOADING_DELAY = Model(
     factors=("route_id", "priority", "cargo_type", "vehicle_type", "customer_segment", "calendar_month"),
 )
 LOADING_DURATION = replace(
-    LOADING_DELAY, name="duration", exposure="log_loading_minutes", flags=(), covariates=("log_loading_minutes", _DISTANCE)
+    LOADING_DELAY, name="duration", exposure="log_loading_minutes", flags=(), covariates=(
+        "log_loading_minutes",
+        _DISTANCE,
+    )
 )
 EXPRESS = Model(
     "primary",
@@ -97,6 +109,7 @@ BREAKDOWNS_PER_KM = Model(
     offset="log_km",
 )
 BREAKDOWNS_PER_HOUR = replace(BREAKDOWNS_PER_KM, name="hours", offset="log_hours")
+MAINTENANCE_CONTROLS = replace(BREAKDOWNS_PER_KM, name="per_vehicle_type", exposure=None, flags=())
 CUSTOMER_CONTROLS = Model(
     "customers",
     "delivery_profit",

@@ -5,6 +5,7 @@ null where the sample is below the protocol's minimums or the model has no uniqu
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from fleetmart.hypotheses.tables import (
     headline,
 )
 from fleetmart.marts.dataset import Dataset
-from fleetmart.session import map_together
+from fleetmart.session import map_together, run_together
 from fleetmart.sources.reports import write_csv_tables
 from fleetmart.sources.scratch import scratch_folder
 from fleetmart.sources.versions import VersionedFolder
@@ -27,6 +28,7 @@ from fleetmart.stats.bootstrap import SEED
 from fleetmart.stats.rank_sum import mann_whitney
 
 _SAMPLE = "observations bigint, events bigint"
+_PER_TYPE = "vehicle_type string, exposed bigint, exposed_events bigint"
 _PRIMARY_MODELS = {name: models[0] for name, models in protocol.LOGISTIC_MODELS.items()}
 
 
@@ -108,7 +110,7 @@ def route_class_sensitivity(spark: SparkSession, data_dir: str, output_dir: str
     """The effects of loading delay and express priority on lateness, estimated within each route class."""
     tested = ["H1", "H2"]
     trips = stored_trips(_model_trips(spark, data_dir), map(_PRIMARY_MODELS.get, tested), "route_class")
-    fits = dict(zip(tested, map_together(spark, lambda name: regressions.route_class_fits(trips, name), tested)))
+    fits = run_together(spark, {name: partial(regressions.route_class_fits, trips, name) for name in tested})
     _write_models(spark, fits, output_dir)
     return effect_table(
         spark,
@@ -122,8 +124,8 @@ def route_class_sensitivity(spark: SparkSession, data_dir: str, output_dir: str
 def model_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether the three main logistic models are stable enough to be believed."""
     trips = stored_trips(_model_trips(spark, data_dir), _PRIMARY_MODELS.values())
-    primary = map_together(spark, lambda name: regressions.logistic_fits(trips, name, [_PRIMARY_MODELS[name]]), _PRIMARY_MODELS)
-    fits = dict(zip(_PRIMARY_MODELS, primary, strict=True))
+    fitting = {name: partial(regressions.logistic_fits, trips, name, [each]) for name, each in _PRIMARY_MODELS.items()}
+    fits = run_together(spark, fitting)
     _write_models(spark, fits, output_dir)
     return diagnostic_table(spark, fits).drop("model_name", "dispersion", "warning")
 
@@ -174,6 +176,14 @@ def breakdown_rate_negative_binomial(spark: SparkSession, data_dir: str, output_
     return effect_table(spark, map(headline, fits), ddl, model_name="exposure_unit", estimate="rate_ratio")
 
 
+def maintenance_effect_by_vehicle_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per vehicle type, how last month's preventive maintenance changes the breakdowns per kilometre."""
+    fit, per_type = regressions.maintenance_effects(stored_months(Dataset.from_folder(spark, data_dir).model_months))
+    _write_models(spark, {"H4": [fit]}, output_dir)
+    ddl = f"{_PER_TYPE}, rate_ratio double, {INTERVAL}, p_value double, joint_p_value double"
+    return effect_table(spark, per_type, ddl, estimate="rate_ratio")
+
+
 def _large_customer_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = stored_trips(_model_trips(spark, data_dir), [protocol.CUSTOMER_CONTROLS], "customer_id")
     return customers.large_customer_trips(trips)
@@ -203,5 +213,5 @@ def overload_interaction_logit(spark: SparkSession, data_dir: str, output_dir: s
         stored_trips(_model_trips(spark, data_dir), [protocol.OVERLOAD_CONTROLS], *load_flags)
     )
     _write_models(spark, {"H6": [fit]}, output_dir)
-    sizes = "vehicle_type string, exposed bigint, exposed_events bigint"
-    return effect_table(spark, per_type, f"{sizes}, odds_ratio double, {INTERVAL}, joint_p_value double", estimate="odds_ratio")
+    ddl = f"{_PER_TYPE}, odds_ratio double, {INTERVAL}, joint_p_value double"
+    return effect_table(spark, per_type, ddl, estimate="odds_ratio")

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from fleetmart.functions.frames import aggregate, derive, project
+from fleetmart.functions.frames import aggregate, derive, project, union_all
 from fleetmart.functions.numbers import ratio, total
 from fleetmart.marts.measures import LOSS
 from fleetmart.sources.scratch import materialize
@@ -28,9 +28,9 @@ def profit_difference_interval(trips: DataFrame, replicates: int = REPLICATES, s
 
     # A resample that drew nothing but zeros has no total, and still counts.
     zeros = project(rows.sparkSession.range(0, replicates, numPartitions=1), stratum="0", replicate="id", total="0")
-    totals = resampled_totals(rows, replicates, seed).drop("label").unionByName(zeros)
     observed = project(rows, "stratum", replicate=f"{_OBSERVED}L", total="amount")
-    differences = aggregate(totals.unionByName(observed), ["replicate"], difference=f"{exposed_mean} - {unexposed_mean}")
+    totals = union_all([resampled_totals(rows, replicates, seed), zeros, observed])
+    differences = aggregate(totals, ["replicate"], difference=f"{exposed_mean} - {unexposed_mean}")
     resampled = f"CASE WHEN replicate <> {_OBSERVED} THEN difference END"
     return aggregate(
         differences,

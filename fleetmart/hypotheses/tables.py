@@ -15,7 +15,8 @@ INTERVAL = "ci_low double, ci_high double"
 
 def headline(fit: Fit) -> dict:
     """A fit's sample, the effect of its exposure, and whatever else it measured."""
-    return {"model_name": fit.model.name, "observations": fit.observations, "events": fit.events} | fit.effect() | fit.extras
+    sample = {"model_name": fit.model.name, "observations": fit.observations, "events": fit.events}
+    return sample | fit.effect() | fit.extras
 
 
 def effect_table(spark: SparkSession, records: Iterable[dict], ddl: str, **shown_as: str) -> DataFrame:

@@ -40,6 +40,7 @@ LOSS = "CASE WHEN is_loss_making THEN -delivery_profit WHEN financial_data_compl
 _MEDIAN_DELAY, _P90_DELAY = minute_quantiles(positive("delay_minutes"))
 _COMPLETE_REVENUE = total("CASE WHEN financial_data_complete THEN net_revenue END")
 _FAILED = "delivery_status = 'failed'"
+_COSTED = "FILTER (WHERE is_delivered AND financial_data_complete AND distance_actual_km > 0)"
 
 MEASURES = {
     "deliveries_count": "count(*)",
@@ -63,6 +64,7 @@ MEASURES = {
     "total_delivery_cost": total("total_delivery_cost"),
     "total_delivery_profit": total("delivery_profit"),
     "group_margin_pct": ratio("sum(delivery_profit)", _COMPLETE_REVENUE),
+    "cost_per_actual_km": ratio(f"sum(total_delivery_cost) {_COSTED}", f"sum(distance_actual_km) {_COSTED}"),
     "loss_making_deliveries": "count_if(is_loss_making)",
     "loss_making_delivery_rate": share("is_loss_making"),
     "loss_amount": total(LOSS),

@@ -39,6 +39,7 @@ def fold_copies(rows: DataFrame, count: str = "occurrences") -> DataFrame:
 def unfold_copies(rows: DataFrame, count: str = "occurrences", chunk_rows: int = UNFOLD_CHUNK_ROWS) -> DataFrame:
     """Repeat each row `count` (at least 1) times. Large counts are dealt out to many tasks in chunks."""
     chunks = derive(rows, chunk_start=f"explode(sequence(0L, {count} - 1, {chunk_rows}L))")
-    spread = chunks.repartition(*chunks.columns)
+    # Folded rows look tiny, so without an explicit number adaptive execution would merge them into one task.
+    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     repeated = derive(spread, copy=f"explode(sequence(1L, least({count} - chunk_start, {chunk_rows}L)))")
     return repeated.drop(count, "chunk_start", "copy")

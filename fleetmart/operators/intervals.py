@@ -4,25 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetmart.functions.frames import aggregate, derive, project
+from fleetmart.functions.frames import aggregate, derive, fan_out, project, union_all
 from fleetmart.functions.times import SECONDS_PER_DAY, second_number
 from fleetmart.operators.ordered import in_order
 
 FINEST_CELL_SECONDS = 4 * SECONDS_PER_DAY
 _BITS_PER_LEVEL = 3
+_WIDTH = f"shiftleft({FINEST_CELL_SECONDS}L, {_BITS_PER_LEVEL} * level)"
 
 
-def _with_level(intervals: DataFrame, cell_seconds: int) -> DataFrame:
+def _with_level(intervals: DataFrame) -> DataFrame:
     """Add the seconds that an interval spans, reversed or not, and the finest grid whose cells are as long."""
+    finest_cells = f"(last_second - first_second) / {FINEST_CELL_SECONDS}"
     return derive(
         intervals,
         first_second=second_number("least(starts_at, ends_at)"),
         last_second=second_number("greatest(starts_at, ends_at)"),
-        own_level=f"int(ceil(log2(greatest((last_second - first_second) / {cell_seconds}, 1)) / {_BITS_PER_LEVEL}))",
+        own_level=f"int(ceil(log2(greatest({finest_cells}, 1)) / {_BITS_PER_LEVEL}))",
     )
 
 
-def _in_cells(own: DataFrame, other: DataFrame, is_left: bool, width: str) -> DataFrame:
+def _in_cells(own: DataFrame, other: DataFrame, is_left: bool) -> DataFrame:
     """Put each interval in the cells of its own grid as host, and in the other side's coarser grids as guest.
 
     Of two intervals, the longer one hosts; on the same grid, the left one does.
@@ -32,31 +34,61 @@ def _in_cells(own: DataFrame, other: DataFrame, is_left: bool, width: str) -> Da
     as_host = f"array(struct(own_level AS level, {is_left} AS left_hosts))"
     as_guest = f"transform({visited}, level -> struct(level AS level, {not is_left} AS left_hosts))"
     grids = own.withColumn("other_levels", levels_in_use).selectExpr("*", f"inline(concat({as_host}, {as_guest}))")
-    cells = derive(grids, cell=f"explode(sequence(first_second DIV {width}, last_second DIV {width}))")
+    cells = derive(grids, cell=f"explode(sequence(first_second DIV {_WIDTH}, last_second DIV {_WIDTH}))")
     return cells.drop("other_levels", "own_level", "last_second")
 
 
-def overlap_join(left: DataFrame, right: DataFrame, key: str, cell_seconds: int = FINEST_CELL_SECONDS) -> DataFrame:
-    """Pairs with equal `key` of which each starts strictly before the other ends, without their two time columns.
+def overlap_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Pairs with equal keys of which each starts strictly before the other ends, without their two time columns.
 
     Time is cut into cells, and only intervals that share a cell are compared, so a busy key neither meets all
     its partners nor stays in one task. Longer intervals use coarser grids, so even one that runs for centuries
     occupies two cells. A pair is reported in the first cell that it shares.
     """
-    width = f"shiftleft({cell_seconds}L, {_BITS_PER_LEVEL} * level)"
     times = ("starts_at", "ends_at", "first_second")
-    left, right = _with_level(left, cell_seconds), _with_level(right, cell_seconds)
-    left_cells = _in_cells(left, right, True, width)
-    right_cells = _in_cells(right, left, False, width).withColumnsRenamed({time: f"other_{time}" for time in times})
+    left, right = _with_level(left), _with_level(right)
+    left_cells = _in_cells(left, right, True)
+    right_cells = _in_cells(right, left, False).withColumnsRenamed({time: f"other_{time}" for time in times})
     grid = ["level", "left_hosts", "cell"]
     return (
-        left_cells.join(right_cells, [key, *grid])
+        left_cells.join(right_cells, [*keys, *grid])
         .where("starts_at < other_ends_at AND other_starts_at < ends_at")
-        .where(f"cell = greatest(first_second, other_first_second) DIV {width}")
+        .where(f"cell = greatest(first_second, other_first_second) DIV {_WIDTH}")
         .drop(*grid, *times, *(f"other_{time}" for time in times))
     )
 
 
+def _swept_counts(intervals: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Two rows per interval, whose `overlaps` add up: the others begun before its end, less those over by its start."""
+    place = ["moment", "turn"]
+    changes = fan_out([*place, "begins", "ends"], [("ends_at", "0", "0", "1"), ("starts_at", "2", "1", "0")])
+    marks = aggregate(others.selectExpr(key, changes), [key, *place], begins="sum(begins)", ends="sum(ends)")
+    both_ends = fan_out([*place, "is_end"], [("starts_at", "1", "false"), ("ends_at", "1", "true")])
+    probes = intervals.selectExpr("*", "xxhash64(*) AS tie_break", both_ends)
+    timeline = in_order(union_all([marks, probes]), [key], [*place, "tie_break"])
+    swept = timeline.running(begun="sum(begins)", ended="sum(ends)").rows
+    return project(swept.where("turn = 1"), *intervals.columns, overlaps="if(is_end, begun, -ended)")
+
+
+def count_overlaps(intervals: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The number of pairs that `overlap_join` would give, as `overlaps` per value of the intervals' other columns.
+
+    The pairs of a busy key grow with the square of its rows, so they are counted by a sweep without being formed.
+    Only the rare intervals that a sweep cannot count, the reversed ones and others without length, are paired up.
+    """
+    intervals, others = intervals.dropna(subset=key), others.dropna(subset=key)
+    swept = _swept_counts(intervals.where("starts_at <= ends_at"), others.where("starts_at < ends_at"), key)
+    paired = overlap_join(
+        project(others, key, "starts_at", "ends_at", other_has_length="starts_at < ends_at"),
+        derive(intervals, other_has_length="explode(if(starts_at > ends_at, array(false, true), array(false)))"),
+        key,
+        "other_has_length",
+    )
+    identity = intervals.drop("starts_at", "ends_at").columns
+    counts = aggregate(union_all([swept, derive(paired, overlaps="1L")]), identity, overlaps="sum(overlaps)")
+    return counts.where("overlaps > 0")
+
+
 def overlap_chains(intervals: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Link each interval that overlaps an earlier one of its group to the interval that opened their chain.
 

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _restated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with their keys as equal expressions by which Spark doesn't know them to be partitioned."""
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, where one key may dominate, to a `table` that was just aggregated by that key.
+    """Join `rows`, where one key may dominate, to a `table` with few rows per key.
 
     Spark broadcasts the table if it is below the session's size limit. Beyond it, adaptive execution splits
-    an oversized partition of `rows` over many tasks, but only if both sides come straight from a shuffle.
-    An aggregated table would be joined in place and silently disable that, so its key is restated as an
-    equal expression, which earns it a shuffle of its own.
+    an oversized partition of `rows` over many tasks, but only if both sides come straight from a shuffle and
+    no later step relies on the join's partitioning. A table that was just aggregated by the key, or a following
+    aggregation by it, would silently prevent that, so the key is restated before and after the join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys}), keys, how)
+    return _restated(rows.join(_restated(table, keys), keys, how), keys)

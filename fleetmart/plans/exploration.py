@@ -51,7 +51,9 @@ class _Chapters:
         )
         return {name: rows for table in written for name, rows in table.items()}
 
-    def _write_ranked(self, name: str, scorecards: DataFrame, entity_id: str, lists: Sequence[rankings.Ranking]) -> Tables:
+    def _write_ranked(
+        self, name: str, scorecards: DataFrame, entity_id: str, lists: Sequence[rankings.Ranking]
+    ) -> Tables:
         written = self._write(name, scorecards)
         ranked = rankings.rank(written[name], entity_id, lists, self.top_n)
         return written | self._write_parts(ranked, "ranking", {one.name: one.name for one in lists})
@@ -79,11 +81,11 @@ class _Chapters:
         return comparisons | self._write("event_type_costs", incidents.costs_by_type(self.data.all_events()))
 
     def profitability(self) -> Tables:
-        trips = self.trips
+        segments = summaries.profitability_by_segment(self.trips, self.data.table("customers"))
         return (
             self._write("profitability", distributions.trip_profitability(self.data.table("delivery_financial_mart")))
-            | self._write("profitability_segments", summaries.profitability_by_segment(trips, self.data.table("customers")))
-            | self._write("priority", summaries.by_priority(trips))
+            | self._write("profitability_segments", segments)
+            | self._write("priority", summaries.by_priority(self.trips))
         )
 
     def summary(self) -> Tables:
@@ -96,7 +98,15 @@ class _Chapters:
         return {}
 
     def write_all(self) -> Tables:
-        chapters = (self.customers, self.vehicles, self.routes, self.calendar, self.incidents, self.profitability, self.summary)
+        chapters = (
+            self.customers,
+            self.vehicles,
+            self.routes,
+            self.calendar,
+            self.incidents,
+            self.profitability,
+            self.summary,
+        )
         written = map_together(self.data.spark, lambda chapter: chapter(), chapters)
         return {name: rows for tables in written for name, rows in tables.items()}
 

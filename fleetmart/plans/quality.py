@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.errors import ParameterError
-from fleetmart.functions.frames import aggregate, project, small_frame, union_all
+from fleetmart.functions.frames import aggregate, derive, project, small_frame, union_all
 from fleetmart.functions.text import quote
 from fleetmart.quality import profiles, quarantine
 from fleetmart.quality.findings import MAX_SAMPLES
@@ -25,8 +25,9 @@ from fleetmart.sources.versions import VersionedFolder
 def _write_profiles(raw: TableReader, folder: str, also_json: bool) -> None:
     """Write the two profiles, which have at most five rows per declared column, as one ordered file each."""
     values = materialize(profiles.value_counts(raw))
-    columns = materialize(profiles.exact_profile(raw, values)).coalesce(1).sort("table_name", "column_name")
-    frequent = profiles.frequent_values(values).repartition(1).sortWithinPartitions("table_name", "column_name", "rank_no")
+    place = ("table_name", "column_name")
+    columns = materialize(profiles.exact_profile(raw, values)).coalesce(1).sortWithinPartitions(*place)
+    frequent = profiles.frequent_values(values).repartition(1).sortWithinPartitions(*place, "rank_no")
     write_csv_tables({"column_profiles": columns, "top_values": frequent}, folder)
     if also_json:
         write_json_lines(columns, f"{folder}/column_profiles.json")
@@ -68,7 +69,8 @@ def certify(
 
 
 def violations_by_check(report: QualityReport) -> DataFrame:
-    return aggregate(report.issues, ["check_name", "severity"], violations="sum(affected_rows)", status=quote(report.status))
+    totals = aggregate(report.issues, ["check_name", "severity"], violations="sum(affected_rows)")
+    return derive(totals, status=quote(report.status))
 
 
 def quality_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +93,7 @@ def quarantine_split(
     """
     raw = table_reader(spark, data_dir)
     faults = quarantine.cross_row_faults(raw)
-    order = TopologicalSorter({name: {f.parent for f in table.fields if f.parent} for name, table in SOURCES.items()})
+    order = TopologicalSorter({name: {key.parent for key in table.foreign_keys} for name, table in SOURCES.items()})
     order.prepare()
     written: dict[str, DataFrame] = {}
     with VersionedFolder(spark, output_dir or scratch_folder(spark, "quarantine")).new_version() as version:
@@ -108,10 +110,11 @@ def quarantine_split(
 
 
 def _disposition_counts(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame:
-    counts = {"raw_rows": "count(*)"} | {f"{each}_rows": f"count_if(disposition = '{each}')" for each in quarantine.DISPOSITIONS}
+    counts = {f"{each}_rows": f"count_if(disposition = '{each}')" for each in quarantine.DISPOSITIONS}
     rows = union_all(project(rows, "disposition", table_name=quote(name)) for name, rows in written.items())
     every_table = small_frame(spark, ({"table_name": name} for name in written), "table_name string")
-    return every_table.join(F.broadcast(aggregate(rows, ["table_name"], **counts)), "table_name", "left").fillna(0)
+    per_table = aggregate(rows, ["table_name"], raw_rows="count(*)", **counts)
+    return every_table.join(F.broadcast(per_table), "table_name", "left").fillna(0)
 
 
 def kept_rows(spark: SparkSession, output_dir: str) -> TableReader:

@@ -1,14 +1,13 @@
 """Keeping the route-day mart current by merging new rows into it instead of rebuilding it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.frames import derive, project
+from fleetmart.functions.text import quote
 from fleetmart.marts.tables import MART_KEYS, route_daily
 from fleetmart.marts.trips import with_economics, with_incidents
 from fleetmart.operators.joins import lookup
-from fleetmart.session import run_together
+from fleetmart.session import map_together
 from fleetmart.sources.schema import DIRECT_COSTS
 from fleetmart.sources.scratch import materialize
 from fleetmart.sources.upserts import UpsertTable
@@ -41,15 +40,16 @@ class RouteDayMart:
         """
         if self.days.has_applied(batch):
             return
-        arrivals = {self.journeys: new_journeys.selectExpr(*_JOURNEY_FACTS), self.events: new_events.selectExpr(*_EVENT_FACTS)}
-        run_together(
-            self.spark, {table: partial(table.upsert, derive(rows, batch=f"'{batch}'"), batch) for table, rows in arrivals.items()}
-        )
+        arrivals = {
+            self.journeys: project(new_journeys, *_JOURNEY_FACTS, batch=quote(batch)),
+            self.events: project(new_events, *_EVENT_FACTS, batch=quote(batch)),
+        }
+        map_together(self.spark, lambda table: table.upsert(arrivals[table], batch), arrivals)
         journeys, events = self.journeys.read(), self.events.read()
         if self.days.exists():
             journeys = materialize(_journeys_of_touched_days(journeys, events, batch))
-            events = events.join(journeys, "delivery_id", "left_semi")
-        days = derive(route_daily(with_economics(with_incidents(journeys, events))), updated_in=f"'{batch}'")
+            events = lookup(events, journeys, "delivery_id", "left_semi")
+        days = derive(route_daily(with_economics(with_incidents(journeys, events))), updated_in=quote(batch))
         self.days.upsert(self._with_first_batch(days), batch)
 
     def _with_first_batch(self, days: DataFrame) -> DataFrame:
@@ -59,17 +59,17 @@ class RouteDayMart:
         return project(known, *days.columns, inserted_in="coalesce(inserted_in, updated_in)")
 
     def read(self) -> DataFrame:
-        """The mart, with the batch that first stored each day (`inserted_in`) and the last to touch it (`updated_in`)."""
+        """The mart, with the batches that each day was `inserted_in` and last `updated_in`."""
         return self.days.read()
 
     def read_with_actions(self, batch: str) -> DataFrame:
         """The mart, with what the latest merge, named `batch`, did to each day: inserted, updated or kept it."""
-        action = f"CASE '{batch}' WHEN inserted_in THEN 'inserted' WHEN updated_in THEN 'updated' ELSE 'kept' END"
+        action = f"CASE {quote(batch)} WHEN inserted_in THEN 'inserted' WHEN updated_in THEN 'updated' ELSE 'kept' END"
         return derive(self.read(), merge_action=action)
 
 
 def _journeys_of_touched_days(journeys: DataFrame, events: DataFrame, batch: str) -> DataFrame:
-    is_new = f"batch = '{batch}'"
+    is_new = f"batch = {quote(batch)}"
     with_new_events = journeys.join(events.where(is_new).select("delivery_id").distinct(), "delivery_id")
     touched = journeys.where(is_new).select(_DAY).union(with_new_events.select(_DAY)).distinct()
     return lookup(journeys, touched, _DAY)

@@ -15,6 +15,7 @@ from fleetmart.session import map_together
 from fleetmart.sources import csv_folder, files
 from fleetmart.sources.parquet import count_rows, read_table, table_path
 from fleetmart.sources.schema import CURRENCY_CODE, SOURCES, Table
+from fleetmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ def _open_csv(spark: SparkSession, path: str, table: Table) -> _Opened:
         if field.kind != "string"
     ]
     typed = project(text, **{field.name: typed_value(field, field.name) for field in table.fields})
-    return _Opened(typed, found.columns, apply_rules(text, table, rules))
+    return _Opened(materialize(typed), found.columns, apply_rules(text, table, rules))
 
 
 def _open(spark: SparkSession, data_dir: str, table: Table) -> _Opened:

@@ -18,7 +18,7 @@ from fleetmart.sources.scratch import materialize
 CRITICAL_DUPLICATE_SHARE = "0.05"
 
 BUSINESS_KEYS = [(table, key) for table in SOURCES.values() for key in table.business_keys]
-FOREIGN_KEYS = [(table, field) for table in SOURCES.values() for field in table.fields if field.parent]
+FOREIGN_KEYS = [(table, field) for table in SOURCES.values() for field in table.foreign_keys]
 
 
 def duplicate_ids(raw: TableReader) -> DataFrame:

@@ -17,7 +17,6 @@ from fleetmart.operators.quantiles import exact_quantiles
 from fleetmart.operators.ranking import top_rows
 from fleetmart.sources.parquet import TableReader
 from fleetmart.sources.schema import DELIVERIES, SOURCES, TIME, Field
-from fleetmart.sources.scratch import materialize
 
 QUANTILES = {"q01": 0.01, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 TOP_VALUES = 5

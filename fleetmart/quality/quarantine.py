@@ -1,11 +1,11 @@
 """Telling a source's usable rows from those that are faulty or have lost their parent."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame
 
-from fleetmart.functions.frames import aggregate, derive, project, union_all
+from fleetmart.functions.frames import aggregate, derive, first_that_applies, project, union_all
 from fleetmart.functions.text import fingerprint, quote
 from fleetmart.operators.joins import lookup
 from fleetmart.quality import consistency, keys, timelines
@@ -42,47 +42,56 @@ def cross_row_faults(raw: TableReader) -> DataFrame:
     """
     hashed = cache(lambda name: _hashed(raw(name), SOURCES[name]))
 
-    def faults(check) -> DataFrame:
-        return materialize(essentials(check(hashed)).where(f"severity <> {quote(WARNING)}").drop("occurrences").distinct())
+    def faults(check: Callable[[TableReader], DataFrame]) -> DataFrame:
+        errors = essentials(check(hashed)).where(f"severity <> {quote(WARNING)}")
+        return materialize(errors.drop("occurrences"))
 
     return union_all(map_together(raw("deliveries").sparkSession, faults, _CONDEMNING_CHECKS))
 
 
-def classify(
-    rows: DataFrame, table: Table, faults: DataFrame, kept: Mapping[str, DataFrame], as_of_year: int = AS_OF_YEAR
-) -> DataFrame:
-    """Every raw row unchanged, with the `broken_rules` and its `disposition`. `kept` holds the parents' kept rows."""
+def _names_of(conditions: Mapping[str, str]) -> str:
+    """An array of the names whose condition holds."""
+    named = ", ".join(f"if({condition}, {quote(name)}, '')" for name, condition in conditions.items())
+    return f"array_remove(array({named or quote('')}), '')"
+
+
+def _with_faults(rows: DataFrame, table: Table, faults: DataFrame, as_of_year: int) -> DataFrame:
+    """Add `faults`: the rules that a row breaks, alone or together with others. Warnings never count."""
     own = faults.where(f"table_name = {quote(table.name)}")
     # The hash covers the id, so giving null ids a stand-in confuses no rows.
     by_row = aggregate(
-        derive(own.where(f"{ROW_HASH} IS NOT NULL"), _id="coalesce(record_id, 0)"),
-        ["_id", ROW_HASH],
-        _row_rules="collect_set(issue_type || '.' || column_name)",
+        derive(own.where(f"{ROW_HASH} IS NOT NULL"), joinable_id="coalesce(record_id, 0)"),
+        ["joinable_id", ROW_HASH],
+        shared_faults="collect_set(issue_type || '.' || column_name)",
     )
-    repeated = project(own.where(f"{ROW_HASH} IS NULL"), **{table.id: "record_id"}, _repeated="true")
-    judged = lookup(derive(_hashed(rows, table), _id=f"coalesce({table.id}, 0)"), by_row, ["_id", ROW_HASH], "left")
-    judged = judged.join(repeated, table.id, "left")
-
-    errors = {f"duplicate_primary_key.{table.id}": "_repeated"} | {
-        f"{rule.issue_type}.{rule.column_name}": rule.broken_if
-        for rule in all_row_rules(table, as_of_year)
-        if rule.severity != WARNING
-    }
-    lost_parents = {}
-    for field in (field for field in table.fields if field.parent):
-        parent = project(kept[field.parent], **{field.name: SOURCES[field.parent].id, f"_has_{field.name}": "true"})
-        judged = judged.join(parent, field.name, "left")
-        lost_parents[f"parent_not_kept.{field.name}"] = f"_has_{field.name} IS NULL"
+    repeated = project(own.where(f"{ROW_HASH} IS NULL"), f"record_id AS {table.id}", id_repeats="true")
+    hashed = derive(_hashed(rows, table), joinable_id=f"coalesce({table.id}, 0)")
+    judged = lookup(hashed, by_row, ["joinable_id", ROW_HASH], "left").join(repeated, table.id, "left")
+
+    errors = {f"duplicate_primary_key.{table.id}": "id_repeats"}
+    for rule in all_row_rules(table, as_of_year):
+        if rule.severity != WARNING:
+            errors[f"{rule.issue_type}.{rule.column_name}"] = rule.broken_if
+    return project(judged, *table.columns, faults=f"concat({_names_of(errors)}, coalesce(shared_faults, array()))")
+
 
+def _with_lost_parents(rows: DataFrame, table: Table, kept: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `lost_parents`: the foreign keys that match no kept row."""
+    lost = {}
+    for key in table.foreign_keys:
+        parents = kept[key.parent].selectExpr(f"{SOURCES[key.parent].id} AS {key.name}", f"true AS has_{key.name}")
+        rows = rows.join(parents, key.name, "left")
+        lost[f"parent_not_kept.{key.name}"] = f"has_{key.name} IS NULL"
+    return derive(rows, lost_parents=_names_of(lost))
+
+
+def classify(
+    rows: DataFrame, table: Table, faults: DataFrame, kept: Mapping[str, DataFrame], as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """Every raw row unchanged, with the `broken_rules` and its `disposition`. `kept` holds the parents' kept rows."""
     return project(
-        derive(judged, _faults=f"concat({_names_of(errors)}, coalesce(_row_rules, array()))", _lost=_names_of(lost_parents)),
+        _with_lost_parents(_with_faults(rows, table, faults, as_of_year), table, kept),
         *table.columns,
-        broken_rules="sort_array(concat(_faults, _lost))",
-        disposition=f"CASE WHEN size(_faults) > 0 THEN '{FAULTY}' WHEN size(_lost) > 0 THEN '{ORPHANED}' ELSE '{KEPT}' END",
+        broken_rules="sort_array(concat(faults, lost_parents))",
+        disposition=first_that_applies({FAULTY: "size(faults) > 0", ORPHANED: "size(lost_parents) > 0"}, KEPT),
     )
-
-
-def _names_of(conditions: Mapping[str, str]) -> str:
-    """The names whose condition holds."""
-    named = ", ".join(f"if({condition}, {quote(name)}, '')" for name, condition in conditions.items())
-    return f"array_remove(array({named or quote('')}), '')"

@@ -88,7 +88,7 @@ def dq_odometer_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_maintenance_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case of a vehicle being in the workshop and on the road at once."""
-    findings = timelines.workshop_overlaps(table_reader(spark, data_dir))
+    findings = timelines.workshop_overlap_pairs(table_reader(spark, data_dir))
     return listing(findings, "maintenance_id", "vehicle_id", "delivery_id")
 
 

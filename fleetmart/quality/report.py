@@ -31,8 +31,28 @@ CROSS_ROW_CHECKS: tuple[Callable[[TableReader], DataFrame], ...] = (
 )
 ISSUE_SCHEMA = (
     "check_id string, check_name string, severity string, table_name string, column_name string, "
-    "issue_type string, affected_rows bigint, sample_ids array<bigint>"
+    "issue_type string, affected_rows bigint, sample_ids array<bigint>, advice string"
 )
+# Nothing is ever corrected automatically, so each issue says what its owner should look at.
+ADVICE = {
+    "dq_parse": "Export the column again in its declared format.",
+    "dq_primary_key": "Give every row one positive id, and send it once.",
+    "dq_required": "Fill in the value at the source; don't substitute a default.",
+    "dq_business_key": "Merge the records that describe the same thing.",
+    "dq_foreign_key": "Send the missing parent rows, or correct the key.",
+    "dq_category": "Map the spelling to an accepted value at the source.",
+    "dq_numeric_ranges": "Check sign and unit; a rare value that is true should stay.",
+    "dq_chronology": "Check the clocks and time zones behind both timestamps.",
+    "dq_delivery_status": "Bring the status in line with the order, the times and the incidents.",
+    "dq_event_interval": "Check that the incident is attached to the right delivery.",
+    "dq_overload": "Check weight and capacity; a true overload is a matter for dispatch.",
+    "dq_breakdown_repair": "Find out whether the repair is pending or was never recorded.",
+    "dq_odometer_sequence": "Check both readings, and whether the odometer was replaced.",
+    "dq_maintenance_overlap": "Check the times of the visit and which vehicle made the trip.",
+    "dq_preperiod_maintenance": "Add the vehicle's last service before the period.",
+    "dq_resource_overlap": "Check the assignment, and whether the earlier trip was ever closed.",
+}
+_STRUCTURAL_ADVICE = "Export the tables and their manifest again, complete and as declared."
 
 
 @dataclass(frozen=True)
@@ -51,6 +71,7 @@ class QualityReport:
 def _as_report(spark: SparkSession, issues: list[dict]) -> QualityReport:
     for issue in issues:
         issue["check_id"] = ".".join(filter(None, (issue["issue_type"], issue["table_name"], issue["column_name"])))
+        issue["advice"] = ADVICE.get(issue["check_name"], _STRUCTURAL_ADVICE)
     issues.sort(key=lambda issue: (SEVERITIES.index(issue["severity"]), issue["table_name"], issue["check_id"]))
     table = small_frame(spark, issues, ISSUE_SCHEMA)
     counts = {severity: f"count_if(severity = '{severity}')" for severity in SEVERITIES}
@@ -66,5 +87,6 @@ def assess(intake: Intake, as_of_year: int = AS_OF_YEAR, max_samples: int = MAX_
     )
     if intake.parse_findings is not None:
         findings.append(essentials(intake.parse_findings))
-    tallies = keys.escalate_duplicate_ids(tally(union_all(findings), *FINDING_KEYS, max_samples=max_samples), intake.raw)
-    return _as_report(intake.spark, [*intake.structure_issues(), *(row.asDict() for row in tallies.collect())])
+    tallies = tally(union_all(findings), *FINDING_KEYS, max_samples=max_samples)
+    per_rule = keys.escalate_duplicate_ids(tallies, intake.raw).collect()
+    return _as_report(intake.spark, [*intake.structure_issues(), *(row.asDict() for row in per_rule)])

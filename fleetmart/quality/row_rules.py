@@ -17,7 +17,10 @@ AS_OF_YEAR = 2025
 
 # The order in which each table's timestamps must stand.
 TIME_ORDER = {
-    "freight_orders": [("created_at", "<=", "requested_pickup_at"), ("requested_pickup_at", "<", "promised_delivery_at")],
+    "freight_orders": [
+        ("created_at", "<=", "requested_pickup_at"),
+        ("requested_pickup_at", "<", "promised_delivery_at"),
+    ],
     "deliveries": [("actual_departure_at", "<=", "actual_delivery_at")],
     "route_events": [("event_at", "<=", "event_end_at")],
     "maintenance": [("started_at", "<=", "completed_at")],
@@ -47,7 +50,9 @@ def required_rules(table: Table) -> list[RowRule]:
     def absent(column: str) -> str:
         return f"{column} IS NULL" + (f" OR {is_blank(column)}" if table.field(column).kind == "string" else "")
 
-    return [RowRule("dq_required", column, "missing_required_value", ERROR, absent(column)) for column in table.required]
+    return [
+        RowRule("dq_required", column, "missing_required_value", ERROR, absent(column)) for column in table.required
+    ]
 
 
 def category_rules(table: Table) -> list[RowRule]:
@@ -63,14 +68,13 @@ def range_rules(table: Table, as_of_year: int = AS_OF_YEAR) -> list[RowRule]:
     if table is VEHICLES:
         impossible["manufacture_year"] = f"manufacture_year NOT BETWEEN {EARLIEST_MANUFACTURE_YEAR} AND {as_of_year}"
     implausible = {each.name: f"{each.name} > {each.ceiling}" for each in table.fields if each.ceiling}
-    check = "dq_numeric_ranges"
-    return [
-        *(RowRule(check, column, "invalid_numeric_value", ERROR, broken_if) for column, broken_if in impossible.items()),
-        *(
-            RowRule(check, column, "cost_outlier" if "cost" in column else "suspicious_outlier", WARNING, broken_if)
-            for column, broken_if in implausible.items()
-        ),
-    ]
+    rules = []
+    for column, broken_if in impossible.items():
+        rules.append(RowRule("dq_numeric_ranges", column, "invalid_numeric_value", ERROR, broken_if))
+    for column, broken_if in implausible.items():
+        issue_type = "cost_outlier" if "cost" in column else "suspicious_outlier"
+        rules.append(RowRule("dq_numeric_ranges", column, issue_type, WARNING, broken_if))
+    return rules
 
 
 def chronology_rules(table: Table) -> list[RowRule]:

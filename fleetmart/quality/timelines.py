@@ -8,7 +8,7 @@ from fleetmart.functions.text import quote
 from fleetmart.functions.times import BUSY_UNTIL
 from fleetmart.operators.components import connected_components
 from fleetmart.operators.copies import fold_copies
-from fleetmart.operators.intervals import overlap_chains, overlap_join
+from fleetmart.operators.intervals import count_overlaps, overlap_chains, overlap_join
 from fleetmart.operators.ordered import in_order
 from fleetmart.quality.findings import ERROR, WARNING, as_findings, row_identity, subjects
 from fleetmart.sources.parquet import TableReader
@@ -46,20 +46,16 @@ def falling_odometers(raw: TableReader) -> DataFrame:
     )
 
 
-def workshop_overlaps(raw: TableReader) -> DataFrame:
-    """Every pair of a workshop visit and a delivery that have the same vehicle at the same time.
+def _workshop_times(raw: TableReader) -> DataFrame:
+    """A visit that was never completed is an instant, so it overlaps only a trip that it falls strictly inside."""
+    begun = raw("maintenance").where("started_at IS NOT NULL")
+    times = ("started_at AS starts_at", "coalesce(completed_at, started_at) AS ends_at")
+    return fold_copies(subjects(begun, "maintenance_id", "vehicle_id", *times))
 
-    A visit that was never completed is an instant, so it overlaps only a trip that it falls strictly inside.
-    """
-    visits = subjects(
-        raw("maintenance").where("started_at IS NOT NULL"),
-        "maintenance_id",
-        "vehicle_id",
-        "started_at AS starts_at",
-        "coalesce(completed_at, started_at) AS ends_at",
-    )
+
+def _as_workshop_findings(overlaps: DataFrame) -> DataFrame:
     return as_findings(
-        overlap_join(_busy_times(raw("deliveries")), fold_copies(visits), "vehicle_id"),
+        overlaps,
         MAINTENANCE,
         check_name="dq_maintenance_overlap",
         column_name="started_at",
@@ -68,6 +64,17 @@ def workshop_overlaps(raw: TableReader) -> DataFrame:
     )
 
 
+def workshop_overlap_pairs(raw: TableReader) -> DataFrame:
+    """Every pair of a workshop visit and a delivery that have the same vehicle at the same time."""
+    return _as_workshop_findings(overlap_join(_busy_times(raw("deliveries")), _workshop_times(raw), "vehicle_id"))
+
+
+def workshop_overlaps(raw: TableReader) -> DataFrame:
+    """The same findings as `workshop_overlap_pairs`, counted per visit without naming the deliveries."""
+    counted = count_overlaps(_workshop_times(raw), _busy_times(raw("deliveries")), "vehicle_id")
+    return _as_workshop_findings(counted.withColumn("occurrences", F.expr("occurrences * overlaps")))
+
+
 def unserviced_vehicles(raw: TableReader) -> DataFrame:
     """Vehicles, whatever their status, with no maintenance completed before the first requested pickup."""
     first_pickup = aggregate(raw("freight_orders"), [], at="min(requested_pickup_at)").scalar()

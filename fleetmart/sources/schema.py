@@ -64,6 +64,10 @@ class Table:
     def optional(self) -> list[str]:
         return [field.name for field in self.fields if field.optional]
 
+    @property
+    def foreign_keys(self) -> list[Field]:
+        return [field for field in self.fields if field.parent]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.sql_type}" for field in self.fields)
@@ -131,6 +135,7 @@ VEHICLES = Table(
     ),
     business_keys=(("vehicle_code",),),
 )
+VEHICLE_TYPES = VEHICLES.field("vehicle_type").accepted
 FREIGHT_ORDERS = Table(
     "freight_orders",
     (

@@ -37,14 +37,18 @@ class Model:
     def numeric_columns(self) -> list[str]:
         return [self.outcome, *self.flags, *self.covariates, *([self.offset] if self.offset else [])]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The select list that `Design.encode` expects."""
+        return [*(f"double({name}) AS {name}" for name in self.numeric_columns), *self.factors]
+
 
 class Chunk(NamedTuple):
-    """Some rows of the design matrix. `position` counts the chunks that the task saw before."""
+    """Some rows of the design matrix."""
 
     x: np.ndarray
     y: np.ndarray
     offset: np.ndarray
-    position: int = 0
 
 
 class Cell(NamedTuple):
@@ -68,16 +72,17 @@ class Design:
         indicators = (level_term(factor, level) for factor, levels in self.levels.items() for level in levels[1:])
         return ["intercept", *self.model.flags, *self.model.covariates, *indicators]
 
-    def encode(self, batch: pa.RecordBatch, position: int = 0) -> Chunk:
+    def _indicators(self, values: pa.Array, factor: str) -> np.ndarray:
+        levels = pa.array(self.levels[factor], values.type)
+        return pc.index_in(values, levels).to_numpy()[:, None] == np.arange(1, len(levels))
+
+    def encode(self, batch: pa.RecordBatch) -> Chunk:
         model = self.model
         numbers = [batch[name].to_numpy() for name in (*model.flags, *model.covariates)]
-        indicators = [
-            pc.index_in(batch[factor], pa.array(levels, batch[factor].type)).to_numpy()[:, None] == range(1, len(levels))
-            for factor, levels in self.levels.items()
-        ]
+        indicators = [self._indicators(batch[factor], factor) for factor in self.levels]
         offset = batch[model.offset].to_numpy() if model.offset else np.zeros(len(batch))
         x = np.column_stack([np.ones(len(batch)), *numbers, *indicators])
-        return Chunk(x, batch[model.outcome].to_numpy(), offset, position)
+        return Chunk(x, batch[model.outcome].to_numpy(), offset)
 
 
 @dataclass(frozen=True)
@@ -91,7 +96,7 @@ class Sample:
 
     def total(self, statistic: Callable[[Chunk], Sums]) -> Sums:
         design = self.design
-        return sum_over(self.rows, lambda batch, position: statistic(design.encode(batch, position)))
+        return sum_over(self.rows, lambda batch: statistic(design.encode(batch)))
 
     def sizes(self, flag: str) -> dict[str, int]:
         """How the rows and events divide between the two sides of a flag."""
@@ -107,10 +112,10 @@ class Sample:
 
 def prepare(rows: DataFrame, model: Model) -> Sample:
     """Find the levels that are present, with their rows and events, in one aggregation."""
-    rows = rows.selectExpr(*(f"double({name}) AS {name}" for name in model.numeric_columns), *model.factors)
+    rows = rows.selectExpr(*model.inputs)
     grouped = [*model.factors, *model.flags]
     margins = rows.groupingSets([[], *([name] for name in grouped)], *grouped) if grouped else rows.groupBy()
-    found = margins.agg(F.count("*"), F.sum(model.outcome)).orderBy(grouped or F.lit(0)).limit(MAX_LEVELS + 1).collect()
+    found = margins.agg(F.count("*"), F.sum(model.outcome)).take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
         raise InputError(f"the factors of model {model.name} have more than {MAX_LEVELS} levels")
 

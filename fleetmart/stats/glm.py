@@ -15,7 +15,7 @@ from fleetmart.stats.newton import NoEstimate, condition_number, maximize
 from fleetmart.stats.results import DEPENDENT_TERMS, SEPARATION, TOO_FEW_ROWS, Fit
 from fleetmart.stats.sums import Sums
 
-_WARM_START_STEPS = 8
+_WARM_START_STEPS = 6
 _WARM_START_RIDGE = 1e-3
 _FULL_LEVERAGE = 1 - 1e-8
 
@@ -84,11 +84,11 @@ def _cross_products(chunk: Chunk) -> Sums:
 
 
 def _with_local_fit(family: Family, chunk: Chunk) -> Sums:
-    """Cross products, and a rough fit of each task's first chunk.
+    """Cross products, and a rough fit of this chunk alone.
 
     The precision-weighted mean of those fits starts Newton's method close enough to halve its passes.
     """
-    x, y, offset = (part[:0] if chunk.position else part for part in chunk[:3])
+    x, y, offset = chunk
     eta = family.first_guess(y)
     for _ in range(_WARM_START_STEPS):
         mean = family.mean(eta)

@@ -20,20 +20,20 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
-def sum_over(rows: DataFrame, statistic: Callable[[pa.RecordBatch, int], Sums]) -> Sums:
-    """Add up `statistic(batch, its position in the task)` over all batches of rows.
+def sum_over(rows: DataFrame, statistic: Callable[[pa.RecordBatch], Sums]) -> Sums:
+    """Add up a statistic over all batches of rows.
 
     Each task adds up its own batches, and a shuffle adds up the tasks slot by slot, so one result is fetched
     however many tasks there were. The statistic is also called on an empty batch, to learn its shapes.
     """
-    shapes = statistic(pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema)), 0)
+    shapes = statistic(pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema)))
     ends = np.cumsum([np.size(value) for value in shapes.values()])
     size = int(ends[-1])
 
     def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for position, batch in enumerate(batches):
-            total += np.concatenate([np.ravel(value) for value in statistic(batch, position).values()])
+        for batch in batches:
+            total += np.concatenate([np.ravel(value) for value in statistic(batch).values()])
         yield pa.record_batch({"slot": np.flatnonzero(total), "value": total[total != 0]})
 
     slots, values = rows.mapInArrow(task_total, "slot bigint, value double").groupBy("slot").sum("value").toArrow()

@@ -1,6 +1,6 @@
 """Incident totals per delivery and per route day, kept current as route events stream in."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,22 @@ def first_sightings(events: DataFrame) -> DataFrame:
     return facts.mapInArrow(_without_nearby_copies, facts.schema).dropDuplicates(identity)
 
 
+def _upserting(table: UpsertTable, changes: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A sink that stores each micro-batch's changed rows exactly once.
+
+    Every batch, a replayed one too, is first read to its end, since only then is the stream's state saved.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().write.format("noop").mode("append").save()
+            table.upsert(changes(batch), str(batch_id))
+        finally:
+            batch.unpersist()
+
+    return store
+
+
 def delivery_totals(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{output_dir}/delivery_totals", ["delivery_id"])
 
@@ -55,15 +71,7 @@ def follow_delivery_totals(events: DataFrame, output_dir: str, every: str | None
     """Keep `delivery_totals` current. Totals live in the stream's state, so a batch never reads the table."""
     table = delivery_totals(events.sparkSession, output_dir)
     totals = aggregate(first_sightings(events), ["delivery_id"], **EVENT_TOTALS, last_event_at="max(event_at)")
-
-    def store_batch(changed: DataFrame, batch_id: int) -> None:
-        if table.has_applied(str(batch_id)):
-            # A replayed batch must still be read to its end, or its state would not be saved.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, str(batch_id))
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(store_batch)
+    writer = totals.writeStream.outputMode("update").foreachBatch(_upserting(table, lambda changed: changed))
     return start(events.sparkSession, writer, f"{output_dir}/checkpoints/delivery_totals", every)
 
 
@@ -82,7 +90,7 @@ def follow_route_day_costs(
     table = route_day_costs(events.sparkSession, output_dir)
     routes = materialize(lookup(deliveries, orders, "order_id").select("delivery_id", "route_id"))
 
-    def add_batch(new_events: DataFrame, batch_id: int) -> None:
+    def changed_days(new_events: DataFrame) -> DataFrame:
         counted = derive(
             new_events,
             calendar_date=business_day("event_at"),
@@ -90,11 +98,11 @@ def follow_route_day_costs(
             breakdown_count="int(event_type = 'breakdown')",
         )
         per_delivery = aggregate(counted, ["delivery_id", "calendar_date"], **_DAILY_SUMS)
-        sums = derive(materialize(per_delivery).join(routes, "delivery_id").drop("delivery_id"), is_new="true")
+        sums = derive(per_delivery.join(routes, "delivery_id").drop("delivery_id"), is_new="true")
         if table.exists():
             sums = sums.unionByName(derive(table.read(), is_new="false"))
         days = aggregate(sums, _ROUTE_DAY, **_DAILY_SUMS, touched="any(is_new)")
-        table.upsert(days.where("touched").drop("touched"), str(batch_id))
+        return days.where("touched").drop("touched")
 
-    writer = first_sightings(events).writeStream.foreachBatch(add_batch)
+    writer = first_sightings(events).writeStream.foreachBatch(_upserting(table, changed_days))
     return start(events.sparkSession, writer, f"{output_dir}/checkpoints/route_day_costs", every)

@@ -8,11 +8,13 @@ from fleetmart.sources.schema import DIRECT_COSTS, RATINGS, SOURCES, TIME, Field
 from tests import builders
 
 ODD_TEXTS = [
-    *("", " ", "\t", "  ", "​", "Delivered", " truck", "vаn", "NULL", "NA", "#1", "é", "é", "😀", "￿"),
-    *('say "hi"', '"', '""', "a,b", "back\\slash\\", '\\"', "two\nlines", "two\r\nlines", "\r", " padded ", "x" * 5000),
+    *("", " ", "\t", "  ", "​", "Delivered", " truck", "vаn", "NULL", "NA", "#1"),
+    *("é", "é", "😀", "￿", " padded ", "x" * 5000),
+    *('say "hi"', '"', '""', "a,b", "back\\slash\\", '\\"', "two\nlines", "two\r\nlines", "\r"),
 ]
 ODD_CELLS = [
-    *("", "NA", "#N/A N/A", '"nan"', "na", " 1", "12.0", "12.5", "12.5f", "1.25e2", "125e-1", "+7", "-0", ".5", "5.", "1e30"),
+    *("", "NA", "#N/A N/A", '"nan"', "na", " 1"),
+    *("12.0", "12.5", "12.5f", "1.25e2", "125e-1", "+7", "-0", ".5", "5.", "1e30"),
     *("99999", "0.005", "٣", "TRUE", "yes", "0", "2024-02-29", "2023-02-29", "2024-2-3", "2024-01-01T24:00:00Z", '"3"'),
     *("2024-03-10T02:30:00Z", "2024-03-10 02:30:00", '"a,""b"""', '"open', 'in"side', '"closed"after', "1,2"),
 ]
@@ -59,13 +61,27 @@ def _sources(rng: random.Random) -> dict[str, list[dict]]:
     starts = {number: near(rng.choice(_MOMENTS), 60) for number in range(1, 401)}
     orders, deliveries = [], []
     for number, start in starts.items():
-        times = {"created_at": start - timedelta(hours=1), "requested_pickup_at": start, "promised_delivery_at": near(start, 9)}
+        times = {
+            "created_at": start - timedelta(hours=1),
+            "requested_pickup_at": start,
+            "promised_delivery_at": near(start, 9),
+        }
         weight = rng.choice([800, 800, 1000, "1000.01", 1050, "1050.01", -820])
         revenue = rng.choice([0, 500, 550, 700, rng.randint(300, 3000)])
-        orders.append(builders.order(number, customer_id=hot(16), route_id=hot(9), cargo_weight_kg=weight, quoted_revenue=revenue, **times))
-        times = {"planned_departure_at": start, "actual_departure_at": near(start, 1), "actual_delivery_at": near(start, 9)}
+        orders.append(
+            builders.order(
+                number, customer_id=hot(16), route_id=hot(9), cargo_weight_kg=weight, quoted_revenue=revenue, **times
+            )
+        )
+        times = {
+            "planned_departure_at": start,
+            "actual_departure_at": near(start, 1),
+            "actual_delivery_at": near(start, 9),
+        }
         crew = {"driver_id": hot(60), "vehicle_id": hot(22), "distance_actual_km": rng.choice([480, 550, "550.01"])}
-        unknown = dict.fromkeys(rng.sample([*DIRECT_COSTS, "penalty_amount", "actual_delivery_at"], rng.random() < 0.15))
+        unknown = dict.fromkeys(
+            rng.sample([*DIRECT_COSTS, "penalty_amount", "actual_delivery_at"], rng.random() < 0.15)
+        )
         deliveries.append(builders.delivery(number, **(crew | times | unknown)))
 
     events = []
@@ -146,7 +162,9 @@ def _exports(rng: random.Random) -> dict[str, list[dict]]:
         for name in rng.sample(list(files), rng.choice([0, 1, 1, 1, 2])):
             files[name] = _damage_file(files[name], rng)
         manifest = _manifest({name: sum(line != [""] for line in file[1:]) for name, file in files.items()}, rng)
-        exports.append({"export_id": export_id, "carrier_code": "C", "received_at": builders.START, "metadata_json": manifest})
+        exports.append(
+            {"export_id": export_id, "carrier_code": "C", "received_at": builders.START, "metadata_json": manifest}
+        )
         lines += [
             {"export_id": export_id, "file_name": f"{name}.csv", "line_no": 3 * number, "line_text": ",".join(line)}
             for name, file in (files | {"notes": [["text"]]}).items()
@@ -158,22 +176,41 @@ def _exports(rng: random.Random) -> dict[str, list[dict]]:
 
 
 def _planning_sheets(rng: random.Random) -> dict[str, list[dict]]:
-    levels = ["strong_observational_evidence", "moderate_or_secondary_evidence", "descriptive_only", "insufficient_evidence"]
+    levels = [
+        "strong_observational_evidence",
+        "moderate_or_secondary_evidence",
+        "descriptive_only",
+        "insufficient_evidence",
+    ]
     cards = [
         {"card_id": number, "title": f"Idea {number}", "owner_role": "planner"}
         | {"evidence_level": rng.choice([*levels, *levels, "Strong", None])}
-        | {"action_type": rng.choice(["implement", "pilot", "pilot", "monitor", "collect_more_data", "do_not_act_yet", None])}
+        | {
+            "action_type": rng.choice(
+                ["implement", "pilot", "pilot", "monitor", "collect_more_data", "do_not_act_yet", None]
+            )
+        }
         | {rating: rng.choices([1, 2, 3, 4, 5, 0, 6, None], [20] * 5 + [1] * 3)[0] for rating in RATINGS}
         | {"target_kpis": rng.choice([None, [], ["margin"], [None, "margin"], ["on_time_rate", "margin"]])}
         for number in range(1, 121)
     ]
     shares = [0, 1, "0.25", "0.33", "0.5", "0.75", "1.01", "-0.01", None]
     scenarios = [
-        {"scenario_id": number, "card_id": rng.choice([None, *range(1, 60)]), "scenario": rng.choice(["base", "optimistic", None])}
-        | {"case_kind": rng.choice(["late_express", "breakdown_loss", "other", None]), "route_id": rng.choice([None, 1, 2, 99])}
+        {
+            "scenario_id": number,
+            "card_id": rng.choice([None, *range(1, 60)]),
+            "scenario": rng.choice(["base", "optimistic", None]),
+        }
+        | {
+            "case_kind": rng.choice(["late_express", "breakdown_loss", "other", None]),
+            "route_id": rng.choice([None, 1, 2, 99]),
+        }
         | {"baseline_cases": rng.choice([None, None, 0, 40]), "coverage_share": rng.choice(shares)}
         | {"assumed_reduction_share": rng.choice(shares), "value_per_case": rng.choice([None, 0, "1234.56", 900])}
-        | {"program_cost": rng.choice([None, -1, 0, 5000, 7000]), "evaluation_period_months": rng.choice([None, 0, 6, 12])}
+        | {
+            "program_cost": rng.choice([None, -1, 0, 5000, 7000]),
+            "evaluation_period_months": rng.choice([None, 0, 6, 12]),
+        }
         for number in range(1, 401)
     ]
     return {"action_cards": cards, "scenario_assumptions": scenarios}

@@ -39,7 +39,8 @@ def _row(table: str, values: Sequence, changes: dict) -> dict:
 
 
 def customer(number: int, /, **changes) -> dict:
-    return _row("customers", [number, f"Shipper {number}", "small", "timber", date(2023, 1, 1), None, 48, 30, True], changes)
+    values = [number, f"Shipper {number}", "small", "timber", date(2023, 1, 1), None, 48, 30, True]
+    return _row("customers", values, changes)
 
 
 def route(number: int, /, **changes) -> dict:
@@ -51,7 +52,8 @@ def driver(number: int, /, **changes) -> dict:
 
 
 def vehicle(number: int, /, **changes) -> dict:
-    return _row("vehicles", [number, f"V-{number}", "truck", 1000, 2020, "diesel", 25, 50_000, "North", "active"], changes)
+    values = [number, f"V-{number}", "truck", 1000, 2020, "diesel", 25, 50_000, "North", "active"]
+    return _row("vehicles", values, changes)
 
 
 def order(number: int, /, **changes) -> dict:
@@ -96,7 +98,9 @@ def _column(field: Field, rows: Sequence[dict]) -> pa.Array:
     if field.kind != "decimal":
         return pa.array(values, _ARROW_TYPES[field.sql_type])
     precision = int(field.sql_type.partition("(")[2].partition(",")[0])
-    return pa.array([None if value is None else Decimal(str(value)) for value in values], pa.decimal128(precision, field.scale))
+    return pa.array(
+        [None if value is None else Decimal(str(value)) for value in values], pa.decimal128(precision, field.scale)
+    )
 
 
 def as_arrow(name: str, rows: Sequence[dict]) -> pa.Table:

@@ -23,8 +23,8 @@ from tests.comparing import assert_same_rows, by_key, current_output, records
 
 UNPARSABLE = "unparsable"
 CELLS = {
-    "bigint": {"12.0": 12, "1.5e1": 15, "1200e-2": 12, "9223372036854775807": 2**63 - 1, "0e999999999999": 0, "NA": None}
-    | {"9223372036854775808": None, "1e999999999999": None}
+    "bigint": {"12.0": 12, "1.5e1": 15, "1200e-2": 12, "9223372036854775807": 2**63 - 1, "0e999999999999": 0}
+    | {"NA": None, "9223372036854775808": None, "1e999999999999": None}
     | dict.fromkeys(["12.5", "1e-999999999999", "9007199254740993.5", " 1", "1\n", "٣", "1_0"], UNPARSABLE),
     "decimal(4,1)": {"0.05": Decimal("0.1"), "-1e-999999999": 0, "999.94": Decimal("999.9"), "999.95": None}
     | dict.fromkeys(["12.5f", ".5", "5.", "Infinity", "0x10"], UNPARSABLE),
@@ -79,7 +79,7 @@ def test_splitting_lines(spark):
 
 def test_a_folder_round_trip_changes_no_value(cluster_like, tmp_path):
     tables = awkward_tables(seed=3)
-    names = map("".join, product(["", '"', "\\", ",", "\n", "\r", " ", "\0", "a", "﻿"], repeat=3))
+    names = map("".join, product(["", '"', "\\", ",", "\n", "\r", " ", "\0", "a", "\ufeff"], repeat=3))
     tables["customers"] += [customer(number, customer_name=name) for number, name in enumerate(names)]
     tables["drivers"] = []
     tables["routes"].append(dict.fromkeys(SOURCES["routes"].columns))
@@ -94,8 +94,11 @@ def test_a_folder_round_trip_changes_no_value(cluster_like, tmp_path):
 def test_windows_line_ends_an_alias_and_a_manifest_next_door(spark, clean_dir, tmp_path, multiline):
     files = {"orders" if name == "freight_orders" else name: lines for name, lines in clean_files().items()}
     write_folder(tmp_path / "metadata", {}, manifest_of(files))
-    typed = load_csv_folder(spark, write_folder(tmp_path / "raw", files, None, "\r\n"), str(tmp_path / "typed"), multiline)
-    assert records(read_table(spark, typed, "freight_orders")) == records(read_table(spark, clean_dir, "freight_orders"))
+    typed = load_csv_folder(
+        spark, write_folder(tmp_path / "raw", files, None, "\r\n"), str(tmp_path / "typed"), multiline
+    )
+    for name in SOURCES:
+        assert records(read_table(spark, typed, name)) == records(read_table(spark, clean_dir, name))
 
 
 @pytest.mark.parametrize(
@@ -111,7 +114,9 @@ def test_windows_line_ends_an_alias_and_a_manifest_next_door(spark, clean_dir, t
 )
 def test_a_damaged_table_stores_nothing(spark, tmp_path, damage, complaint):
     files = clean_files() | {"customers": damage(clean_files()["customers"])}
-    folder = write_folder(tmp_path / "raw", {name: lines for name, lines in files.items() if lines}, manifest_of(clean_files()))
+    folder = write_folder(
+        tmp_path / "raw", {name: lines for name, lines in files.items() if lines}, manifest_of(clean_files())
+    )
     with pytest.raises(InputError, match=complaint):
         load_csv_folder(spark, folder, str(tmp_path / "typed"))
     assert not list((tmp_path / "typed").rglob("*.parquet"))
@@ -146,9 +151,12 @@ def test_the_gate_writes_findings_and_a_summary_per_export(spark, tmp_path):
     folder = write_tables(tmp_path / "in", {"exports": good[0] + bad[0], "export_lines": good[1] + bad[1]})
     export_quality_gate(spark, folder, str(tmp_path / "out"))
     output = current_output(spark, tmp_path / "out")
-    summaries = [json.loads(line) for part in output.glob("summaries.json/*.json") for line in part.read_text().splitlines()]
+    summaries = [
+        json.loads(line) for part in output.glob("summaries.json/*.json") for line in part.read_text().splitlines()
+    ]
     assert {summary["export_id"]: summary["status"] for summary in summaries} == {1: "passed", 2: "failed"}
-    assert spark.read.parquet(str(output / "findings.parquet")).select("export_id", "issue_type").collect() == [(2, "empty_table")]
+    findings = spark.read.parquet(str(output / "findings.parquet"))
+    assert findings.select("export_id", "issue_type").collect() == [(2, "empty_table")]
 
 
 def test_exports_load_wholly_once_and_again_after_mending(spark, tmp_path):
@@ -156,7 +164,9 @@ def test_exports_load_wholly_once_and_again_after_mending(spark, tmp_path):
 
     def load(second_export: dict[str, list[str]]) -> dict[int, str]:
         first, second = as_export(1, clean_files()), as_export(2, second_export)
-        target.load(as_frame(spark, "exports", first[0] + second[0]), as_frame(spark, "export_lines", first[1] + second[1]))
+        target.load(
+            as_frame(spark, "exports", first[0] + second[0]), as_frame(spark, "export_lines", first[1] + second[1])
+        )
         return dict(target.outcomes().collect())
 
     broken = clean_files() | {"drivers": [*clean_files()["drivers"], "2,D-2"]}

@@ -76,7 +76,9 @@ def test_separation_gives_no_estimates(spark, rows, rng, outcome):
     assert set(fit.effect().values()) == {None}
 
 
-@pytest.mark.parametrize("change", [{"treated": True}, {"treated": False}, {"x": lambda rows: 3.0 * (rows.site == 10) - 1}])
+@pytest.mark.parametrize(
+    "change", [{"treated": True}, {"treated": False}, {"x": lambda rows: 3.0 * (rows.site == 10) - 1}]
+)
 def test_dependent_terms_give_no_estimates(spark, rows, rng, change):
     rows = rows.assign(y=rng.random(len(rows)) < 0.5, **change)
     fit = fit_glm(prepare(frame(spark, rows), MODEL), LOGISTIC)
@@ -96,7 +98,8 @@ def test_overdispersed_counts(cluster_like, rows, rng):
     assert_effect(poisson, textbook.poisson(dense(rows), rows.y, rows["size"]).of("treated", scale=math.exp))
     assert poisson.extras["dispersion"] > 1.5
 
-    refitted, expected = fit_negative_binomial(sample, poisson), textbook.negative_binomial(dense(rows), rows.y, rows["size"])
+    refitted = fit_negative_binomial(sample, poisson)
+    expected = textbook.negative_binomial(dense(rows), rows.y, rows["size"])
     assert_effect(refitted, expected.of("treated", scale=math.exp), rel=1e-5)
     assert refitted.extras["alpha"] == approx(math.exp(expected.beta[-1]))
 
@@ -141,7 +144,8 @@ def test_a_control_that_never_varies_within_a_group_has_no_unique_fit(spark, row
 
 
 def test_false_discovery_adjustment(cluster_like, rng):
-    assert adjust_few({"a": 0.01, "b": 0.04, "c": None, "d": 0.03}) == approx({"a": 0.03, "b": 0.04, "c": None, "d": 0.04})
+    by_hand = adjust_few({"a": 0.01, "b": 0.04, "c": None, "d": 0.03})
+    assert by_hand == approx({"a": 0.03, "b": 0.04, "c": None, "d": 0.04})
     p_values = [0.0] * 40 + (rng.random(80) ** 3).round(2).tolist()
     expected = dict(enumerate([*textbook.benjamini_hochberg(p_values), None]))
     tests = cluster_like.createDataFrame(list(enumerate([*p_values, None])), "id bigint, p_value double")
@@ -158,7 +162,9 @@ def test_mann_whitney_counts_every_pair(cluster_like, rng):
 
 
 def test_every_resample_draws_exactly_as_many_rows_as_its_stratum_has(cluster_like):
-    rows = cluster_like.range(1000).selectExpr("int(id < 3) AS stratum", "id AS row_id", "0L AS label", "1.00 AS amount")
+    rows = cluster_like.range(1000).selectExpr(
+        "int(id < 3) AS stratum", "id AS row_id", "0L AS label", "1.00 AS amount"
+    )
     totals = records(resampled_totals(rows, replicates=50, block_rows=64))
     assert len(totals) == 100
     assert {(row["stratum"], row["total"]) for row in totals} == {(0, Decimal(997)), (1, Decimal(3))}
@@ -166,7 +172,9 @@ def test_every_resample_draws_exactly_as_many_rows_as_its_stratum_has(cluster_li
 
 def test_resamples_vary_as_theory_says_and_ignore_row_order(cluster_like):
     amounts = np.where(np.arange(900) % 3, 0, np.arange(900))
-    rows = cluster_like.range(900).selectExpr("0 AS stratum", "id AS row_id", "0L AS label", "if(id % 3 = 0, id, 0) AS amount")
+    rows = cluster_like.range(900).selectExpr(
+        "0 AS stratum", "id AS row_id", "0L AS label", "if(id % 3 = 0, id, 0) AS amount"
+    )
 
     def totals(given, seed=42):
         drawn = resampled_totals(given, replicates=2000, seed=seed, block_rows=50).orderBy("replicate")
@@ -179,7 +187,9 @@ def test_resamples_vary_as_theory_says_and_ignore_row_order(cluster_like):
     assert (totals(rows, seed=1) != drawn).any()
 
 
-@pytest.mark.parametrize("table", [(3, 1, 1, 3), (6, 200, 1095, 48699), (0, 18, 40, 900), (5, 5, 5, 5), (0, 0, 4, 9), (40, 0, 0, 40)])
+@pytest.mark.parametrize(
+    "table", [(3, 1, 1, 3), (6, 200, 1095, 48699), (0, 18, 40, 900), (5, 5, 5, 5), (0, 0, 4, 9), (40, 0, 0, 40)]
+)
 def test_fisher_matches_exact_arithmetic(table):
     assert tails.fisher_two_sided(*table) == approx(textbook.fisher(*table), rel=1e-9)
 
@@ -197,7 +207,8 @@ def test_tails_match_closed_forms():
     assert tails.chi_square_upper(7.814727903251179, 3) == approx(0.05)
     assert tails.f_upper(0, 3, 10) == 1
     for statistic, degrees in [(0.2, 7), (3.5, 40), (60, 1000)]:
-        assert tails.f_upper(statistic, 2, degrees) == approx((1 + 2 * statistic / degrees) ** (-degrees / 2), rel=1e-10)
+        closed_form = (1 + 2 * statistic / degrees) ** (-degrees / 2)
+        assert tails.f_upper(statistic, 2, degrees) == approx(closed_form, rel=1e-10)
     assert tails.f_upper(3, 1, 1) == approx(1 / 3)
     assert tails.f_upper(1, 200_000, 200_000) == approx(0.5)
     assert tails.f_upper(1.3, 151, 10**8) == approx(tails.chi_square_upper(1.3 * 151, 151), rel=1e-4)

@@ -44,7 +44,9 @@ def months(sample_dir) -> pd.DataFrame:
 
 
 def assert_includes(found: dict, expected: dict, rel: float = 1e-6):
-    close = {name: value if value is None or value is True else approx(value, rel=rel) for name, value in expected.items()}
+    close = {
+        name: value if value is None or value is True else approx(value, rel=rel) for name, value in expected.items()
+    }
     assert {name: found[name] for name in expected} == close
 
 
@@ -128,11 +130,22 @@ def test_breakdown_rates(spark, sample_dir, months):
         assert_includes(refitted[unit], expected, rel=1e-4)
 
 
+def test_maintenance_per_vehicle_type(spark, sample_dir, months):
+    flags = {name: months.serviced_before & (months.vehicle_type == name) for name in months.vehicle_type.unique()}
+    design = month_design(months).drop(columns="serviced_before").assign(**flags).astype(float)
+    fit = textbook.poisson(design, months.breakdown_count, np.log(months.actual_distance_km))
+    found = by_key(queries.maintenance_effect_by_vehicle_type(spark, sample_dir), "vehicle_type")
+    for name, flag in flags.items():
+        assert_includes(found[name], {"exposed": flag.sum()} | fit.of(name, "rate_ratio", math.exp))
+
+
 def test_customer_effects(spark, sample_dir, trips):
     rows = large_customers(trips)
     fit, effects = dense_customers(rows)
     found = by_key(queries.customer_profit_effects(spark, sample_dir), "customer_id")
-    assert {key: row["mean_profit"] for key, row in found.items()} == approx(dict(rows.groupby("customer_id").profit.mean()))
+    assert {key: row["mean_profit"] for key, row in found.items()} == approx(
+        dict(rows.groupby("customer_id").profit.mean())
+    )
     assert_includes(found[min(found)], {"effect": 0, "std_error": None, "p_value_adjusted": None, "largest_rank": None})
 
     adjusted = textbook.benjamini_hochberg([fit.of(term)["p_value"] for term in effects])
@@ -172,7 +185,9 @@ def test_overload_per_vehicle_type(spark, sample_dir, trips):
     fit = textbook.logistic(textbook.design_matrix(rows.assign(**flags), [*flags, "km"], factors), rows.losing)
     found = by_key(queries.overload_interaction_logit(spark, sample_dir), "vehicle_type")
     for name, flag in flags.items():
-        assert_includes(found[name], {"exposed": flag.sum(), "joint_p_value": chi_square_upper(fit.wald(list(flags)), 3)})
+        assert_includes(
+            found[name], {"exposed": flag.sum(), "joint_p_value": chi_square_upper(fit.wald(list(flags)), 3)}
+        )
         assert_includes(found[name] | {"p_value": None}, fit.of(name, "odds_ratio", math.exp) | {"p_value": None})
 
 
@@ -181,13 +196,18 @@ def test_overload_exact_tests(spark, sample_dir, trips):
     found = by_key(queries.overload_fisher_test(spark, sample_dir), "segment")
     for segment, rows in [("all", complete), *complete.groupby("vehicle_type")]:
         d, c, b, a = pd.crosstab(rows.overloaded, rows.losing).to_numpy().ravel().tolist()
-        assert_includes(found[segment], {"overloaded_loss": a, "odds_ratio": a * d / (b * c), "p_value": textbook.fisher(a, b, c, d)})
+        assert_includes(
+            found[segment],
+            {"overloaded_loss": a, "odds_ratio": a * d / (b * c), "p_value": textbook.fisher(a, b, c, d)},
+        )
 
 
 def test_bootstrap_interval_of_the_profit_difference(spark, sample_dir, trips):
     rng, complete = np.random.default_rng(0), trips[trips.complete]
     exposed, unexposed = (complete.profit[complete.has_breakdown == side].to_numpy() for side in (True, False))
-    ideal = [rng.choice(exposed, len(exposed)).mean() - rng.choice(unexposed, len(unexposed)).mean() for _ in range(5000)]
+    ideal = [
+        rng.choice(exposed, len(exposed)).mean() - rng.choice(unexposed, len(unexposed)).mean() for _ in range(5000)
+    ]
     found = queries.bootstrap_profit_difference(spark, sample_dir).first()
     assert found.mean_difference == approx(exposed.mean() - unexposed.mean())
     assert 0.005 < np.mean(np.array(ideal) < found.ci_low) < 0.07
@@ -203,7 +223,9 @@ def test_bootstrap_intervals_of_route_ranks(spark, sample_dir):
         totals = np.bincount(route_of_row[drawn], losses[drawn], len(routes))
         return 1 + (totals > totals[:, None]).sum(axis=1)
 
-    ideal = np.quantile([ranks(rng.integers(len(rows), size=len(rows))) for _ in range(5000)], [0.003, 0.07, 0.93, 0.997], axis=0)
+    ideal = np.quantile(
+        [ranks(rng.integers(len(rows), size=len(rows))) for _ in range(5000)], [0.003, 0.07, 0.93, 0.997], axis=0
+    )
     found = queries.route_loss_rank_intervals(spark, sample_dir).orderBy("route_id").toPandas()
     assert (found.loss_rank == ranks(np.arange(len(rows)))).all()
     assert found.rank_low.between(ideal[0], ideal[1]).all()
@@ -212,7 +234,12 @@ def test_bootstrap_intervals_of_route_ranks(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("one_in", "decisions"),
-    [(1, ["selected"]), (2, ["too_sparse", "selected"]), (5, ["too_sparse"] * 3 + ["selected"]), (20, ["too_sparse"] * 4)],
+    [
+        (1, ["selected"]),
+        (2, ["too_sparse", "selected"]),
+        (5, ["too_sparse"] * 3 + ["selected"]),
+        (20, ["too_sparse"] * 4),
+    ],
 )
 def test_controls_get_coarser_as_events_get_scarcer(spark, sample_dir, trips, one_in, decisions):
     thinned = Dataset.from_folder(spark, sample_dir).model_trips.where(f"delivery_id % {one_in} = 0")
@@ -228,6 +255,7 @@ MODEL_QUERIES = [
     *(queries.loading_delay_logit, queries.breakdown_profit_ols, queries.breakdown_rate_negative_binomial),
     *(queries.customer_profit_effects, queries.customer_effects_joint_test, queries.route_residual_effects),
     *(queries.overload_interaction_logit, queries.bootstrap_profit_difference, queries.sparse_model_fallback),
+    queries.maintenance_effect_by_vehicle_type,
 ]
 
 
@@ -235,20 +263,28 @@ MODEL_QUERIES = [
 @pytest.mark.parametrize("tables", ["clean_dir", "empty_dir"])
 def test_samples_that_are_too_small_give_null_estimates(spark, request, query, tables):
     estimates = ("odds_ratio", "estimate", "rate_ratio", "alpha", "effect", "f_statistic", "ci_low", "p_value")
-    assert all(row.get(name) is None for row in records(query(spark, request.getfixturevalue(tables))) for name in estimates)
+    assert all(
+        row.get(name) is None for row in records(query(spark, request.getfixturevalue(tables))) for name in estimates
+    )
 
 
 def test_the_whole_run(spark, sample_dir, trips, months, tmp_path):
     found = by_key(hypothesis_run(spark, sample_dir, str(tmp_path)), "hypothesis_id")
     expected = {name: dense_logistic(trips, name)[2]["odds_ratio"] for name in ("H1", "H2", "H3")}
-    count_model = textbook.negative_binomial if "negative" in read_report(spark, tmp_path, "results").method[3] else textbook.poisson
-    expected["H4"] = math.exp(count_model(month_design(months), months.breakdown_count, np.log(months.actual_distance_km)).beta[0])
+    dispersion = read_report(spark, tmp_path, "diagnostics").set_index("model_name").dispersion["poisson_km"]
+    count_model = textbook.negative_binomial if dispersion > 1.5 else textbook.poisson
+    per_km = count_model(month_design(months), months.breakdown_count, np.log(months.actual_distance_km))
+    expected["H4"] = math.exp(per_km.beta[0])
     expected |= {"H5": np.ptp(list(dense_customers(large_customers(trips))[1].values())), "H6": None}
     assert {name: row["effect"] for name, row in found.items()} == approx(expected)
 
     tested = [row for row in found.values() if row["p_value"] is not None]
-    assert [row["p_value_adjusted"] for row in tested] == approx(textbook.benjamini_hochberg([row["p_value"] for row in tested]))
-    assert {"duration", "no_events", "trimmed", "poisson_hours"} <= set(read_report(spark, tmp_path, "coefficients").model_name)
+    assert [row["p_value_adjusted"] for row in tested] == approx(
+        textbook.benjamini_hochberg([row["p_value"] for row in tested])
+    )
+    assert {"duration", "no_events", "trimmed", "poisson_hours"} <= set(
+        read_report(spark, tmp_path, "coefficients").model_name
+    )
     summary = json.loads((current_output(spark, tmp_path) / "summary.json").read_text())
     assert summary["parameters"]["alpha"] == 0.05 and summary["feasibility"]["H1"]["feasible"]
 
@@ -278,4 +314,5 @@ def test_a_claim_needs_significance_size_and_a_stable_model():
 
     found = {"H1": evidence(0.001), "H2": evidence(0.001, practical=False), "H3": evidence(0.001, doubt="unstable")}
     judged = verdicts.judge(found | {"H4": evidence(0.045), "H5": evidence(0.9)})
-    assert [row["status"] for row in judged.values()] == ["supported", "not_supported", "inconclusive"] + ["not_supported"] * 2
+    statuses = [row["status"] for row in judged.values()]
+    assert statuses == ["supported", "not_supported", "inconclusive", "not_supported", "not_supported"]

@@ -87,7 +87,9 @@ def test_route_day_costs(cluster_like, event_feed, tmp_path, monkeypatch, after_
     known = range(1, 300)
     deliveries = as_frame(cluster_like, "deliveries", [delivery(number) for number in known])
     orders = as_frame(cluster_like, "freight_orders", [order(number, route_id=number % 4) for number in known])
-    run_through_a_crash(lambda: incidents.follow_route_day_costs(feed, deliveries, orders, str(tmp_path)), monkeypatch, after_writing)
+    run_through_a_crash(
+        lambda: incidents.follow_route_day_costs(feed, deliveries, orders, str(tmp_path)), monkeypatch, after_writing
+    )
     minutes = defaultdict(list)
     for row in (row for row in events if row["delivery_id"] in known):
         day = row["event_at"].replace(tzinfo=UTC).astimezone(ZoneInfo("Europe/Moscow")).date()
@@ -117,7 +119,9 @@ def test_screening_resumes_without_losing_or_repeating_a_row(spark, tmp_path):
             query.awaitTermination()
 
     counts = Counter(outcome for outcome, _ in outcomes)
-    assert_same_rows(screening.outcome_counts(spark, output), ((name, n, int(name == "accepted")) for name, n in counts.items()))
+    assert_same_rows(
+        screening.outcome_counts(spark, output), ((name, n, int(name == "accepted")) for name, n in counts.items())
+    )
     quarantined = screening.screened_table(spark, output, "quarantine").select(DELIVERIES.columns)
     assert_same_rows(quarantined, (row.values() for row in as_arrow("deliveries", rows[3:]).to_pylist()))
 
@@ -126,7 +130,10 @@ def test_a_merge_rewrites_only_the_touched_days_even_after_a_stop(spark, tmp_pat
     sources = {
         "vehicles": [vehicle(1)],
         "freight_orders": [order(number) for number in range(1, 6)],
-        "deliveries": [*map(delivery, range(1, 5)), delivery(5, planned_departure_at=hours(72), actual_delivery_at=hours(140))],
+        "deliveries": [
+            *map(delivery, range(1, 5)),
+            delivery(5, planned_departure_at=hours(72), actual_delivery_at=hours(140)),
+        ],
         "route_events": [event(1, 1), event(2, 4), event(3, 2, event_type="breakdown", extra_cost=900)],
     }
     data, mart = Dataset(reader_of(spark, sources)), RouteDayMart(spark, str(tmp_path))
@@ -141,7 +148,9 @@ def test_a_merge_rewrites_only_the_touched_days_even_after_a_stop(spark, tmp_pat
     mart.merge(*second)
     mart.merge(*second)
 
-    actions = {day: row["merge_action"] for day, row in by_key(mart.read_with_actions("second"), "calendar_date").items()}
+    actions = {
+        day: row["merge_action"] for day, row in by_key(mart.read_with_actions("second"), "calendar_date").items()
+    }
     assert actions == dict(zip((date(2024, 3, day) for day in range(2, 6)), ["kept", "updated", "updated", "inserted"]))
     rebuilt = tables.route_daily(data.trips)
     assert_same_rows(mart.read().select(rebuilt.columns), (row.values() for row in records(rebuilt)))

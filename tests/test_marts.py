@@ -57,7 +57,9 @@ def test_days_turn_at_moscow_midnight_in_any_session_zone(cluster_like):
 
 def test_the_overload_tolerance_is_exact(spark):
     weights = {1: "1000.00", 2: "1000.01", 3: "1050.00", 4: "1050.01"}
-    data = dataset(spark, [order(number, cargo_weight_kg=kg) for number, kg in weights.items()], [*map(delivery, weights)])
+    data = dataset(
+        spark, [order(number, cargo_weight_kg=kg) for number, kg in weights.items()], [*map(delivery, weights)]
+    )
     assert set(by_key(data.journeys.where("operational_overload"), "delivery_id")) == {2, 3}
 
 
@@ -83,7 +85,9 @@ def test_downtime_is_split_at_month_ends_and_overlaps_count_once(spark):
         for number, (start, end) in enumerate(spans, 1)
     ]
     data = dataset(spark, visits=visits, vehicles=[vehicle(1), vehicle(2), vehicle(3, service_status="retired")])
-    months = records(fleet.downtime_by_month(data.loaded("maintenance"), data.loaded("vehicles")).orderBy("calendar_month"))
+    months = records(
+        fleet.downtime_by_month(data.loaded("maintenance"), data.loaded("vehicles")).orderBy("calendar_month")
+    )
     assert [month["downtime_hours"] for month in months] == [2, 5, 0, 1]
     assert months[1]["maintenance_downtime_rate"] == approx(5 / (2 * 29 * 24))
 

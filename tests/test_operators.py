@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.frames import aggregate, small_frame
 from fleetmart.operators.components import connected_components
 from fleetmart.operators.copies import fold_copies, loaded_rows, unfold_copies
-from fleetmart.operators.intervals import overlap_join
+from fleetmart.operators.intervals import count_overlaps, overlap_join
 from fleetmart.operators.joins import lookup
 from fleetmart.operators.ordered import in_order
 from fleetmart.operators.quantiles import central_range, exact_quantiles
@@ -22,7 +22,7 @@ from fleetmart.quality.timelines import conflict_groups
 from fleetmart.session import session_settings
 from fleetmart.sources.schema import DELIVERIES
 from tests.builders import as_frame, delivery, hours
-from tests.comparing import assert_same_rows, records
+from tests.comparing import assert_same_rows, by_key, records
 
 
 @pytest.fixture
@@ -55,11 +55,12 @@ def test_loading_keeps_one_of_each_copy_and_none_of_a_conflict(spark):
     assert records(loaded) == records(as_frame(spark, "deliveries", [delivery(1), delivery(3)]))
 
 
-def test_unfolding_undoes_folding_and_spreads_a_large_count(cluster_like):
+def test_unfolding_undoes_folding_and_spreads_a_large_count(spark):
     values = [("a",)] * 1000 + [(None,)] * 10 + [("b",)]
-    unfolded = unfold_copies(fold_copies(table(cluster_like, values, "value string")), chunk_rows=10)
+    unfolded = unfold_copies(fold_copies(table(spark, values, "value string")), chunk_rows=10)
     assert_same_rows(unfolded, values)
-    assert unfolded.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
+    fair_share = len(values) / min(spark.sparkContext.defaultParallelism, 5)
+    assert unfolded.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1.9 * fair_share
 
 
 def test_running_aggregates_carry_across_the_slices_of_a_hot_key(cluster_like, rng):
@@ -73,7 +74,9 @@ def test_running_aggregates_carry_across_the_slices_of_a_hot_key(cluster_like, r
         own = [(at, each) for owner, at, each in rows if owner == key and each is not None]
         earlier = [each for at, each in own if at > place]
         lowest = min((each for at, each in own if at >= place), default=None)
-        expected.append((key, place, value, sum(each for _, each in own), sum(earlier), max(earlier, default=None), lowest))
+        expected.append(
+            (key, place, value, sum(each for _, each in own), sum(earlier), max(earlier, default=None), lowest)
+        )
     assert_same_rows(scanned.running(include_current=True, lowest="min(value)").rows, expected)
 
 
@@ -81,7 +84,9 @@ def test_quantiles_are_exact_with_hot_values_and_far_outliers(cluster_like, rng)
     groups = {0: [7] * 300 + [rng.randint(-50, 999) for _ in range(600)] + [9 * 10**18, -9 * 10**18], 1: [4], 2: [1, 2]}
     groups[5] = [rng.randrange(-(2**bits), 2**bits) for bits in range(64) for _ in range(9)]
     wanted = [0, 0.01, 0.37, 0.5, 0.99, 1]
-    values = table(cluster_like, [(key, value) for key, own in groups.items() for value in own], "key int, value bigint")
+    values = table(
+        cluster_like, [(key, value) for key, own in groups.items() for value in own], "key int, value bigint"
+    )
     for found in (
         exact_quantiles(values, "value", wanted, group="key"),
         exact_quantiles(fold_copies(values), "value", wanted, group="key", weight="occurrences"),
@@ -106,27 +111,34 @@ def test_top_rows_of_any_length(cluster_like, limit):
 
 def test_samples_are_the_smallest_distinct_values(cluster_like):
     rows = [("many", value % 9000, 2) for value in range(20_000)] + [("many", None, 1), ("unknown", None, 3)]
-    counted = count_with_samples(table(cluster_like, rows, "key string, id bigint, occurrences bigint"), ["key"], "id", 5, "ids")
+    counted = count_with_samples(
+        table(cluster_like, rows, "key string, id bigint, occurrences bigint"), ["key"], "id", 5, "ids"
+    )
     assert_same_rows(counted, [("many", 40_001, [0, 1, 2, 3, 4]), ("unknown", 3, [])])
 
 
-def test_overlap_join_finds_each_pair_once_whatever_the_lengths(cluster_like, rng):
+def test_overlaps_are_found_and_counted_once_whatever_the_lengths(cluster_like, rng):
     def intervals():
         starts = [hours(rng.randint(0, 2000)) for _ in range(150)]
         lengths = [timedelta(hours=rng.choice([0, 1, 5, 96, 97, 800, 7000, -3, -900])) for _ in starts]
-        spans = [*((start, start + length) for start, length in zip(starts, lengths)), (datetime(1900, 1, 1), datetime(9999, 1, 1))]
+        spans = [
+            *((start, start + length) for start, length in zip(starts, lengths)),
+            (datetime(1900, 1, 1), datetime(9999, 1, 1)),
+        ]
         return [(rng.choice([1, 1, 1, 2, None]), number, *span) for number, span in enumerate(spans)]
 
     left, right = intervals() * 2, intervals()
     ddl = "key int, {} int, starts_at timestamp_ntz, ends_at timestamp_ntz"
-    pairs = overlap_join(table(cluster_like, left, ddl.format("one")), table(cluster_like, right, ddl.format("other")), "key")
+    sides = table(cluster_like, left, ddl.format("one")), table(cluster_like, right, ddl.format("other"))
     expected = [
         (key, one, other)
         for key, one, start, end in left
         for other_key, other, other_start, other_end in right
         if key is not None and key == other_key and start < other_end and other_start < end
     ]
-    assert_same_rows(pairs, expected)
+    assert_same_rows(overlap_join(*sides, "key"), expected)
+    counts = Counter((key, one) for key, one, _ in expected)
+    assert_same_rows(count_overlaps(*sides, "key"), ((*interval, count) for interval, count in counts.items()))
 
 
 def test_components_of_a_long_chain_a_star_and_scattered_pairs(cluster_like, rng):
@@ -162,6 +174,7 @@ def test_lookup_lets_spark_split_a_hot_key_when_nothing_can_be_broadcast(spark):
     sizes = aggregate(spark.range(60_000).selectExpr("id DIV 2 * 2 AS key"), ["key"], size="count(*)")
     with session_settings(spark, small_thresholds):
         joined = lookup(rows, sizes, "key", "left").withColumn("task", F.spark_partition_id())
-        hot_rows_per_task = Counter(row["task"] for row in records(joined) if row["key"] == 0)
-    assert hot_rows_per_task.total() == 20_000
-    assert len(hot_rows_per_task) > 3
+        per_key = aggregate(joined, ["key"], matched="count(size)", tasks="collect_set(task)", top="max(payload)")
+        hot = by_key(per_key, "key")[0]
+    assert hot["matched"] == 20_000
+    assert len(hot["tasks"]) > 3

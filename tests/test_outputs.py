@@ -60,7 +60,8 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
         table.upsert(spark.createDataFrame([(0, -1)], "key int, value int"), "day-0")
         expected |= changed
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert [version.label.partition("-")[0] for version in table.folder.versions()] == ["snapshot", "changes", "changes"] * 2
+    kinds = [version.label.partition("-")[0] for version in table.folder.versions()]
+    assert kinds == ["snapshot", "changes", "changes"] * 2
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -70,6 +71,7 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///work"})) == "hdfs:///work"
+    configured = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///work"})
+    assert shared_root(configured) == "hdfs:///work"
     with pytest.raises(ParameterError, match=SHARED_FOLDER_SETTING):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))

@@ -11,7 +11,19 @@ from fleetmart.quality import keys
 from fleetmart.quality.findings import SEVERITIES
 from fleetmart.sources.parquet import read_table
 from fleetmart.sources.schema import SOURCES
-from tests.builders import as_arrow, clean_tables, customer, delivery, driver, event, hours, order, vehicle, visit, write_tables
+from tests.builders import (
+    as_arrow,
+    clean_tables,
+    customer,
+    delivery,
+    driver,
+    event,
+    hours,
+    order,
+    vehicle,
+    visit,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, by_key, current_output, read_report, records
 
 
@@ -22,7 +34,8 @@ def clean_tables_plus(**rows: list[dict]) -> dict[str, list[dict]]:
 def test_clean_sources_pass(spark, clean_dir, tmp_path):
     assert quality_run(spark, clean_dir, str(tmp_path)).isEmpty()
     summary = json.loads((current_output(spark, tmp_path) / "summary.json").read_text())
-    assert (summary["status"], summary["row_counts"]["deliveries"], summary["completeness"]["overall"]) == ("passed", 3, 1)
+    assert summary["status"] == "passed"
+    assert (summary["row_counts"]["deliveries"], summary["completeness"]["overall"]) == (3, 1)
     assert len(read_report(spark, tmp_path, "column_profiles")) == 81
 
 
@@ -31,7 +44,12 @@ def test_each_defect_raises_its_own_issue_and_no_other(spark, tmp_path):
         customers=[customer(3, industry=" "), customer(4, customer_name="Shipper 2"), customer(-5)],
         drivers=[driver(2, license_class="CE"), driver(3, driver_id=None)],
         vehicles=[vehicle(2, manufacture_year=2026)],
-        freight_orders=[order(4, cargo_weight_kg=1051), order(5, created_at=hours(999)), order(6, route_id=9), order(7)],
+        freight_orders=[
+            order(4, cargo_weight_kg=1051),
+            order(5, created_at=hours(999)),
+            order(6, route_id=9),
+            order(7),
+        ],
         deliveries=[
             delivery(4, toll_cost=5_000_001),
             delivery(5, delivery_status="failed"),
@@ -95,7 +113,8 @@ def test_a_faulty_customer_takes_its_orders_deliveries_and_events_along(spark, t
     tables = clean_tables() | {"customers": [customer(1), customer(2, customer_segment="huge")]}
     tables["route_events"] += [event(5, 1), event(5, 1, event_at=hours(0))]
     counts = by_key(quarantine_split(spark, write_tables(tmp_path / "in", tables), str(tmp_path / "out")), "table_name")
-    assert [counts[name]["orphaned_rows"] for name in ("customers", "freight_orders", "deliveries", "route_events")] == [0, 1, 1, 1]
+    orphaned = {name: row["orphaned_rows"] for name, row in counts.items() if row["orphaned_rows"]}
+    assert orphaned == {"freight_orders": 1, "deliveries": 1, "route_events": 1}
     events = spark.read.parquet(str(current_output(spark, tmp_path / "out") / "route_events.parquet"))
     assert_same_rows(
         events.select("event_id", "disposition", "broken_rules"),

@@ -92,7 +92,10 @@ def standardized_risk(design: pd.DataFrame, fit: Estimate, flag: str) -> dict[st
         return np.mean(expit(everyone @ beta) - expit(nobody @ beta))
 
     gradient = _slopes(difference, fit.beta, 1e-5)
-    return {"risk_difference": difference(fit.beta), "risk_difference_se": math.sqrt(gradient @ fit.covariance @ gradient)}
+    return {
+        "risk_difference": difference(fit.beta),
+        "risk_difference_se": math.sqrt(gradient @ fit.covariance @ gradient),
+    }
 
 
 def benjamini_hochberg(p_values: list[float]) -> list[float]:
