@@ -9,6 +9,7 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _LIBRARY = Path(__file__).parent
+_STATEMENTS, _STATEMENTS_AND_TERMS = "*/sql/*.sql", "*/sql/**/*.sql"
 
 
 def _read(folder: Path, pattern: str) -> dict[str, str]:
@@ -27,11 +28,10 @@ def _self_contained(name: str, texts: dict[str, str]) -> str:
 
 def statements(folder: Path = _LIBRARY) -> dict[str, str]:
     """Each statement under a folder by its query's name, with everything it uses spelled out before it."""
-    own = _read(folder, "*/sql/*.sql")
-    texts = _read(_LIBRARY, "*/sql/**/*.sql") | own
-    return {name: _self_contained(name, texts) for name in own}
+    texts = _read(_LIBRARY, _STATEMENTS_AND_TERMS) | _read(folder, _STATEMENTS_AND_TERMS)
+    return {name: _self_contained(name, texts) for name in _read(folder, _STATEMENTS)}
 
 
 def term(name: str) -> str:
     """The statement that gives one business term's rows, such as `trips`."""
-    return _self_contained(name, _read(_LIBRARY, "*/sql/**/*.sql"))
+    return _self_contained(name, _read(_LIBRARY, _STATEMENTS_AND_TERMS))

@@ -23,7 +23,7 @@ def loaded_rows(raw: DataFrame, table: Table) -> DataFrame:
     Versions are compared by fingerprint, so only the columns that the caller goes on to use are shuffled.
     """
     versions = aggregate(
-        derive(raw.select(*table.columns).transform(with_required_values, table), version=fingerprint(table.columns)),
+        derive(with_required_values(raw, table), version=fingerprint(table.columns)),
         [table.id],
         **{column: f"max({column})" for column in table.columns[1:]},
         unambiguous="min(version) = max(version)",

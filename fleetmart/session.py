@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are costly for their size, so even a few megabytes are worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Route days are thousands of groups with tiny histograms; the default would sort all trips after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    # A job is many similar plans, which should share their compiled code and be cheap to build.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
