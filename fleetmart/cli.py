@@ -1,9 +1,8 @@
 """The command line. It exits with 0 on success, 1 if the data fails a check, and 2 if the job cannot run."""
 
-import argparse
 import json
 import sys
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +17,21 @@ from fleetmart.quality.findings import ERROR, MAX_SAMPLES, SEVERITIES
 from fleetmart.quality.row_rules import AS_OF_YEAR
 from fleetmart.session import build_session
 from fleetmart.sources.csv_folder import load_csv_folder
+from fleetmart.sources.versions import VersionedFolder
 from fleetmart.warehouse.audit import audit
 from fleetmart.warehouse.stored import Warehouse
 
 SUCCESS, CHECK_FAILED, CANNOT_RUN = 0, 1, 2
 _SHOWN_ROWS = 50
+_SWITCHES = {
+    "--force": "write a new version although the output already has one",
+    "--skip-quality": "load what is usable without asking for a clean quality status",
+    "--json-profiles": "write the column profiles as JSON too",
+    "--single-line": "no value holds a line break, so large files can be split",
+    "--validate-only": "only compare the existing publication with the warehouse",
+}
+
+Command = Callable[[SparkSession, Namespace], int]
 
 
 def _show(result: DataFrame) -> int:
@@ -120,54 +129,63 @@ def _report(spark: SparkSession, args: Namespace) -> int:
     return SUCCESS
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fleetmart", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="fleetmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[SparkSession, Namespace], int], folders: Sequence[str], switches: Sequence[str] = ()):
-        name = run.__name__.strip("_").replace("_", "-")
+    def command(name: str, run: Command, folders: Sequence[str], switches: Sequence[str] = ()) -> ArgumentParser:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         for folder in folders:
-            own.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+            own.add_argument(folder, required=True, metavar="FOLDER")
         for switch in switches:
-            own.add_argument(f"--{switch}", action="store_true")
-        return own.add_argument
-
-    option = command(_quality, ["input", "output"], ["json-profiles"])
-    option("--fail-on", choices=SEVERITIES, default=ERROR, help="the mildest severity that fails the run")
-    option("--max-samples", type=int, default=MAX_SAMPLES)
-    option("--as-of-year", type=int, default=AS_OF_YEAR)
-    option = command(_quarantine, ["input", "output"])
-    option("--as-of-year", type=int, default=AS_OF_YEAR)
-    command(_load_csv, ["input", "output"], ["single-line", "force"])
-    command(_check_exports, ["input", "output"])
-    command(_load_exports, ["input", "output"])
-    command(_build, ["input", "target"], ["force", "skip-quality"])
-    for inspect in (_info, _validate, _baseline):
-        command(inspect, ["warehouse"])
-    option = command(_explore, ["warehouse", "output"])
-    option("--top-n", type=int, default=rankings.TOP_N)
-    option("--min-group-size", type=int, default=summaries.MIN_GROUP_SIZE)
-    option = command(_hypotheses, ["warehouse", "output"], ["force"])
-    option("--alpha", type=float, default=protocol.ALPHA)
-    option("--min-group-size", type=int, default=protocol.MIN_CUSTOMER_TRIPS)
-    option("--hypotheses", nargs="+", default=list(protocol.QUESTIONS))
-    command(_evidence, ["results"])
-    option = command(_recommend, ["input", "output"], ["force"])
-    option("--results", metavar="FOLDER", help="refuse to go on unless these results pass the evidence gate")
-    option = command(_publish, ["warehouse", "target"], ["force", "validate-only"])
-    option("--mode", choices=publishing.MODES, default="create")
-    option = command(_report, ["input"])
-    option("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
-    option("--output", metavar="FOLDER")
+            own.add_argument(switch, action="store_true", help=_SWITCHES[switch])
+        return own
+
+    checking = command("quality", _quality, ["--input", "--output"], ["--json-profiles"])
+    checking.add_argument("--fail-on", choices=SEVERITIES, default=ERROR, help="the mildest severity that fails")
+    checking.add_argument("--max-samples", type=int, default=MAX_SAMPLES)
+    for judging in (checking, command("quarantine", _quarantine, ["--input", "--output"])):
+        judging.add_argument("--as-of-year", type=int, default=AS_OF_YEAR, help="the latest year of manufacture")
+
+    command("load-csv", _load_csv, ["--input", "--output"], ["--single-line", "--force"])
+    command("check-exports", _check_exports, ["--input", "--output"])
+    command("load-exports", _load_exports, ["--input", "--output"])
+    command("build", _build, ["--input", "--target"], ["--force", "--skip-quality"])
+    command("info", _info, ["--warehouse"])
+    command("validate", _validate, ["--warehouse"])
+    command("baseline", _baseline, ["--warehouse"])
+
+    exploring = command("explore", _explore, ["--warehouse", "--output"])
+    exploring.add_argument("--top-n", type=int, default=rankings.TOP_N)
+    exploring.add_argument("--min-group-size", type=int, default=summaries.MIN_GROUP_SIZE)
+
+    testing = command("hypotheses", _hypotheses, ["--warehouse", "--output"], ["--force"])
+    testing.add_argument("--alpha", type=float, default=protocol.ALPHA)
+    testing.add_argument("--min-group-size", type=int, default=protocol.MIN_CUSTOMER_TRIPS)
+    testing.add_argument("--hypotheses", nargs="+", default=list(protocol.QUESTIONS))
+    command("evidence", _evidence, ["--results"])
+
+    recommending = command("recommend", _recommend, ["--input", "--output"], ["--force"])
+    recommending.add_argument("--results", metavar="FOLDER", help="go on only if these pass the evidence gate")
+
+    releasing = command("publish", _publish, ["--warehouse", "--target"], ["--force", "--validate-only"])
+    releasing.add_argument("--mode", choices=publishing.MODES, default="create")
+
+    reporting = command("report", _report, ["--input"])
+    reporting.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
+    reporting.add_argument("--output", metavar="FOLDER")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    # The output of `load-csv` or `build` may serve as input, and then means its current version.
+    if "input" in args and (versions := VersionedFolder(spark, args.input).versions()):
+        args.input = versions[-1].path
     try:
-        return args.run(SparkSession.getActiveSession() or build_session(), args)
+        return args.run(spark, args)
     except FleetmartError as error:
         print(f"fleetmart: {error}", file=sys.stderr)
         return CHECK_FAILED if isinstance(error, ValidationError) else CANNOT_RUN

@@ -26,7 +26,8 @@ def _write_profiles(raw: TableReader, folder: str, also_json: bool) -> None:
     """Write the two profiles, which have at most five rows per declared column, as one ordered file each."""
     values = materialize(profiles.value_counts(raw))
     place = ("table_name", "column_name")
-    columns = materialize(profiles.exact_profile(raw, values)).coalesce(1).sortWithinPartitions(*place)
+    exact = materialize(profiles.exact_profile(raw, values))
+    columns = profiles.with_types_and_null_shares(exact).coalesce(1).sortWithinPartitions(*place)
     frequent = profiles.frequent_values(values).repartition(1).sortWithinPartitions(*place, "rank_no")
     write_csv_tables({"column_profiles": columns, "top_values": frequent}, folder)
     if also_json:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.frames import aggregate, derive, fan_out, pick, project, small_frame, union_all
-from fleetmart.functions.numbers import approximate_distinct, approximate_quantiles
+from fleetmart.functions.numbers import approximate_distinct, approximate_quantiles, ratio
 from fleetmart.functions.text import quote
 from fleetmart.operators.copies import fold_copies
 from fleetmart.operators.quantiles import exact_quantiles
@@ -98,6 +98,13 @@ def exact_profile(raw: TableReader, values: DataFrame) -> DataFrame:
     )
 
 
+def with_types_and_null_shares(profile: DataFrame) -> DataFrame:
+    """A profile for people to read: with each column's declared `data_type` and its `null_share`."""
+    types = ", ".join(f"'{table.name}.{field.name}', '{field.sql_type}'" for table, field in _COLUMNS)
+    data_type = f"map({types})[table_name || '.' || column_name]"
+    return derive(profile, data_type=data_type, null_share=ratio("null_count", "row_count"))
+
+
 def sketched_profile(raw: TableReader) -> DataFrame:
     """Exact row and null counts with approximate distinct counts and quantiles. Only sketches are shuffled."""
     cells = _cells(

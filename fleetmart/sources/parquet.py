@@ -3,8 +3,10 @@
 from collections.abc import Callable, Mapping
 from functools import cache, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.errors import InputError
 from fleetmart.functions.frames import project, union_all
 from fleetmart.functions.text import quote
 from fleetmart.sources.schema import TABLES
@@ -19,7 +21,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The raw rows of one table, with its declared schema."""
-    return spark.read.schema(TABLES[name].ddl).parquet(table_path(data_dir, name))
+    try:
+        return spark.read.schema(TABLES[name].ddl).parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise InputError(f"{name}.parquet is absent from {data_dir}") from error
+        raise
 
 
 def table_reader(spark: SparkSession, data_dir: str) -> TableReader:

@@ -41,8 +41,10 @@ def read_report(spark: SparkSession, folder: Path, name: str) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, parts), ignore_index=True)
 
 
-def _exact_part(row: tuple) -> list:
-    return [(value is None, value) for value in (None if isinstance(value, float) else value for value in row)]
+def _place(row: tuple) -> list:
+    """A sort key in which doubles, which may differ by rounding, only break the ties of everything else."""
+    exact = (None if isinstance(value, float) else value for value in row)
+    return [*((value is None, value) for value in exact), [value for value in row if isinstance(value, float)]]
 
 
 def _same(found, expected) -> bool:
@@ -53,8 +55,8 @@ def _same(found, expected) -> bool:
 
 def assert_same_rows(found: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows as often, in any order. Doubles may differ by rounding; everything else must be equal."""
-    ours = sorted((tuple(row.values()) for row in records(found)), key=_exact_part)
-    theirs = sorted(map(tuple, expected), key=_exact_part)
+    ours = sorted((tuple(row.values()) for row in records(found)), key=_place)
+    theirs = sorted(map(tuple, expected), key=_place)
     for our_row, their_row in zip(ours, theirs):
         assert all(map(_same, our_row, their_row)), f"{found.columns}\n{our_row} is not\n{their_row}"
     assert len(ours) == len(theirs)

@@ -36,7 +36,8 @@ def test_clean_sources_pass(spark, clean_dir, tmp_path):
     summary = json.loads((current_output(spark, tmp_path) / "summary.json").read_text())
     assert summary["status"] == "passed"
     assert (summary["row_counts"]["deliveries"], summary["completeness"]["overall"]) == (3, 1)
-    assert len(read_report(spark, tmp_path, "column_profiles")) == 81
+    profile = read_report(spark, tmp_path, "column_profiles").set_index("column_name")
+    assert (len(profile), profile.data_type["extra_cost"], profile.null_share["notes_code"]) == (81, "decimal(14,2)", 1)
 
 
 def test_each_defect_raises_its_own_issue_and_no_other(spark, tmp_path):
