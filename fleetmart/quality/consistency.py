@@ -58,10 +58,16 @@ def unexplained_failures(raw: TableReader) -> DataFrame:
 
 
 def events_outside_delivery(raw: TableReader) -> DataFrame:
-    """Incidents that begin before their delivery's planned departure or end after its arrival."""
-    events = subjects(raw("route_events"), "event_id", "delivery_id", "event_at", "event_end_at")
+    """Incidents that begin before their delivery's planned departure or end after its arrival.
+
+    The extremes of each delivery's incidents tell which spans are broken at all, and only those meet the incidents.
+    """
+    timed = raw("route_events").where("event_at IS NOT NULL")
+    events = subjects(timed, "event_id", "delivery_id", "event_at", "event_end_at")
+    extremes = aggregate(events, ["delivery_id"], first_at="min(event_at)", last_end_at="max(event_end_at)")
     spans = project(raw("deliveries"), "delivery_id", allowed_from="planned_departure_at", allowed_until=BUSY_UNTIL)
-    paired = lookup(events.where("event_at IS NOT NULL"), fold_copies(spans.dropna()), "delivery_id")
+    compared = lookup(fold_copies(spans.dropna()), extremes, "delivery_id")
+    paired = lookup(events, compared.where("first_at < allowed_from OR last_end_at > allowed_until"), "delivery_id")
     return as_findings(
         paired.where("event_at < allowed_from OR event_end_at > allowed_until"),
         ROUTE_EVENTS,

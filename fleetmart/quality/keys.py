@@ -19,6 +19,7 @@ CRITICAL_DUPLICATE_SHARE = "0.05"
 
 BUSINESS_KEYS = [(table, key) for table in SOURCES.values() for key in table.business_keys]
 FOREIGN_KEYS = [(table, field) for table in SOURCES.values() for field in table.foreign_keys]
+_LINKED_VALUE = ["link_no", "key_value"]
 
 
 def duplicate_ids(raw: TableReader) -> DataFrame:
@@ -61,27 +62,32 @@ def duplicate_business_keys(raw: TableReader) -> DataFrame:
     return union_all(_rows_sharing(raw(table.name), table, key) for table, key in BUSINESS_KEYS)
 
 
-def orphans(raw: TableReader) -> DataFrame:
-    """One finding per non-null foreign key that no raw row of the parent table has as its id.
-
-    All seven foreign keys go through a single join, and each child table is read once.
-    """
+def _foreign_key_values(raw: TableReader) -> DataFrame:
+    """Every non-null foreign key as a `key_value`, with its place in `FOREIGN_KEYS` as `link_no`."""
     links_of: dict[Table, list[tuple[str, str]]] = {}
     for number, (table, field) in enumerate(FOREIGN_KEYS):
         links_of.setdefault(table, []).append((str(number), field.name))
     uses = union_all(
-        subjects(raw(table.name), f"{table.id} AS record_id", fan_out(["link_no", "key_value"], links))
+        subjects(raw(table.name), f"{table.id} AS record_id", fan_out(_LINKED_VALUE, links))
         for table, links in links_of.items()
     )
-    parents = union_all(
-        project(raw(field.parent), link_no=str(number), key_value=SOURCES[field.parent].id)
+    return uses.where("key_value IS NOT NULL")
+
+
+def orphans(raw: TableReader) -> DataFrame:
+    """One finding per non-null foreign key that no raw row of the parent table has as its id.
+
+    One aggregation finds the unknown values of all seven foreign keys. If they are few, as they should be, the
+    rows that hold them are then picked out without a shuffle.
+    """
+    uses = _foreign_key_values(raw)
+    parents = (
+        project(raw(field.parent), link_no=str(number), key_value=SOURCES[field.parent].id, is_parent="true")
         for number, (_, field) in enumerate(FOREIGN_KEYS)
     )
-    # An anti join would be pushed into each branch of the union, and read all parents once per child table.
-    known = derive(parents.distinct(), has_parent="true")
-    matched = lookup(uses.where("key_value IS NOT NULL"), known, ["link_no", "key_value"], "left")
+    values = aggregate(union_all([uses, *parents]), _LINKED_VALUE, parents="count(is_parent)")
     return derive(
-        matched.where("has_parent IS NULL"),
+        uses.join(materialize(values.where("parents = 0").drop("parents")), _LINKED_VALUE),
         check_name="'dq_foreign_key'",
         table_name=pick("link_no", (quote(table.name) for table, _ in FOREIGN_KEYS)),
         column_name=pick("link_no", (quote(field.name) for _, field in FOREIGN_KEYS)),

@@ -50,9 +50,10 @@ def cross_row_faults(raw: TableReader) -> DataFrame:
 
 
 def _names_of(conditions: Mapping[str, str]) -> str:
-    """An array of the names whose condition holds."""
-    named = ", ".join(f"if({condition}, {quote(name)}, '')" for name, condition in conditions.items())
-    return f"array_remove(array({named or quote('')}), '')"
+    """An array of the names whose condition holds. It is only assembled for the rows where some does."""
+    any_holds = " OR ".join(f"({condition})" for condition in conditions.values()) or "false"
+    named = ", ".join(f"if({condition}, {quote(name)}, '')" for name, condition in conditions.items()) or "''"
+    return f"if({any_holds}, array_remove(array({named}), ''), array())"
 
 
 def _with_faults(rows: DataFrame, table: Table, faults: DataFrame, as_of_year: int) -> DataFrame:

@@ -313,6 +313,6 @@ def test_a_claim_needs_significance_size_and_a_stable_model():
         return verdicts.Evidence("method", "effect", {"estimate": 2.0, "p_value": p_value}, practical, doubt)
 
     found = {"H1": evidence(0.001), "H2": evidence(0.001, practical=False), "H3": evidence(0.001, doubt="unstable")}
-    judged = verdicts.judge(found | {"H4": evidence(0.045), "H5": evidence(0.9)})
-    statuses = [row["status"] for row in judged.values()]
+    concluded = verdicts.conclude(found | {"H4": evidence(0.045), "H5": evidence(0.9)})
+    statuses = [row["status"] for row in concluded.values()]
     assert statuses == ["supported", "not_supported", "inconclusive", "not_supported", "not_supported"]
