@@ -1,10 +1,11 @@
 """Opening a folder of sources that may be incomplete or misshapen, and saying how."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmart.errors import InputError
 from fleetmart.functions.cells import is_unparsable, typed_value
@@ -13,8 +14,8 @@ from fleetmart.quality.findings import CRITICAL, ERROR, WARNING
 from fleetmart.quality.row_rules import RowRule, apply_rules
 from fleetmart.session import map_together
 from fleetmart.sources import csv_folder, files
-from fleetmart.sources.parquet import count_rows, read_table, table_path
-from fleetmart.sources.schema import CURRENCY_CODE, SOURCES, Table
+from fleetmart.sources.parquet import count_rows, table_path
+from fleetmart.sources.schema import CURRENCY_CODE, SOURCES, TIME, Field, Table
 from fleetmart.sources.scratch import materialize
 
 
@@ -24,9 +25,20 @@ class _Opened:
 
     rows: DataFrame
     found_columns: list[str] | None = None
+    mistyped_columns: Sequence[str] = ()
     unparsable: DataFrame | None = None
 
 
+def _open_parquet(spark: SparkSession, path: str, table: Table) -> _Opened:
+    """A column that is stored as another kind of value cannot be read as declared, and is left null."""
+    stored = {name: Field(name, sql_type).kind for name, sql_type in spark.read.parquet(path).dtypes}
+    stored |= {name: TIME for name, kind in stored.items() if kind == "timestamp"}
+    mistyped = [field.name for field in table.fields if stored.get(field.name, field.kind) != field.kind]
+    rows = spark.read.schema(table.ddl).parquet(path)
+    unread = {name: F.lit(None).cast(table.field(name).sql_type) for name in mistyped}
+    return _Opened(rows.withColumns(unread), list(stored), mistyped)
+
+
 def _open_csv(spark: SparkSession, path: str, table: Table) -> _Opened:
     found = csv_folder.read_csv_text(spark, path)
     text = project(found, **{name: name if name in found.columns else "string(NULL)" for name in table.columns})
@@ -36,12 +48,12 @@ def _open_csv(spark: SparkSession, path: str, table: Table) -> _Opened:
         if field.kind != "string"
     ]
     typed = project(text, **{field.name: typed_value(field, field.name) for field in table.fields})
-    return _Opened(materialize(typed), found.columns, apply_rules(text, table, rules))
+    return _Opened(materialize(typed), found.columns, unparsable=apply_rules(text, table, rules))
 
 
 def _open(spark: SparkSession, data_dir: str, table: Table) -> _Opened:
     if files.exists(spark, path := table_path(data_dir, table.name)):
-        return _Opened(read_table(spark, data_dir, table.name), spark.read.parquet(path).columns)
+        return _open_parquet(spark, path, table)
     if path := csv_folder.find_csv(spark, data_dir, table.name):
         return _open_csv(spark, path, table)
     return _Opened(small_frame(spark, [], table.ddl))
@@ -77,7 +89,7 @@ class Intake:
         return union_all(findings) if findings else None
 
     def structure_issues(self) -> Iterator[dict]:
-        """Absent or empty tables, absent or unknown columns and, for CSV, what is wrong with the manifest."""
+        """Absent or empty tables, absent, mistyped or unknown columns and, for CSV, what is wrong with the manifest."""
         for name, source in self._sources.items():
             if source.found_columns is None:
                 yield _issue("missing_table", CRITICAL, name)
@@ -88,6 +100,8 @@ class Intake:
             for column in declared:
                 if column not in source.found_columns:
                     yield _issue("missing_column", CRITICAL, name, column, rows)
+            for column in source.mistyped_columns:
+                yield _issue("wrong_column_type", CRITICAL, name, column, rows)
             if unknown := [column for column in source.found_columns if column not in declared]:
                 yield _issue("unknown_columns", WARNING, name, ",".join(unknown), rows)
         if self.parse_findings is not None:

@@ -14,6 +14,7 @@ from fleetmart.stats.design import Cell, Chunk, Sample
 from fleetmart.stats.newton import NoEstimate, condition_number, maximize
 from fleetmart.stats.results import DEPENDENT_TERMS, SEPARATION, TOO_FEW_ROWS, Fit
 from fleetmart.stats.sums import Sums
+from fleetmart.stats.tails import Z_95
 
 _WARM_START_STEPS = 6
 _WARM_START_RIDGE = 1e-3
@@ -147,6 +148,16 @@ def _estimate(sample: Sample, family: Family, first_pass: Sums) -> tuple[np.ndar
     return coefficients, sums["information"]
 
 
+def _risk_difference(difference: float, gradient: np.ndarray, covariance: np.ndarray) -> dict[str, float]:
+    error = float(np.sqrt(max(gradient @ covariance @ gradient, 0)))
+    return {
+        "risk_difference": difference,
+        "risk_difference_se": error,
+        "risk_difference_ci_low": difference - Z_95 * error,
+        "risk_difference_ci_high": difference + Z_95 * error,
+    }
+
+
 def _with_errors(fit: Fit, sample: Sample, family: Family, coefficients: np.ndarray, information: np.ndarray) -> Fit:
     model, rows = fit.model, fit.observations
     flag = fit.terms.index(model.exposure) if family is LOGISTIC and model.exposure in model.flags else None
@@ -156,9 +167,7 @@ def _with_errors(fit: Fit, sample: Sample, family: Family, coefficients: np.ndar
 
     extras = {}
     if flag is not None:
-        gradient = sums["risk_gradient"] / rows
-        extras["risk_difference"] = float(sums["risk_gap"]) / rows
-        extras["risk_difference_se"] = float(np.sqrt(max(gradient @ covariance @ gradient, 0)))
+        extras |= _risk_difference(float(sums["risk_gap"]) / rows, sums["risk_gradient"] / rows, covariance)
     if family is POISSON and rows > len(coefficients):
         extras["dispersion"] = float(sums["pearson"]) / (rows - len(coefficients))
     return replace(fit, coefficients=coefficients, covariance=covariance, extras=extras)
@@ -168,7 +177,7 @@ def fit_glm(sample: Sample, family: Family, feasible: bool = True) -> Fit:
     """Fit a model. Without `feasible`, or without a unique finite fit, only its design is described.
 
     A logistic fit whose exposure is a flag also gives the standardised `risk_difference` with its delta-method
-    `risk_difference_se`; a Poisson fit gives its Pearson `dispersion`.
+    error and limits; a Poisson fit gives its Pearson `dispersion`.
     """
     linear = family is LEAST_SQUARES
     separated = any(family.is_degenerate(cell) for levels in sample.cells.values() for cell in levels.values())

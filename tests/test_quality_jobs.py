@@ -91,11 +91,13 @@ def test_each_defect_raises_its_own_issue_and_no_other(spark, tmp_path):
 def test_absent_tables_and_drifted_columns_are_reported(spark, tmp_path):
     tables = {name: as_arrow(name, rows) for name, rows in clean_tables().items() if name != "route_events"}
     tables["customers"] = tables["customers"].drop_columns("contract_end_date").append_column("fax", pa.array(["", ""]))
+    tables["maintenance"] = tables["maintenance"].set_column(7, "downtime_hours", pa.array(["half an hour"]))
     for name, table in tables.items():
         pq.write_table(table, tmp_path / f"{name}.parquet")
     assert dict(quality_issues(spark, str(tmp_path)).select("check_id", "severity").collect()) == {
         "missing_table.route_events": "critical",
         "missing_column.customers.contract_end_date": "critical",
+        "wrong_column_type.maintenance.downtime_hours": "critical",
         "unknown_columns.customers.fax": "warning",
     }
 
