@@ -53,7 +53,10 @@ def test_logistic_fit_with_a_very_strong_effect(cluster_like, rows, rng):
     rows["y"] = rng.random(len(rows)) < textbook.expit(-4 + 7 * rows.treated + rows.x / 2)
     fit, expected = fit_glm(prepare(frame(cluster_like, rows), MODEL), LOGISTIC), textbook.logistic(dense(rows), rows.y)
     assert_effect(fit, expected.of("treated", scale=math.exp))
-    assert fit.extras == approx(textbook.standardized_risk(dense(rows), expected, "treated"))
+    risk = textbook.standardized_risk(dense(rows), expected, "treated")
+    difference, margin = risk["risk_difference"], textbook.Z * risk["risk_difference_se"]
+    limits = {"risk_difference_ci_low": difference - margin, "risk_difference_ci_high": difference + margin}
+    assert fit.extras == approx(risk | limits)
     assert fit.condition_number == approx(np.linalg.cond(dense(rows)))
 
 
