@@ -1,14 +1,21 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.errors import ParameterError
+from fleetmart.session import session_settings
 from fleetmart.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Computes rows once and returns them as a written table.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,3 +52,18 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     prune columns, and tells the optimizer its true size.
     """
     return store(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows", *partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """A `materialize` whose tables last only to the end of the block, and whose shuffle files go even sooner.
+
+    What is to be read after the block must be written elsewhere before it ends.
+    """
+    folder = scratch_folder(spark, "work")
+    try:
+        with session_settings(spark, _DROP_FINISHED_SHUFFLES):
+            yield lambda rows: store(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
