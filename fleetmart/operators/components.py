@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.frames import aggregate, derive, project
 from fleetmart.operators.joins import lookup
-from fleetmart.sources.scratch import materialize
+from fleetmart.sources.scratch import materialize, workspace
 
 ARROW_BATCHES_PER_MERGE = 100
 
@@ -50,19 +50,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step merges what every task can see to be connected and keeps only the edges between merged nodes.
     Nodes are ranked by a fresh hash every time, so even a long chain shrinks by a constant factor per step.
     """
-    edges = edges.toDF("source", "target").transform(materialize)
-    history = []
-    for step in count():
-        ranked = derive(edges, source_rank=f"xxhash64({step}, source)", target_rank=f"xxhash64({step}, target)")
-        proposals = ranked.mapInArrow(_propose_roots, "node bigint, root bigint")
-        history.append(materialize(aggregate(proposals, ["node"], root=f"min_by(root, xxhash64({step}, root))")))
-        edges = materialize(_contract(edges, history[-1]))
-        if edges.isEmpty():
-            break
+    with workspace(edges.sparkSession) as keep:
+        edges = keep(edges.toDF("source", "target"))
+        history = []
+        for step in count():
+            ranked = derive(edges, source_rank=f"xxhash64({step}, source)", target_rank=f"xxhash64({step}, target)")
+            proposals = ranked.mapInArrow(_propose_roots, "node bigint, root bigint")
+            history.append(keep(aggregate(proposals, ["node"], root=f"min_by(root, xxhash64({step}, root))")))
+            edges = keep(_contract(edges, history[-1]))
+            if edges.isEmpty():
+                break
 
-    roots = history.pop()
-    for merges in reversed(history):
-        followed = merges.join(roots.toDF("root", "final_root"), "root", "left")
-        roots = materialize(project(followed, "node", root="coalesce(final_root, root)"))
-    components = aggregate(roots, ["root"], component="min(node)", component_size="count(*)")
-    return lookup(roots, components, "root").drop("root")
+        roots = history.pop()
+        for merges in reversed(history):
+            followed = merges.join(roots.toDF("root", "final_root"), "root", "left")
+            roots = keep(project(followed, "node", root="coalesce(final_root, root)"))
+        components = aggregate(roots, ["root"], component="min(node)", component_size="count(*)")
+        return materialize(lookup(roots, components, "root").drop("root"))
