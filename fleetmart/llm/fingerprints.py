@@ -67,8 +67,9 @@ class OrderMinHash:
             count = end - start - self.kmer_bytes + 1
             kmers = windows[start : start + count] if count > 0 else wholes[row : row + 1]
             numbered, positions = _number_occurrences(kmers)
-            in_text_order = np.sort(positions[self._smallest(numbered)], axis=1)
-            tuples = kmers[in_text_order] @ weights[: in_text_order.shape[1]]
+            selected = self._smallest(numbered)
+            in_text_order = selected[np.arange(self.tuples)[:, None], positions[selected].argsort()]
+            tuples = numbered[in_text_order] @ weights[: selected.shape[1]]
             yield (tuples >> 32).astype(">u4").tobytes().hex()
 
     def _smallest(self, numbered: np.ndarray) -> np.ndarray:
