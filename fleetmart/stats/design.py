@@ -1,21 +1,22 @@
-"""From a declared model and a table of rows to a design matrix, built one batch at a time inside the tasks."""
+"""From a declared model and a table of rows to a design matrix, built one batch at a time inside the tasks.
+
+The factor with the most levels stays a column of codes, so it may have any number of them.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.errors import InputError
+from fleetmart.stats.bordered import CodedRows
 from fleetmart.stats.sums import Sums, sum_over
 
-# The sums of a fit grow with the square of its terms. A factor with more levels belongs in `fixed_effects`.
-MAX_LEVELS = 3000
-
 
 @dataclass(frozen=True)
 class Model:
@@ -46,7 +47,7 @@ class Model:
 class Chunk(NamedTuple):
     """Some rows of the design matrix."""
 
-    x: np.ndarray
+    x: CodedRows
     y: np.ndarray
     offset: np.ndarray
 
@@ -64,24 +65,62 @@ def level_term(factor: str, level: Any) -> str:
 
 @dataclass(frozen=True)
 class Design:
+    """A model with the levels of its factors. The dense terms come first, then those of the widest factor."""
+
     model: Model
     levels: Mapping[str, list]
 
+    @cached_property
+    def widest(self) -> str | None:
+        return max(self.levels, key=lambda factor: len(self.levels[factor]), default=None)
+
+    @property
+    def coded_levels(self) -> int:
+        return max(len(self.levels.get(self.widest, ())), 1)
+
+    @property
+    def _numbers(self) -> list[str]:
+        return [*self.model.flags, *self.model.covariates]
+
     @property
+    def _narrow(self) -> list[str]:
+        return [factor for factor in self.levels if factor != self.widest]
+
+    def _indicated(self, factors: list[str]) -> list[tuple[str, Any]]:
+        return [(factor, level) for factor in factors for level in self.levels.get(factor, [])[1:]]
+
+    @cached_property
+    def dense_width(self) -> int:
+        return 1 + len(self._numbers) + len(self._indicated(self._narrow))
+
+    @property
+    def labels(self) -> list[tuple[str, str]]:
+        """Each term as its column's name and its level, which is empty unless the column is a factor."""
+        levels = ((factor, str(level)) for factor, level in self._indicated([*self._narrow, self.widest]))
+        return [*((name, "") for name in ("intercept", *self._numbers)), *levels]
+
+    @cached_property
     def terms(self) -> list[str]:
-        indicators = (level_term(factor, level) for factor, levels in self.levels.items() for level in levels[1:])
-        return ["intercept", *self.model.flags, *self.model.covariates, *indicators]
+        return [level_term(name, level) if name in self.levels else name for name, level in self.labels]
+
+    def dense_columns(self) -> list[Column]:
+        """The dense terms as Spark columns."""
+        indicators = ((F.col(factor) == level).cast("double") for factor, level in self._indicated(self._narrow))
+        return [F.lit(1.0), *map(F.col, self._numbers), *indicators]
 
-    def _indicators(self, values: pa.Array, factor: str) -> np.ndarray:
-        levels = pa.array(self.levels[factor], values.type)
-        return pc.index_in(values, levels).to_numpy()[:, None] == np.arange(1, len(levels))
+    def codes(self, values: pa.Array, factor: str | None = None) -> np.ndarray:
+        """The place of each value among the levels of a factor, by default the widest."""
+        if not self.levels:
+            return np.zeros(len(values), int)
+        return pc.index_in(values, pa.array(self.levels[factor or self.widest], values.type)).to_numpy()
 
     def encode(self, batch: pa.RecordBatch) -> Chunk:
         model = self.model
-        numbers = [batch[name].to_numpy() for name in (*model.flags, *model.covariates)]
-        indicators = [self._indicators(batch[factor], factor) for factor in self.levels]
+        numbers = [batch[name].to_numpy() for name in self._numbers]
+        indicators = [np.arange(1, len(self.levels[f]))[:, None] == self.codes(batch[f], f) for f in self._narrow]
+        dense = np.vstack([np.ones(len(batch)), *numbers, *indicators]).T
+        x = CodedRows(dense, self.codes(batch[self.widest or model.outcome]).astype(int), self.coded_levels)
         offset = batch[model.offset].to_numpy() if model.offset else np.zeros(len(batch))
-        x = np.column_stack([np.ones(len(batch)), *numbers, *indicators])
         return Chunk(x, batch[model.outcome].to_numpy(), offset)
 
 
@@ -115,9 +154,7 @@ def prepare(rows: DataFrame, model: Model) -> Sample:
     rows = rows.selectExpr(*model.inputs)
     grouped = [*model.factors, *model.flags]
     margins = rows.groupingSets([[], *([name] for name in grouped)], *grouped) if grouped else rows.groupBy()
-    found = margins.agg(F.count("*"), F.sum(model.outcome)).take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise InputError(f"the factors of model {model.name} have more than {MAX_LEVELS} levels")
+    found = margins.agg(F.count("*"), F.sum(model.outcome)).collect()
 
     overall, cells = Cell(), {name: {} for name in grouped}
     for *values, count, events in found:

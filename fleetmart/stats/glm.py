@@ -10,14 +10,16 @@ from functools import partial
 
 import numpy as np
 
+from fleetmart.stats.bordered import Bordered, CodedRows
 from fleetmart.stats.design import Cell, Chunk, Sample
-from fleetmart.stats.newton import NoEstimate, condition_number, maximize
+from fleetmart.stats.newton import NoEstimate, maximize
 from fleetmart.stats.results import DEPENDENT_TERMS, SEPARATION, TOO_FEW_ROWS, Fit
 from fleetmart.stats.sums import Sums
 from fleetmart.stats.tails import Z_95
 
 _WARM_START_STEPS = 6
 _WARM_START_RIDGE = 1e-3
+_WARM_START_ROWS_PER_LEVEL = 20
 _FULL_LEVERAGE = 1 - 1e-8
 
 
@@ -71,37 +73,34 @@ POISSON = Family(
 )
 
 
-def weighted_gram(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return x.T @ (x * weights[:, None])
-
-
 def hc3_weights(residuals: np.ndarray, leverage: np.ndarray) -> np.ndarray:
     """Squared leave-one-out residuals. A row of leverage 1 is fitted by itself and adds no variance."""
     return np.divide(residuals, 1 - leverage, out=np.zeros_like(residuals), where=leverage < _FULL_LEVERAGE) ** 2
 
 
-def _cross_products(chunk: Chunk) -> Sums:
-    return {"gram": chunk.x.T @ chunk.x, "moment": chunk.x.T @ chunk.y}
+def cross_products(chunk: Chunk) -> Sums:
+    return {"gram": chunk.x.gram(np.ones(len(chunk.y))).packed, "moment": chunk.x.sums(chunk.y)}
 
 
 def _with_local_fit(family: Family, chunk: Chunk) -> Sums:
     """Cross products, and a rough fit of this chunk alone.
 
-    The precision-weighted mean of those fits starts Newton's method close enough to halve its passes.
+    The precision-weighted mean of those fits starts Newton's method close enough to halve its passes. A chunk
+    with few rows per level would only overfit, and takes a single step.
     """
     x, y, offset = chunk
     eta = family.first_guess(y)
-    for _ in range(_WARM_START_STEPS):
+    for _ in range(_WARM_START_STEPS if len(y) >= _WARM_START_ROWS_PER_LEVEL * x.levels else 1):
         mean = family.mean(eta)
         weights = family.variance(mean)
-        precision = weighted_gram(x, weights)
-        pull = x.T @ (weights * (eta - offset) + y - mean)
+        precision = x.gram(weights)
+        pull = x.sums(weights * (eta - offset) + y - mean)
         eta = np.clip(x @ _ridge_solve(precision, pull) + offset, -30, 30)
-    return _cross_products(chunk) | {"precision": precision, "pull": pull}
+    return cross_products(chunk) | {"precision": precision.packed, "pull": pull}
 
 
-def _ridge_solve(precision: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(precision + np.diag(_WARM_START_RIDGE + 1e-10 * np.diag(precision)), pull)
+def _ridge_solve(precision: Bordered, pull: np.ndarray) -> np.ndarray:
+    return precision.plus_diagonal(_WARM_START_RIDGE + 1e-10 * precision.diagonal).solve(pull)
 
 
 def _derivatives(family: Family, coefficients: np.ndarray, chunk: Chunk) -> Sums:
@@ -109,47 +108,48 @@ def _derivatives(family: Family, coefficients: np.ndarray, chunk: Chunk) -> Sums
     mean = family.mean(eta)
     return {
         "log_likelihood": np.sum(chunk.y * eta - family.cumulant(eta)),
-        "score": chunk.x.T @ (chunk.y - mean),
-        "information": weighted_gram(chunk.x, family.variance(mean)),
+        "score": chunk.x.sums(chunk.y - mean),
+        "information": chunk.x.gram(family.variance(mean)).packed,
     }
 
 
-def _risk_contrast(coefficients: np.ndarray, flag: int, x: np.ndarray) -> Sums:
+def _risk_contrast(coefficients: np.ndarray, flag: int, x: CodedRows) -> Sums:
     """Predicted risk with a flag set on every row, less that with it cleared, and the gradient of this difference."""
     sums = {"risk_gap": 0.0, "risk_gradient": 0.0}
     for value, sign in ((1, 1), (0, -1)):
-        altered = x.copy()
-        altered[:, flag] = value
+        altered = replace(x, dense=x.dense.copy())
+        altered.dense[:, flag] = value
         risk = _logistic(altered @ coefficients)
         sums["risk_gap"] += sign * risk.sum()
-        sums["risk_gradient"] += sign * (altered.T @ (risk * (1 - risk)))
+        sums["risk_gradient"] += sign * altered.sums(risk * (1 - risk))
     return sums
 
 
-def _at_optimum(family: Family, coefficients: np.ndarray, bread: np.ndarray, flag: int | None, chunk: Chunk) -> Sums:
+def _at_optimum(family: Family, coefficients: np.ndarray, bread: Bordered, flag: int | None, chunk: Chunk) -> Sums:
     x = chunk.x
     mean = family.mean(x @ coefficients + chunk.offset)
     variance, residuals = family.variance(mean), chunk.y - mean
-    leverage = variance * np.einsum("ij,ij->i", x @ bread, x) if family.corrects_leverage else np.zeros(len(x))
+    leverage = variance * x.quadratic(bread) if family.corrects_leverage else np.zeros(len(mean))
     sums = {
-        "information": weighted_gram(x, variance),
-        "meat": weighted_gram(x, hc3_weights(residuals, leverage)),
+        "information": x.gram(variance).packed,
+        "meat": x.gram(hc3_weights(residuals, leverage)).packed,
         "pearson": np.sum(residuals[variance > 0] ** 2 / variance[variance > 0]),
     }
     return sums if flag is None else sums | _risk_contrast(coefficients, flag, x)
 
 
-def _estimate(sample: Sample, family: Family, first_pass: Sums) -> tuple[np.ndarray, np.ndarray]:
+def _estimate(sample: Sample, family: Family, first_pass: Sums) -> tuple[np.ndarray, Bordered]:
     """The coefficients, and the information matrix at them."""
     if family is LEAST_SQUARES:
-        return np.linalg.solve(first_pass["gram"], first_pass["moment"]), first_pass["gram"]
-    start = _ridge_solve(first_pass["precision"], first_pass["pull"])
+        gram = Bordered(first_pass["gram"])
+        return gram.solve(first_pass["moment"]), gram
+    start = _ridge_solve(Bordered(first_pass["precision"]), first_pass["pull"])
     coefficients, sums = maximize(lambda point: sample.total(partial(_derivatives, family, point)), start)
-    return coefficients, sums["information"]
+    return coefficients, Bordered(sums["information"])
 
 
-def _risk_difference(difference: float, gradient: np.ndarray, covariance: np.ndarray) -> dict[str, float]:
-    error = float(np.sqrt(max(gradient @ covariance @ gradient, 0)))
+def _risk_difference(difference: float, variance: float) -> dict[str, float]:
+    error = float(np.sqrt(max(variance, 0)))
     return {
         "risk_difference": difference,
         "risk_difference_se": error,
@@ -158,19 +158,20 @@ def _risk_difference(difference: float, gradient: np.ndarray, covariance: np.nda
     }
 
 
-def _with_errors(fit: Fit, sample: Sample, family: Family, coefficients: np.ndarray, information: np.ndarray) -> Fit:
+def _with_errors(fit: Fit, sample: Sample, family: Family, coefficients: np.ndarray, information: Bordered) -> Fit:
     model, rows = fit.model, fit.observations
     flag = fit.terms.index(model.exposure) if family is LOGISTIC and model.exposure in model.flags else None
-    sums = sample.total(partial(_at_optimum, family, coefficients, np.linalg.inv(information), flag))
-    bread = np.linalg.inv(sums["information"])
-    covariance = bread @ sums["meat"] @ bread
+    sums = sample.total(partial(_at_optimum, family, coefficients, information.inverse_part(), flag))
+    information, meat = Bordered(sums["information"]), Bordered(sums["meat"])
+    errors = information.sandwich_part(meat)
 
     extras = {}
     if flag is not None:
-        extras |= _risk_difference(float(sums["risk_gap"]) / rows, sums["risk_gradient"] / rows, covariance)
+        influence = information.solve(sums["risk_gradient"][:, None] / rows)
+        extras |= _risk_difference(float(sums["risk_gap"]) / rows, np.vdot(influence, meat @ influence))
     if family is POISSON and rows > len(coefficients):
         extras["dispersion"] = float(sums["pearson"]) / (rows - len(coefficients))
-    return replace(fit, coefficients=coefficients, covariance=covariance, extras=extras)
+    return replace(fit, coefficients=coefficients, variances=errors.diagonal, covariance=errors.corner, extras=extras)
 
 
 def fit_glm(sample: Sample, family: Family, feasible: bool = True) -> Fit:
@@ -182,14 +183,14 @@ def fit_glm(sample: Sample, family: Family, feasible: bool = True) -> Fit:
     linear = family is LEAST_SQUARES
     separated = any(family.is_degenerate(cell) for levels in sample.cells.values() for cell in levels.values())
     iterates = feasible and not separated and not linear
-    first_pass = sample.total(partial(_with_local_fit, family) if iterates else _cross_products)
+    first_pass = sample.total(partial(_with_local_fit, family) if iterates else cross_products)
     fit = Fit(
         sample.design.model,
         sample.design.terms,
         observations=sample.overall.rows,
         events=None if linear else int(sample.overall.events),
         multiplicative=not linear,
-        condition_number=condition_number(first_pass["gram"]),
+        condition_number=Bordered(first_pass["gram"]).condition_number(),
     )
     if not feasible:
         return replace(fit, problem=TOO_FEW_ROWS)

@@ -1,10 +1,12 @@
 """What a fit gives: coefficients with robust errors, or the reason why there are none."""
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
-from fleetmart.stats.design import Model
+from fleetmart.stats.bordered import has_full_rank
+from fleetmart.stats.design import Model, Sample
 from fleetmart.stats.tails import Z_95, chi_square_upper, normal_two_sided
 
 TOO_FEW_ROWS = "the sample is below the minimum sizes"
@@ -18,7 +20,8 @@ NO_OVERDISPERSION = "the likelihood is highest without overdispersion"
 class Fit:
     """A model after fitting. If `problem` is set, it has no estimates.
 
-    With `multiplicative`, effects are reported as ratios, that is, exponentiated.
+    With `multiplicative`, effects are reported as ratios, that is, exponentiated. `variances` covers all terms, and
+    `covariance` the first ones, among which joint tests are made. `absorbed_terms` were fitted but aren't listed.
     """
 
     model: Model
@@ -29,16 +32,31 @@ class Fit:
     condition_number: float | None = None
     problem: str | None = None
     coefficients: np.ndarray | None = None
+    variances: np.ndarray | None = None
     covariance: np.ndarray | None = None
+    absorbed_terms: int = 0
     extras: dict[str, float] = field(default_factory=dict)
 
+    @classmethod
+    def without_estimates(cls, sample: Sample, problem: str) -> "Fit":
+        """A least-squares model that could not be fitted."""
+        return cls(sample.design.model, sample.design.terms, sample.overall.rows, None, False, problem=problem)
+
     @property
     def fitted(self) -> bool:
         return self.problem is None
 
+    @cached_property
+    def _places(self) -> dict[str, int]:
+        return {term: place for place, term in enumerate(self.terms)}
+
+    @property
+    def parameter_count(self) -> int:
+        return len(self.terms) + self.absorbed_terms
+
     @property
     def events_per_parameter(self) -> float | None:
-        return None if self.events is None else self.events / len(self.terms)
+        return None if self.events is None else self.events / self.parameter_count
 
     def effect(self, term: str | None = None) -> dict[str, float | None]:
         """A term's estimate with normal 95% limits and two-sided p-value; by default, the exposure's.
@@ -47,18 +65,21 @@ class Fit:
         """
         if not self.fitted:
             return dict.fromkeys(("estimate", "ci_low", "ci_high", "std_error", "p_value"))
-        index = self.terms.index(term or self.model.exposure)
-        coefficient, error = self.coefficients[index], float(np.sqrt(max(self.covariance[index, index], 0)))
+        index = self._places[term or self.model.exposure]
+        coefficient, error = self.coefficients[index], float(np.sqrt(max(self.variances[index], 0)))
         values = coefficient + Z_95 * error * np.array([0, -1, 1])
         with np.errstate(over="ignore"):
             estimate, low, high = (np.exp(values) if self.multiplicative else values).tolist()
         p_value = normal_two_sided(coefficient / error) if error else None
         return {"estimate": estimate, "ci_low": low, "ci_high": high, "std_error": error, "p_value": p_value}
 
+    def wald_statistic(self, terms: list[str]) -> float | None:
+        """How far these coefficients are from all being zero; None if their covariance is singular."""
+        chosen = [self._places[term] for term in terms]
+        tested, covariance = self.coefficients[chosen], self.covariance[np.ix_(chosen, chosen)]
+        return float(tested @ np.linalg.solve(covariance, tested)) if has_full_rank(covariance) else None
+
     def joint_p_value(self, terms: list[str]) -> float | None:
         """The chi-square Wald test that all these coefficients are zero."""
-        if not self.fitted:
-            return None
-        chosen = [self.terms.index(term) for term in terms]
-        tested = self.coefficients[chosen]
-        return chi_square_upper(tested @ np.linalg.solve(self.covariance[np.ix_(chosen, chosen)], tested), len(chosen))
+        statistic = self.wald_statistic(terms) if self.fitted else None
+        return None if statistic is None else chi_square_upper(statistic, len(terms))

@@ -1,6 +1,7 @@
 """The distributed estimators on made-up samples, including those on which no estimate exists."""
 
 import math
+from dataclasses import replace
 from decimal import Decimal
 
 import numpy as np
@@ -9,10 +10,9 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from fleetmart.errors import InputError
 from fleetmart.stats import results, tails
 from fleetmart.stats.bootstrap import resampled_totals
-from fleetmart.stats.design import MAX_LEVELS, Model, prepare
+from fleetmart.stats.design import Model, prepare
 from fleetmart.stats.false_discovery import adjust_few, adjust_rows
 from fleetmart.stats.fixed_effects import fit_group_effects
 from fleetmart.stats.glm import LEAST_SQUARES, LOGISTIC, POISSON, fit_glm
@@ -88,10 +88,17 @@ def test_dependent_terms_give_no_estimates(spark, rows, rng, change):
     assert (fit.problem, fit.condition_number) == (results.DEPENDENT_TERMS, None)
 
 
-def test_a_factor_too_wide_for_a_dense_design_is_refused(spark):
-    wide = spark.range(MAX_LEVELS + 1).selectExpr("id AS site", "1.0 AS x", "true AS treated", "1.0 AS y")
-    with pytest.raises(InputError, match="levels"):
-        prepare(wide, MODEL)
+def test_a_wide_factor_stays_a_code_and_equals_a_fit_with_indicators(cluster_like, rows, rng):
+    rows = rows.assign(site=np.arange(len(rows)) % 30, kind=rng.choice(["a", "b", "c"], len(rows)))
+    rows["y"] = rng.random(len(rows)) < textbook.expit(rows.x / 2)
+    sample = prepare(frame(cluster_like, rows), replace(MODEL, factors=("site", "kind")))
+    assert sample.design.encode(sample.rows.toArrow().combine_chunks().to_batches()[0]).x.dense.shape == (600, 5)
+    fit, expected = fit_glm(sample, LOGISTIC), textbook.logistic(dense(rows, "kind"), rows.y)
+    for term in fit.terms:
+        wanted = expected.of(term.replace("[", "_").rstrip("]"), scale=math.exp)
+        error = math.log(wanted["ci_high"] / wanted["estimate"]) / textbook.Z
+        assert fit.effect(term) == approx(wanted | {"std_error": error})
+    assert fit.condition_number == approx(np.linalg.cond(dense(rows, "kind")))
 
 
 def test_overdispersed_counts(cluster_like, rows, rng):
@@ -123,7 +130,9 @@ def test_counts_without_overdispersion_have_no_negative_binomial_fit(spark, rows
 
 
 @pytest.mark.parametrize("lone_groups", [[], [500], [-5]], ids=["plain", "a group of one row", "a baseline of one row"])
-def test_absorbed_group_effects_equal_a_fit_with_indicators(cluster_like, rows, rng, lone_groups):
+@pytest.mark.parametrize("sites", [3, 60], ids=["few sites", "more sites than groups"])
+def test_absorbed_group_effects_equal_a_fit_with_indicators(cluster_like, rows, rng, lone_groups, sites):
+    rows["site"] = rng.integers(sites, size=len(rows))
     rows["owner"] = np.where(rng.random(len(rows)) < 0.35, 3, rng.integers(1, 25, len(rows)))
     rows.loc[: len(lone_groups) - 1, "owner"] = np.array(lone_groups, int)
     rows["y"] = rows.owner % 3 / 4 + rows.x + rng.normal(size=len(rows)) * (1 + rows.treated)
@@ -139,6 +148,10 @@ def test_absorbed_group_effects_equal_a_fit_with_indicators(cluster_like, rows,
         assert (row["effect"], row["p_value"]) == approx((wanted["estimate"], wanted["p_value"]))
     assert effects.joint_test()["f_statistic"] == approx(expected.wald(terms) / len(terms))
     assert effects.residual_degrees == len(rows) - len(expected.terms)
+    coefficients = {f"{row['term']}_{row['level']}".rstrip("_"): row for row in records(effects.coefficients())}
+    assert coefficients.keys() == set(expected.terms)
+    for term, row in coefficients.items():
+        assert {name: row[name] for name in expected.of(term)} == approx(expected.of(term))
 
 
 def test_a_control_that_never_varies_within_a_group_has_no_unique_fit(spark, rows, rng):
