@@ -13,7 +13,8 @@ MISSING_TOKENS = (
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _NUMBER = r"[+-]?([0-9]++)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_OF_DAY = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
+_CLOCK = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_TIME_OF_DAY, _PRECISE_TIME_OF_DAY = _CLOCK + "Z", _CLOCK + r"(?:\.[0-9]{1,6})?Z"
 _LINE = f"{_CELL}(?:,{_CELL})*+"
 
 # The usual ways of writing each kind, all of them valid; 29 February is left to the full check.
@@ -41,16 +42,24 @@ def count_cells(line: str) -> str:
              ELSE 0 END"""
 
 
-def split_cells(line: str) -> str:
-    """A line's unquoted cells as in RFC 4180; none if its quoting is broken."""
-    raw_cells = f"regexp_extract_all(',' || {line}, {quote(f',({_CELL})')}, 1)"
-    unquoted = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+def written_cells(line: str) -> str:
+    """A line's cells as in RFC 4180, each still in its quotes; none if its quoting is broken."""
     return f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-             WHEN {matches(line, _LINE)} THEN transform({raw_cells}, cell -> {unquoted})
+             WHEN {matches(line, _LINE)} THEN regexp_extract_all(',' || {line}, {quote(f",({_CELL})")}, 1)
              ELSE array() END"""
 
 
+def unquoted(cell: str) -> str:
+    return f"""if(startswith({cell}, '"'), replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
+
+
+def split_cells(line: str) -> str:
+    """A line's cells without their quotes."""
+    without_quotes = f"transform({written_cells(line)}, cell -> {unquoted('cell')})"
+    return f"""if(contains({line}, '"'), {without_quotes}, split({line}, ',', -1))"""
+
+
 def is_missing(cell: str) -> str:
     return f"({cell} IS NULL OR {is_one_of(cell, MISSING_TOKENS)})"
 
@@ -62,16 +71,17 @@ def _is_whole(number: str) -> str:
     return f"{significant} <= greatest(0, length({whole}) + coalesce(try_cast({exponent} AS DOUBLE), 0))"
 
 
-def has_form(kind: str, cell: str) -> str:
+def has_form(kind: str, cell: str, microseconds: bool = False) -> str:
     """Whether text is written as a value of this kind must be. Size and range are not judged."""
     real_date = f"try_cast(left({cell}, 10) AS DATE) IS NOT NULL"
+    time_of_day = _PRECISE_TIME_OF_DAY if microseconds else _TIME_OF_DAY
     forms = {
         "string": "true",
         "decimal": matches(cell, _NUMBER),
         "integer": f"{matches(cell, '[+-]?[0-9]++')} OR {matches(cell, _NUMBER)} AND {_is_whole(cell)}",
         "boolean": matches(cell, "(?i)true|false|1|0"),
         "date": f"{matches(cell, _DATE)} AND {real_date}",
-        TIME: f"{matches(cell, _DATE + _TIME_OF_DAY)} AND {real_date}",
+        TIME: f"{matches(cell, _DATE + time_of_day)} AND {real_date}",
     }
     return f"({forms[kind]})"
 
@@ -88,10 +98,11 @@ def converted(field: Field, cell: str) -> str:
         tame = f"CASE WHEN {size} = 0 THEN '0' WHEN {size} < 1e20 THEN {cell} END"
         value = f"try_cast({tame} AS DECIMAL(38,{field.scale}))"
     else:
-        value = f"CASE WHEN NOT {is_missing(cell)} THEN {f'left({cell}, 19)' if field.kind == TIME else cell} END"
+        zoneless = f"trim(TRAILING 'Z' FROM {cell})" if field.kind == TIME else cell
+        value = f"CASE WHEN NOT {is_missing(cell)} THEN {zoneless} END"
     return f"try_cast({value} AS {field.sql_type})"
 
 
-def typed_value(field: Field, cell: str) -> str:
+def typed_value(field: Field, cell: str, microseconds: bool = False) -> str:
     """Any cell in its column's type; null if missing, too large or unparsable."""
-    return f"CASE WHEN {has_form(field.kind, cell)} THEN {converted(field, cell)} END"
+    return f"CASE WHEN {has_form(field.kind, cell, microseconds)} THEN {converted(field, cell)} END"

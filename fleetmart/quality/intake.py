@@ -8,47 +8,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.errors import InputError
-from fleetmart.functions.cells import is_unparsable, typed_value
-from fleetmart.functions.frames import project, small_frame, union_all
-from fleetmart.quality.findings import CRITICAL, ERROR, WARNING
-from fleetmart.quality.row_rules import RowRule, apply_rules
+from fleetmart.functions.cells import is_missing
+from fleetmart.functions.frames import derive, project, small_frame, union_all
+from fleetmart.quality.findings import CRITICAL, ERROR, WARNING, as_findings
 from fleetmart.session import map_together
 from fleetmart.sources import csv_folder, files
+from fleetmart.sources.csv_records import fault, faults_where, read_records, typed_records
 from fleetmart.sources.parquet import count_rows, table_path
+from fleetmart.sources.period import observed_period
 from fleetmart.sources.schema import CURRENCY_CODE, SOURCES, TIME, Field, Table
 from fleetmart.sources.scratch import materialize
 
+_NUMBER_KINDS = ("tinyint", "integer", "decimal", "float", "double")
+
 
 @dataclass(frozen=True)
 class _Opened:
-    """One source in its declared types. `found_columns` is None if it is absent; only CSV has unparsable cells."""
+    """One source in its declared types, with `faults` if any value had to be converted.
+
+    `found_columns` is None if the source is absent.
+    """
 
     rows: DataFrame
     found_columns: list[str] | None = None
     mistyped_columns: Sequence[str] = ()
-    unparsable: DataFrame | None = None
+    is_csv: bool = False
 
 
 def _open_parquet(spark: SparkSession, path: str, table: Table) -> _Opened:
-    """A column that is stored as another kind of value cannot be read as declared, and is left null."""
-    stored = {name: Field(name, sql_type).kind for name, sql_type in spark.read.parquet(path).dtypes}
-    stored |= {name: TIME for name, kind in stored.items() if kind == "timestamp"}
-    mistyped = [field.name for field in table.fields if stored.get(field.name, field.kind) != field.kind]
-    rows = spark.read.schema(table.ddl).parquet(path)
-    unread = {name: F.lit(None).cast(table.field(name).sql_type) for name in mistyped}
-    return _Opened(rows.withColumns(unread), list(stored), mistyped)
+    """Numbers of any stored type are converted. A column stored as another kind of value is left null."""
+    stored = {name: Field(name, sql_type) for name, sql_type in spark.read.parquet(path).dtypes}
+    read_as, values, faults, mistyped = {}, {}, {}, []
+    for field in table.fields:
+        name, found = field.name, stored.get(field.name, field)
+        read_as[name], values[name] = field.sql_type, name
+        if found.sql_type == field.sql_type or (found.kind, field.kind) == ("timestamp", TIME):
+            continue
+        if field.is_number and found.kind in _NUMBER_KINDS:
+            read_as[name], values[name] = found.sql_type, f"try_cast({name} AS {field.sql_type})"
+            if field.kind == "integer":
+                values[name] = f"IF({values[name]} = {name}, {values[name]}, NULL)"
+            faults[fault(name, "'unfitting_value'", name)] = f"{name} IS NOT NULL AND {values[name]} IS NULL"
+        else:
+            values[name] = f"CAST(NULL AS {field.sql_type})"
+            mistyped.append(name)
+    rows = spark.read.schema(", ".join(f"{name} {sql_type}" for name, sql_type in read_as.items())).parquet(path)
+    if faults:
+        values["faults"] = faults_where(faults)
+    return _Opened(project(rows, **values), list(stored), mistyped)
 
 
 def _open_csv(spark: SparkSession, path: str, table: Table) -> _Opened:
-    found = csv_folder.read_csv_text(spark, path)
-    text = project(found, **{name: name if name in found.columns else "string(NULL)" for name in table.columns})
-    rules = [
-        RowRule("dq_parse", field.name, "unparsable_value", ERROR, is_unparsable(field.kind, field.name))
-        for field in table.fields
-        if field.kind != "string"
-    ]
-    typed = project(text, **{field.name: typed_value(field, field.name) for field in table.fields})
-    return _Opened(materialize(typed), found.columns, unparsable=apply_rules(text, table, rules))
+    header, records = read_records(spark, path)
+    return _Opened(materialize(typed_records(records, header, table)), header, is_csv=True)
 
 
 def _open(spark: SparkSession, data_dir: str, table: Table) -> _Opened:
@@ -75,8 +87,14 @@ class Intake:
         opened = map_together(spark, lambda table: _open(spark, data_dir, table), SOURCES.values())
         self._sources = dict(zip(SOURCES, opened, strict=True))
 
+    def typed(self, name: str) -> DataFrame:
+        """A source's rows as a warehouse takes them in."""
+        return self._sources[name].rows.drop("faults")
+
     def raw(self, name: str) -> DataFrame:
-        return self._sources[name].rows
+        """A source's rows as the checks judge them: in CSV, text such as `NA` counts as no value."""
+        texts = [field.name for field in SOURCES[name].fields if field.kind == "string" and self._sources[name].is_csv]
+        return self.typed(name).withColumns({text: F.expr(f"IF({is_missing(text)}, NULL, {text})") for text in texts})
 
     @cached_property
     def row_counts(self) -> dict[str, int]:
@@ -84,9 +102,13 @@ class Intake:
 
     @cached_property
     def parse_findings(self) -> DataFrame | None:
-        """The cells of CSV sources that aren't written as their type demands; None if no source is CSV."""
-        findings = [source.unparsable for source in self._sources.values() if source.unparsable is not None]
-        return union_all(findings) if findings else None
+        """Ragged records, and values that give none of their column's type; None if nothing was converted."""
+        findings = [
+            as_findings(source.rows.selectExpr(SOURCES[name].id, "inline(faults)"), SOURCES[name], severity=ERROR)
+            for name, source in self._sources.items()
+            if "faults" in source.rows.columns
+        ]
+        return derive(union_all(findings), check_name="'dq_parse'") if findings else None
 
     def structure_issues(self) -> Iterator[dict]:
         """Absent or empty tables, absent, mistyped or unknown columns and, for CSV, what is wrong with the manifest."""
@@ -104,12 +126,13 @@ class Intake:
                 yield _issue("wrong_column_type", CRITICAL, name, column, rows)
             if unknown := [column for column in source.found_columns if column not in declared]:
                 yield _issue("unknown_columns", WARNING, name, ",".join(unknown), rows)
-        if self.parse_findings is not None:
+        if any(source.is_csv for source in self._sources.values()):
             yield from self._manifest_issues()
 
     def _manifest_issues(self) -> Iterator[dict]:
         try:
             manifest = csv_folder.read_manifest(self.spark, self.data_dir)
+            observed_period(self.spark, self.data_dir)
         except InputError:
             yield _issue("invalid_metadata", ERROR, "metadata")
             return

@@ -6,12 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.functions.frames import aggregate, small_frame, union_all
+from fleetmart.functions.frames import aggregate, project, small_frame, union_all
+from fleetmart.operators.ranking import count_with_samples
 from fleetmart.quality import consistency, keys, timelines
 from fleetmart.quality.findings import FINDING_KEYS, MAX_SAMPLES, SEVERITIES, essentials, tally, verdict
 from fleetmart.quality.intake import Intake
 from fleetmart.quality.row_rules import AS_OF_YEAR, all_row_rules, row_findings
 from fleetmart.session import map_together
+from fleetmart.sources.csv_records import SHOWN_CHARACTERS
 from fleetmart.sources.parquet import TableReader
 from fleetmart.sources.scratch import materialize
 
@@ -31,11 +33,11 @@ CROSS_ROW_CHECKS: tuple[Callable[[TableReader], DataFrame], ...] = (
 )
 ISSUE_SCHEMA = (
     "check_id string, check_name string, severity string, table_name string, column_name string, "
-    "issue_type string, affected_rows bigint, sample_ids array<bigint>, advice string"
+    "issue_type string, affected_rows bigint, sample_ids array<bigint>, sample_values array<string>, advice string"
 )
 # Nothing is ever corrected automatically, so each issue says what its owner should look at.
 ADVICE = {
-    "dq_parse": "Export the column again in its declared format.",
+    "dq_parse": "Export the records again, with each value in its declared format and size.",
     "dq_primary_key": "Give every row one positive id, and send it once.",
     "dq_required": "Fill in the value at the source; don't substitute a default.",
     "dq_business_key": "Merge the records that describe the same thing.",
@@ -79,14 +81,19 @@ def _as_report(spark: SparkSession, issues: list[dict]) -> QualityReport:
     return QualityReport(table, {severity: summary[severity] for severity in SEVERITIES}, summary.status)
 
 
+def _with_value(findings: DataFrame) -> DataFrame:
+    """The essentials of findings, and the value or key that offends where their check names one."""
+    shown = next((name for name in ("offending_value", "key_value") if name in findings.columns), "NULL")
+    return project(findings, *essentials(findings).columns, value=f"left(string({shown}), {SHOWN_CHARACTERS})")
+
+
 def assess(intake: Intake, as_of_year: int = AS_OF_YEAR, max_samples: int = MAX_SAMPLES) -> QualityReport:
     """Run every check. Checks run side by side as jobs of their own, and only the tally per rule is fetched."""
-    own_values = partial(row_findings, rules_of=partial(all_row_rules, as_of_year=as_of_year))
-    findings = map_together(
-        intake.spark, lambda check: materialize(essentials(check(intake.raw))), [own_values, *CROSS_ROW_CHECKS]
-    )
+    checks = [partial(row_findings, rules_of=partial(all_row_rules, as_of_year=as_of_year)), *CROSS_ROW_CHECKS]
     if intake.parse_findings is not None:
-        findings.append(essentials(intake.parse_findings))
-    tallies = tally(union_all(findings), *FINDING_KEYS, max_samples=max_samples)
+        checks.append(lambda raw: intake.parse_findings)
+    found = union_all(map_together(intake.spark, lambda check: materialize(_with_value(check(intake.raw))), checks))
+    values = count_with_samples(found, FINDING_KEYS, "value", max_samples, "sample_values").drop("affected_rows")
+    tallies = tally(found, *FINDING_KEYS, max_samples=max_samples).join(values, list(FINDING_KEYS))
     per_rule = keys.escalate_duplicate_ids(tallies, intake.raw).collect()
     return _as_report(intake.spark, [*intake.structure_issues(), *(row.asDict() for row in per_rule)])

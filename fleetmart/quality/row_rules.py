@@ -135,7 +135,8 @@ def apply_rules(rows: DataFrame, table: Table, rules: Sequence[RowRule]) -> Data
         table_name=quote(table.name),
         **{label: pick("rule_no", (quote(getattr(rule, label)) for rule in rules)) for label in labels},
         **{name: pick("rule_no", (rule.details.get(name, "NULL") for rule in rules)) for name in details},
-        record_id=f"try_cast({table.id} AS BIGINT)",
+        offending_value=pick("rule_no", (f"string({rule.column_name})" for rule in rules)),
+        record_id=table.id,
         occurrences="1L",
     )
 

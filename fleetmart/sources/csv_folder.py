@@ -2,19 +2,20 @@
 
 import json
 import posixpath
+import re
 from collections.abc import Mapping
 from functools import partial
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.errors import InputError
 from fleetmart.session import run_together
 from fleetmart.sources import files
+from fleetmart.sources.csv_records import read_records, typed_records
 from fleetmart.sources.parquet import TableReader, table_path
-from fleetmart.sources.reports import CSV_DIALECT, write_csv
+from fleetmart.sources.reports import write_csv
 from fleetmart.sources.schema import CURRENCY_CODE, SOURCES
 from fleetmart.sources.scratch import store
 from fleetmart.sources.versions import VersionedFolder
@@ -22,7 +23,7 @@ from fleetmart.sources.versions import VersionedFolder
 MANIFEST_NAME = "metadata.json"
 # Other names under which senders deliver a table, in file names and in manifests.
 ALIASES = {"orders": "freight_orders"}
-_BAD_CSV_SIGNS = ("MALFORMED_RECORD_IN_PARSING", "TextParsingException", "CSV header")
+_FAULT_MARK = "has a malformed record: "
 
 
 def find_csv(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -54,41 +55,24 @@ def read_manifest(spark: SparkSession, folder: str) -> dict:
     return manifest | {"row_counts": {ALIASES.get(name, name): rows for name, rows in manifest["row_counts"].items()}}
 
 
-def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
-    """A reader that loses nothing.
-
-    Spark would take quoted empty text for null unless some other token means null, and would rewrite line
-    breaks inside values unless the line separator is fixed. The header tells which separator a table uses.
-    """
-    reader = spark.read.options(**CSV_DIALECT, nullValue=uuid4().hex, multiLine=multiline)
-    header = spark.read.text(path, lineSep="\n").first() if multiline else None
-    return reader.option("lineSep", "\n") if header and not header.value.endswith("\r") else reader
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A table with the columns that its header names, every cell as text, for judging it before typing it."""
-    return _reader(spark, path, multiline=True).csv(path)
-
-
 def read_csv_table(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame:
-    """One table with its declared types. A wrong header or a malformed record fails the action that reads it.
-
-    A file whose values may span lines is read by one task. Pass `multiline=False` if none does, and Spark will
-    split even a single huge file.
-    """
-    path = find_csv(spark, folder, name)
+    """One table with its declared types, by the rules of the quality checks. A fault fails the action that reads it."""
+    path, table = find_csv(spark, folder, name), SOURCES[name]
     if path is None:
         raise InputError(f"{name}.csv is absent from {folder}")
-    strictly = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
-    return _reader(spark, path, multiline).csv(path, SOURCES[name].ddl, **strictly)
+    header, records = read_records(spark, path, multiline)
+    if absent := [column for column in table.columns if column not in header]:
+        raise InputError(f"the header of {name}.csv lacks {', '.join(absent)}")
+    checked_id = f"IF(size(faults) = 0, {table.id}, raise_error('{_FAULT_MARK}' || to_json(faults[0]))) AS {table.id}"
+    return typed_records(records, header, table).selectExpr(checked_id, *table.columns[1:])
 
 
 def _store_checked(rows: DataFrame, name: str, path: str, expected_rows: Mapping[str, int]) -> None:
     try:
         found = store(rows, path).count()
     except (Py4JJavaError, PySparkException) as error:
-        if any(sign in str(error) for sign in _BAD_CSV_SIGNS):
-            raise InputError(f"{name}.csv has a wrong header or a malformed record") from error
+        if complaint := re.search(_FAULT_MARK + r"\{.*\}", str(error)):
+            raise InputError(f"{name}.csv {complaint[0]}") from error
         raise
     if found != expected_rows.get(name):
         raise InputError(f"{name}.csv has {found} rows, but its manifest says {expected_rows.get(name)}")
@@ -103,6 +87,7 @@ def load_csv_folder(spark: SparkSession, folder: str, target: str, multiline: bo
         check = partial(_store_checked, expected_rows=manifest["row_counts"])
         loads = {name: partial(check, rows, name, table_path(version.path, name)) for name, rows in tables.items()}
         run_together(spark, loads)
+        files.write_json(spark, f"{version.path}/{MANIFEST_NAME}", manifest)
     return version.path
 
 

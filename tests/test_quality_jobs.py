@@ -1,6 +1,7 @@
 """The quality report and the quarantine, on clean sources with one made-up defect of each kind."""
 
 import json
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -102,6 +103,25 @@ def test_absent_tables_and_drifted_columns_are_reported(spark, tmp_path):
     }
 
 
+def test_numbers_stored_in_other_sizes_are_converted_or_reported(spark, tmp_path):
+    tables = {name: as_arrow(name, rows) for name, rows in clean_tables().items()}
+    restored = {
+        ("customers", "default_sla_hours"): pa.array([48, 24], pa.int64()),
+        ("customers", "payment_terms_days"): pa.array([30.0, 0.0]),
+        ("customers", "customer_segment"): pa.array(["small", "Huge"]),
+        ("drivers", "experience_years"): pa.array([Decimal(5)], pa.decimal128(38, 10)),
+        ("maintenance", "downtime_hours"): pa.array([Decimal(10**12)], pa.decimal128(20, 2)),
+    }
+    for (name, column), values in restored.items():
+        tables[name] = tables[name].drop_columns(column).append_column(column, values)
+    for name, table in tables.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    assert dict(quality_issues(spark, str(tmp_path)).select("check_id", "sample_values").collect()) == {
+        "unfitting_value.maintenance.downtime_hours": ["1000000000000.00"],
+        "unknown_category.customers.customer_segment": ["Huge"],
+    }
+
+
 def test_the_exit_code_follows_the_chosen_level(spark, tmp_path):
     tolerated = clean_tables_plus(freight_orders=[order(4, cargo_weight_kg=1050)], deliveries=[delivery(4)])
     command = ["quality", "--input", write_tables(tmp_path / "in", tolerated), "--output", str(tmp_path / "out")]
