@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.frames import aggregate, derive, project
-from fleetmart.functions.text import quote
+from fleetmart.session import session_settings
 from fleetmart.sources.schema import CURRENCY_CODE
+from fleetmart.sources.scratch import materialize
 
-_END_MARK = "end of manifest"
+_LAST_OF_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_END_MARK = "sha2(metadata_json, 256)"
 
 
-def read_manifests(exports: DataFrame, files: DataFrame) -> DataFrame:
-    """What each export's `metadata_json` says, held against the `records` that its files really have.
-
-    Spark's JSON parser stops after the first value, so the text is parsed as the head of a list that must go
-    on to an end mark; that makes trailing rubbish count as unreadable.
+def _parse(exports: DataFrame) -> DataFrame:
+    """Spark's JSON parser stops after the first value, so the text is parsed as the head of a list that must go on
+    to an end mark; that makes trailing rubbish unreadable. The mark is the text's digest, which it cannot contain.
     """
-    wrapped = f"try_parse_json('[' || metadata_json || ', \"{_END_MARK}\"]')"
-    parsed = project(
+    wrapped = f"""try_parse_json('[' || metadata_json || ', "' || {_END_MARK} || '"]')"""
+    return project(
         exports,
         "export_id",
         is_present="metadata_json IS NOT NULL",
         document=wrapped,
         is_readable=(
-            f"try_variant_get(document, '$[1]', 'string') <=> {quote(_END_MARK)} "
+            f"try_variant_get(document, '$[1]', 'string') <=> {_END_MARK} "
             "AND try_variant_get(document, '$[0]', 'map<string,variant>') IS NOT NULL"
         ),
         # As JSON text a string keeps its quotes, so only true numbers survive the cast.
@@ -32,6 +32,15 @@ def read_manifests(exports: DataFrame, files: DataFrame) -> DataFrame:
         ),
         currency="to_json(try_variant_get(document, '$[0].parameters.currency_code'))",
     ).drop("document")
+
+
+def read_manifests(exports: DataFrame, files: DataFrame) -> DataFrame:
+    """What each export's `metadata_json` says, held against the `records` that its files really have.
+
+    Of a repeated key the last value counts.
+    """
+    with session_settings(exports.sparkSession, _LAST_OF_REPEATED_KEYS):
+        parsed = materialize(_parse(exports))
     found = aggregate(files, ["export_id"], found="sort_array(collect_list(struct(table_name, records)))")
     mismatched = "filter(found, file -> NOT try_element_at(claimed, file.table_name) <=> file.records)"
     return derive(
