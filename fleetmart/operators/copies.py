@@ -13,7 +13,7 @@ def with_required_values(raw: DataFrame, table: Table) -> DataFrame:
     return raw.where(" AND ".join(f"{column} IS NOT NULL" for column in table.required))
 
 
-def loaded_rows(raw: DataFrame, table: Table) -> DataFrame:
+def loaded_rows(raw: DataFrame, table: Table, **derived: str) -> DataFrame:
     """The rows that a keyed warehouse takes.
 
     Rows with a null in a required column are dropped, exact copies count once, and an id that still has
@@ -21,11 +21,13 @@ def loaded_rows(raw: DataFrame, table: Table) -> DataFrame:
 
     This is a single aggregation, so a heavily repeated id shrinks to one row per task before the shuffle.
     Versions are compared by fingerprint, so only the columns that the caller goes on to use are shuffled.
+    Carrying a text turns the aggregation into a sort, so `derived` formulas can reduce one to a flag or number first.
     """
     versions = aggregate(
         derive(with_required_values(raw, table), version=fingerprint(table.columns)),
         [table.id],
         **{column: f"max({column})" for column in table.columns[1:]},
+        **{name: f"max({formula})" for name, formula in derived.items()},
         unambiguous="min(version) = max(version)",
     )
     return versions.where("unambiguous").drop("unambiguous")
@@ -37,9 +39,10 @@ def fold_copies(rows: DataFrame, count: str = "occurrences") -> DataFrame:
 
 
 def unfold_copies(rows: DataFrame, count: str = "occurrences", chunk_rows: int = UNFOLD_CHUNK_ROWS) -> DataFrame:
-    """Repeat each row `count` (at least 1) times. Large counts are dealt out to many tasks in chunks."""
-    chunks = derive(rows, chunk_start=f"explode(sequence(0L, {count} - 1, {chunk_rows}L))")
+    """Repeat each row `count` (at least 1) times. Only counts beyond one chunk are dealt out to many tasks."""
+    chunks = derive(rows.where(f"{count} > {chunk_rows}"), done=f"explode(sequence(0L, {count} - 1, {chunk_rows}L))")
     # Folded rows look tiny, so without an explicit number adaptive execution would merge them into one task.
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
-    repeated = derive(spread, copy=f"explode(sequence(1L, least({count} - chunk_start, {chunk_rows}L)))")
-    return repeated.drop(count, "chunk_start", "copy")
+    spread = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *chunks.columns)
+    sized = derive(rows.where(f"{count} <= {chunk_rows}"), done="0L").union(spread)
+    repeated = derive(sized, copy=f"explode(sequence(1L, least({count} - done, {chunk_rows}L)))")
+    return repeated.drop(count, "done", "copy")

@@ -5,57 +5,77 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.frames import aggregate, derive, fan_out, project, union_all
-from fleetmart.functions.times import SECONDS_PER_DAY, second_number
+from fleetmart.operators.joins import lookup
 from fleetmart.operators.ordered import in_order
+from fleetmart.sources.scratch import materialize
 
-FINEST_CELL_SECONDS = 4 * SECONDS_PER_DAY
-_BITS_PER_LEVEL = 3
-_WIDTH = f"shiftleft({FINEST_CELL_SECONDS}L, {_BITS_PER_LEVEL} * level)"
+# A key with no more intervals than this on one of its sides is cheapest to pair up directly.
+FEW_INTERVALS = 64
+STARTS_PER_CELL = 8
 
+_OTHER_TIMES = {"starts_at": "other_starts_at", "ends_at": "other_ends_at"}
 
-def _with_level(intervals: DataFrame) -> DataFrame:
-    """Add the seconds that an interval spans, reversed or not, and the finest grid whose cells are as long."""
-    finest_cells = f"(last_second - first_second) / {FINEST_CELL_SECONDS}"
-    return derive(
-        intervals,
-        first_second=second_number("least(starts_at, ends_at)"),
-        last_second=second_number("greatest(starts_at, ends_at)"),
-        own_level=f"int(ceil(log2(greatest({finest_cells}, 1)) / {_BITS_PER_LEVEL}))",
+
+def _overlapping(left: DataFrame, right: DataFrame, on: Sequence[str], condition: str = "true") -> DataFrame:
+    pairs = left.join(right.withColumnsRenamed(_OTHER_TIMES), list(on))
+    overlap = f"starts_at < other_ends_at AND other_starts_at < ends_at AND {condition}"
+    return pairs.where(overlap).drop(*_OTHER_TIMES, *_OTHER_TIMES.values())
+
+
+def _ranked(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each interval's `rank` by start on its side, and the ranks of the other side that start while it lasts."""
+    ends = fan_out(["moment", "turn"], [("starts_at", "if(is_left, 1, 2)"), ("ends_at", "0")])
+    timeline = in_order(spans.selectExpr(*keys, "is_left", "span_id", ends), keys, ["moment", "turn", "span_id"])
+    counted = timeline.running(lefts="sum(int(turn = 1))", rights="sum(int(turn = 2))").rows
+    return aggregate(
+        derive(counted, own="if(is_left, lefts, rights)", others="if(is_left, rights, lefts)"),
+        ["span_id"],
+        rank="max(own) FILTER (WHERE turn > 0)",
+        first_guest="max(others) FILTER (WHERE turn > 0)",
+        last_guest="max(others) FILTER (WHERE turn = 0) - 1",
     )
 
 
-def _in_cells(own: DataFrame, other: DataFrame, is_left: bool) -> DataFrame:
-    """Put each interval in the cells of its own grid as host, and in the other side's coarser grids as guest.
+def _overlapping_by_rank(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of two overlapping intervals, the later starts while the earlier lasts; on a tie the left one is earlier.
 
-    Of two intervals, the longer one hosts; on the same grid, the left one does.
+    So each interval is a guest in the cell of its own rank, and a host in the cells of the ranks that start during
+    it. All cells but a host's first and last hold nothing but its partners.
     """
-    levels_in_use = aggregate(other, [], levels="collect_set(own_level)").scalar()
-    visited = f"filter(other_levels, level -> level {'>' if is_left else '>='} own_level)"
-    as_host = f"array(struct(own_level AS level, {is_left} AS left_hosts))"
-    as_guest = f"transform({visited}, level -> struct(level AS level, {not is_left} AS left_hosts))"
-    grids = own.withColumn("other_levels", levels_in_use).selectExpr("*", f"inline(concat({as_host}, {as_guest}))")
-    cells = derive(grids, cell=f"explode(sequence(first_second DIV {_WIDTH}, last_second DIV {_WIDTH}))")
-    return cells.drop("other_levels", "own_level", "last_second")
+    sides = {True: left, False: right}
+    spans = union_all(
+        project(rows, *keys, *_OTHER_TIMES, is_left=str(is_left), **{f"row_{is_left}": "struct(*)"})
+        for is_left, rows in sides.items()
+    )
+    spans = materialize(derive(spans, span_id="monotonically_increasing_id()"))
+    ranked = materialize(spans.join(_ranked(spans, keys), "span_id"))
+    hosted = f"sequence(first_guest DIV {STARTS_PER_CELL}, last_guest DIV {STARTS_PER_CELL})"
+
+    def in_cells(is_left: bool) -> DataFrame:
+        own, row = ranked.where(f"is_left = {is_left}"), f"row_{is_left}.*"
+        guests = project(own, row, left_hosts="NOT is_left", cell=f"rank DIV {STARTS_PER_CELL}")
+        hosts = project(own.where("first_guest <= last_guest"), row, left_hosts="is_left", cell=f"explode({hosted})")
+        return guests.union(hosts)
+
+    is_host_earlier = "left_hosts = (starts_at <= other_starts_at)"
+    grid = ("left_hosts", "cell")
+    return _overlapping(*map(in_cells, sides), [*keys, *grid], is_host_earlier).drop(*grid)
 
 
 def overlap_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Pairs with equal keys of which each starts strictly before the other ends, without their two time columns.
 
-    Time is cut into cells, and only intervals that share a cell are compared, so a busy key neither meets all
-    its partners nor stays in one task. Longer intervals use coarser grids, so even one that runs for centuries
-    occupies two cells. A pair is reported in the first cell that it shares.
+    The work follows the number of intervals and of pairs found, however densely or long a key is booked.
     """
-    times = ("starts_at", "ends_at", "first_second")
-    left, right = _with_level(left), _with_level(right)
-    left_cells = _in_cells(left, right, True)
-    right_cells = _in_cells(right, left, False).withColumnsRenamed({time: f"other_{time}" for time in times})
-    grid = ["level", "left_hosts", "cell"]
-    return (
-        left_cells.join(right_cells, [*keys, *grid])
-        .where("starts_at < other_ends_at AND other_starts_at < ends_at")
-        .where(f"cell = greatest(first_second, other_first_second) DIV {_WIDTH}")
-        .drop(*grid, *times, *(f"other_{time}" for time in times))
-    )
+    left, right = (rows.dropna(subset=[*keys, *_OTHER_TIMES]) for rows in (left, right))
+    sides = union_all([project(left, *keys, is_left="true"), project(right, *keys, is_left="false")])
+    sizes = aggregate(sides, keys, fewer="least(count_if(is_left), count_if(NOT is_left))")
+    busy = sizes.where(f"fewer > {FEW_INTERVALS}").drop("fewer")
+    if busy.isEmpty():
+        return _overlapping(left, right, keys)
+    busy = materialize(busy)
+    quiet = _overlapping(*(lookup(rows, busy, keys, "left_anti") for rows in (left, right)), keys)
+    return quiet.unionByName(_overlapping_by_rank(*(lookup(rows, busy, keys) for rows in (left, right)), keys))
 
 
 def _swept_counts(intervals: DataFrame, others: DataFrame, key: str) -> DataFrame:

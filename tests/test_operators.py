@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetmart.functions.frames import aggregate, small_frame
+from fleetmart.functions.frames import aggregate, project, small_frame
 from fleetmart.operators.components import connected_components
 from fleetmart.operators.copies import fold_copies, loaded_rows, unfold_copies
 from fleetmart.operators.intervals import count_overlaps, overlap_join
@@ -117,7 +117,10 @@ def test_samples_are_the_smallest_distinct_values(cluster_like):
     assert_same_rows(counted, [("many", 40_001, [0, 1, 2, 3, 4]), ("unknown", 3, [])])
 
 
-def test_overlaps_are_found_and_counted_once_whatever_the_lengths(cluster_like, rng):
+@pytest.mark.parametrize("few", [0, 64, 1000], ids=["all keys busy", "one key busy", "no key busy"])
+def test_overlaps_are_found_and_counted_once_whatever_the_lengths(cluster_like, rng, monkeypatch, few):
+    monkeypatch.setattr("fleetmart.operators.intervals.FEW_INTERVALS", few)
+
     def intervals():
         starts = [hours(rng.randint(0, 2000)) for _ in range(150)]
         lengths = [timedelta(hours=rng.choice([0, 1, 5, 96, 97, 800, 7000, -3, -900])) for _ in starts]
@@ -141,6 +144,16 @@ def test_overlaps_are_found_and_counted_once_whatever_the_lengths(cluster_like,
     assert_same_rows(count_overlaps(*sides, "key"), ((*interval, count) for interval, count in counts.items()))
 
 
+def test_a_densely_booked_key_is_not_paired_up(spark):
+    def slots(name: str, first_second: int):
+        start = f"TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(0, 0, 0, (4 * id + {first_second}) * 0.1)"
+        end = "starts_at + make_dt_interval(0, 0, 0, IF(id = 7, 0.25, 0.1))"
+        return project(spark.range(200_000), "1 AS key", f"id AS {name}", starts_at=start, ends_at=end)
+
+    # Comparing all pairs would take hours.
+    assert_same_rows(overlap_join(slots("trip", 0), slots("visit", 2), "key"), [(1, 7, 7), (1, 8, 7)])
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_pairs(cluster_like, rng):
     edges = [(node, node + 1) for node in range(900)] + [(2000, 2001 + leaf) for leaf in range(500)] + [(-4, -4)]
     edges += [(rng.randint(3000, 3400), rng.randint(3000, 3400)) for _ in range(150)]
