@@ -4,11 +4,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.functions.frames import pick
+from fleetmart.functions.text import quote, quote_all
 from fleetmart.marts import modeling, tables
-from fleetmart.marts.trips import build_journeys, build_trips
+from fleetmart.marts.trips import STATUS_FLAGS, build_journeys, build_trips
 from fleetmart.operators.copies import loaded_rows
 from fleetmart.sources.parquet import TableReader, table_reader
-from fleetmart.sources.schema import SOURCES
+from fleetmart.sources.schema import ROUTE_EVENTS, SOURCES
 from fleetmart.sources.scratch import materialize
 
 
@@ -20,16 +22,29 @@ class Dataset:
 
     def __init__(self, raw: TableReader):
         self.raw = raw
-        self._loaded: dict[str, DataFrame] = {}
+        self._loaded: dict[tuple, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Dataset":
         return cls(table_reader(spark, data_dir))
 
-    def loaded(self, name: str) -> DataFrame:
-        if name not in self._loaded:
-            self._loaded[name] = loaded_rows(self.raw(name), SOURCES[name])
-        return self._loaded[name]
+    def loaded(self, name: str, **derived: str) -> DataFrame:
+        """A source's loaded rows, with further formulas over their columns."""
+        key = (name, *derived.items())
+        if key not in self._loaded:
+            self._loaded[key] = loaded_rows(self.raw(name), SOURCES[name], **derived)
+        return self._loaded[key]
+
+    @cached_property
+    def classified_events(self) -> DataFrame:
+        """Loaded events in which every type that isn't accepted reads `other`, so that no text is shuffled."""
+        accepted = ROUTE_EVENTS.field("event_type").accepted
+        events = self.loaded("route_events", type_no=f"int(array_position(array({quote_all(accepted)}), event_type))")
+        event_type = pick("type_no", map(quote, ("other", *accepted)))
+        return events.selectExpr("* EXCEPT (event_type, type_no)", f"{event_type} AS event_type")
+
+    def _journey_sources(self) -> tuple[DataFrame, ...]:
+        return self.loaded("deliveries", **STATUS_FLAGS), self.loaded("freight_orders"), self.loaded("vehicles")
 
     def store_trips(self, *columns: str) -> None:
         """Compute these columns of the trips now, once, for a job in which several results build on them."""
@@ -37,11 +52,11 @@ class Dataset:
 
     @cached_property
     def journeys(self) -> DataFrame:
-        return build_journeys(*map(self.loaded, ("deliveries", "freight_orders", "vehicles")))
+        return build_journeys(*self._journey_sources())
 
     @cached_property
     def trips(self) -> DataFrame:
-        return build_trips(*map(self.loaded, ("deliveries", "freight_orders", "vehicles", "route_events")))
+        return build_trips(*self._journey_sources(), self.classified_events)
 
     @cached_property
     def vehicle_months(self) -> DataFrame:

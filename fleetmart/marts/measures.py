@@ -39,22 +39,24 @@ LOSS = "CASE WHEN is_loss_making THEN -delivery_profit WHEN financial_data_compl
 
 _MEDIAN_DELAY, _P90_DELAY = minute_quantiles(positive("delay_minutes"))
 _COMPLETE_REVENUE = total("CASE WHEN financial_data_complete THEN net_revenue END")
-_FAILED = "delivery_status = 'failed'"
+_ON_TIME_RATE = ratio("count_if(is_on_time)", "count_if(is_delivered)")
+_ON_TIME_VARIANCE = ratio(f"{_ON_TIME_RATE} * (1 - {_ON_TIME_RATE})", "count_if(is_delivered)")
 _COSTED = "FILTER (WHERE is_delivered AND financial_data_complete AND distance_actual_km > 0)"
 
 MEASURES = {
     "deliveries_count": "count(*)",
     "delivered_count": "count_if(is_delivered)",
-    "failed_count": f"count_if({_FAILED})",
-    "cancelled_count": "count_if(delivery_status = 'cancelled')",
-    "failed_rate": share(_FAILED),
-    "failed_delivery_rate": share(_FAILED, among="delivery_status IN ('delivered', 'failed', 'cancelled')"),
+    "failed_count": "count_if(is_failed)",
+    "cancelled_count": "count_if(is_cancelled)",
+    "failed_rate": share("is_failed"),
+    "failed_delivery_rate": share("is_failed", among="is_delivered OR is_failed OR is_cancelled"),
     "on_time_count": "count_if(is_on_time)",
     "late_count": "count_if(is_late)",
     # These two divide by all delivered trips; punctuality leaves unknown arrivals out.
-    "on_time_delivery_rate": ratio("count_if(is_on_time)", "count_if(is_delivered)"),
+    "on_time_delivery_rate": _ON_TIME_RATE,
     "late_delivery_rate": ratio("count_if(is_late)", "count_if(is_delivered)"),
     "punctuality": share("is_on_time"),
+    "on_time_margin_of_error": f"1.96D * sqrt({_ON_TIME_VARIANCE})",
     "median_delay_minutes": _MEDIAN_DELAY,
     "p90_delay_minutes": _P90_DELAY,
     "complete_financial_count": "count_if(financial_data_complete)",

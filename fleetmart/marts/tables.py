@@ -33,7 +33,7 @@ VEHICLE_MONTH_INPUTS = (
 )
 
 
-def delivery_performance(trips: DataFrame) -> DataFrame:
+def delivery_performance(trips: DataFrame, *further: str) -> DataFrame:
     """Punctuality, incidents, distance deviation and load of each trip."""
     return trips.selectExpr(
         "delivery_id",
@@ -68,10 +68,11 @@ def delivery_performance(trips: DataFrame) -> DataFrame:
         "cargo_weight_kg",
         "capacity_kg",
         "capacity_utilization",
+        *further,
     )
 
 
-def delivery_financial(trips: DataFrame) -> DataFrame:
+def delivery_financial(trips: DataFrame, *further: str) -> DataFrame:
     """Revenue, cost, profit and margin of each trip. The penalty lowers revenue and is never a cost."""
     return trips.selectExpr(
         "delivery_id",
@@ -91,6 +92,7 @@ def delivery_financial(trips: DataFrame) -> DataFrame:
         "delivery_profit",
         "margin_pct",
         "is_loss_making",
+        *further,
     )
 
 

@@ -30,11 +30,12 @@ EVENT_TOTALS = {
     "event_extra_cost": total("extra_cost"),
 }
 
+STATUS_FLAGS = {f"is_{status}": f"delivery_status = '{status}'" for status in ("delivered", "failed", "cancelled")}
 # These follow from columns that the delivery marts store, so they can be restored from the marts.
 JOURNEY_LABELS = {
     "calendar_date": business_day("planned_departure_at"),
     "calendar_month": "trunc(calendar_date, 'MONTH')",
-    "is_delivered": "delivery_status = 'delivered'",
+    **STATUS_FLAGS,
     "is_late": "CASE WHEN is_delivered THEN actual_delivery_at > promised_delivery_at END",
     "cycle_minutes": f"CASE WHEN is_delivered THEN {minutes_between('actual_departure_at', 'actual_delivery_at')} END",
     "operational_overload": (
@@ -116,7 +117,8 @@ def with_economics(journeys: DataFrame) -> DataFrame:
 def build_journeys(deliveries: DataFrame, orders: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Loaded deliveries with their order and vehicle, and the punctuality and load that follow from them."""
     joined = lookup(lookup(deliveries, orders, "order_id"), vehicles, "vehicle_id")
-    return derive(joined, **JOURNEY_LABELS, **_SERVICE)
+    labels = {name: formula for name, formula in JOURNEY_LABELS.items() if name not in deliveries.columns}
+    return derive(joined, **labels, **_SERVICE)
 
 
 def build_trips(deliveries: DataFrame, orders: DataFrame, vehicles: DataFrame, events: DataFrame) -> DataFrame:

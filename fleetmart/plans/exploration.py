@@ -9,7 +9,7 @@ from fleetmart.analysis import distributions, fleet, incidents, rankings, summar
 from fleetmart.errors import ParameterError
 from fleetmart.functions.frames import small_frame
 from fleetmart.marts.tables import MART_KEYS, baseline
-from fleetmart.marts.trips import INCIDENT_FLAGS
+from fleetmart.marts.trips import INCIDENT_FLAGS, STATUS_FLAGS
 from fleetmart.plans.warehouse import open_or_stage
 from fleetmart.session import map_together
 from fleetmart.sources import files
@@ -24,7 +24,7 @@ Tables = dict[str, DataFrame]
 # What the summaries read of a trip. The two delivery marts are joined once, for these columns only.
 _TRIP_INPUTS = (
     *("customer_id", "route_id", "priority", "calendar_date", "operational_overload"),
-    *("delivery_status", "is_delivered", "is_on_time", "is_late", "delay_minutes"),
+    *(*STATUS_FLAGS, "is_on_time", "is_late", "delay_minutes"),
     *("event_count", "breakdown_event_count", "event_extra_cost", *INCIDENT_FLAGS, "has_route_deviation"),
     *("financial_data_complete", "net_revenue", "total_delivery_cost", "delivery_profit", "is_loss_making"),
 )
@@ -39,6 +39,7 @@ class _Chapters:
     path: str
     top_n: int
     min_group_size: int
+    observation_year: int
 
     def _write(self, name: str, rows: DataFrame) -> Tables:
         return {name: store(rows, table_path(self.path, name))}
@@ -68,7 +69,7 @@ class _Chapters:
         return self._write_ranked("routes", scorecards, "route_id", rankings.route_lists(self.min_group_size))
 
     def vehicles(self) -> Tables:
-        scorecards = fleet.by_vehicle(self.data.vehicle_months, self.data.table("vehicles"))
+        scorecards = fleet.by_vehicle(self.data.vehicle_months, self.data.table("vehicles"), self.observation_year)
         written = self._write_ranked("vehicles", scorecards, "vehicle_id", rankings.vehicle_lists())
         cohorts = {"vehicle_types": "vehicle_type", "vehicle_ages": "age_band"}
         return written | self._write_parts(fleet.by_cohort(written["vehicles"]), "dimension", cohorts)
@@ -91,6 +92,7 @@ class _Chapters:
     def summary(self) -> Tables:
         document = {
             "parameters": {"top_n": self.top_n, "min_group_size": self.min_group_size},
+            "observation_year": self.observation_year,
             "baseline": baseline(self.data.table("freight_orders"), self.trips).first().asDict(),
             "mart_row_counts": count_rows({name: self.data.table(name) for name in MART_KEYS}),
         }
@@ -117,16 +119,19 @@ def eda_run(
     output_dir: str | None = None,
     top_n: int = rankings.TOP_N,
     min_group_size: int = summaries.MIN_GROUP_SIZE,
+    observation_year: int | None = None,
 ) -> DataFrame:
     """Write 24 Parquet tables and `summary.json` from a warehouse, or from raw sources, and give their sizes.
 
-    The marts are audited first, and the job stops if they fail. The warehouse is only read.
+    The marts are audited first, and the job stops if they fail. The warehouse is only read. Vehicles have their
+    age in `observation_year`, by default the year in which the warehouse's period starts.
     """
     if top_n < 1 or min_group_size < 1:
         raise ParameterError("top_n and min_group_size must be positive")
     warehouse = require_valid(open_or_stage(spark, data_dir))
     trips = materialize(warehouse.mart_trips.selectExpr(*_TRIP_INPUTS))
+    year = observation_year or warehouse.period.start.year
     with VersionedFolder(spark, output_dir or scratch_folder(spark, "exploration")).new_version() as version:
-        sizes = count_rows(_Chapters(warehouse, trips, version.path, top_n, min_group_size).write_all())
+        sizes = count_rows(_Chapters(warehouse, trips, version.path, top_n, min_group_size, year).write_all())
     records = ({"table_name": name, "row_count": rows} for name, rows in sizes.items())
     return small_frame(spark, records, "table_name string, row_count bigint")

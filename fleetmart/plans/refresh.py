@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmart.functions.frames import derive, project
 from fleetmart.functions.text import quote
 from fleetmart.marts.tables import MART_KEYS, route_daily
-from fleetmart.marts.trips import with_economics, with_incidents
+from fleetmart.marts.trips import STATUS_FLAGS, with_economics, with_incidents
 from fleetmart.operators.joins import lookup
 from fleetmart.session import map_together
 from fleetmart.sources.schema import DIRECT_COSTS
-from fleetmart.sources.scratch import materialize
-from fleetmart.sources.upserts import UpsertTable
+from fleetmart.sources.scratch import workspace
+from fleetmart.sources.upserts import UpsertTable, id_ranges
 
 _DAY = list(MART_KEYS["route_daily_mart"])
 _JOURNEY_FACTS = (
-    *("delivery_id", *_DAY, "delivery_status", "is_delivered", "is_on_time", "is_late", "delay_minutes"),
+    *("delivery_id", *_DAY, *STATUS_FLAGS, "is_on_time", "is_late", "delay_minutes"),
     *("quoted_revenue", "penalty_amount", *DIRECT_COSTS),
 )
 _EVENT_FACTS = ("event_id", "delivery_id", "event_type", "delay_minutes", "extra_cost")
@@ -24,14 +24,16 @@ class RouteDayMart:
     """The route-day mart in a folder, beside the few facts per journey and event that it is made of.
 
     Quantiles and losses cannot be adjusted by adding to them, so a day that new rows touch is recomputed from
-    those facts. The raw rows of earlier batches are never needed again, and other days are not rewritten.
+    those facts. The raw rows of earlier batches are never needed again, and other days are not rewritten. Journeys
+    are stored by business day and everything else by ranges of ids, so a merge reads only the files that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.journeys = UpsertTable(spark, f"{root}/journeys", ["delivery_id"])
-        self.events = UpsertTable(spark, f"{root}/events", ["event_id"])
-        self.days = UpsertTable(spark, f"{root}/route_days", _DAY)
+        self.journeys = UpsertTable(spark, f"{root}/journeys", ["delivery_id"], "unix_date(calendar_date)")
+        self.journey_days = UpsertTable(spark, f"{root}/journey_days", ["delivery_id"], id_ranges("delivery_id"))
+        self.events = UpsertTable(spark, f"{root}/events", ["event_id"], id_ranges("delivery_id"))
+        self.days = UpsertTable(spark, f"{root}/route_days", _DAY, "unix_date(trunc(calendar_date, 'MONTH'))")
 
     def merge(self, new_journeys: DataFrame, new_events: DataFrame, batch: str) -> None:
         """Take in journeys and loaded events that no earlier batch held. An event may come before its journey.
@@ -40,22 +42,25 @@ class RouteDayMart:
         """
         if self.days.has_applied(batch):
             return
-        arrivals = {
-            self.journeys: project(new_journeys, *_JOURNEY_FACTS, batch=quote(batch)),
-            self.events: project(new_events, *_EVENT_FACTS, batch=quote(batch)),
-        }
-        map_together(self.spark, lambda table: table.upsert(arrivals[table], batch), arrivals)
-        journeys, events = self.journeys.read(), self.events.read()
-        if self.days.exists():
-            journeys = materialize(_journeys_of_touched_days(journeys, events, batch))
-            events = lookup(events, journeys, "delivery_id", "left_semi")
-        days = derive(route_daily(with_economics(with_incidents(journeys, events))), updated_in=quote(batch))
-        self.days.upsert(self._with_first_batch(days), batch)
+        with workspace(self.spark) as keep:
+            facts = [new_journeys.select(*_JOURNEY_FACTS), new_events.select(*_EVENT_FACTS)]
+            journeys, events = map_together(self.spark, keep, facts)
+            days = journeys.select("delivery_id", *_DAY)
+            arrivals = {self.journeys: journeys, self.journey_days: days, self.events: events}
+            map_together(self.spark, lambda table: table.upsert(arrivals[table], batch), arrivals)
+            if self.days.exists():
+                mentioned = events.select("delivery_id").distinct()
+                with_new_events = self.journey_days.read(near=events).join(mentioned, "delivery_id")
+                touched = keep(days.unionByName(with_new_events).select(_DAY).distinct())
+                journeys = keep(lookup(self.journeys.read(near=touched), touched, _DAY))
+                events = lookup(self.events.read(near=journeys), journeys, "delivery_id", "left_semi")
+            figures = derive(route_daily(with_economics(with_incidents(journeys, events))), updated_in=quote(batch))
+            self.days.upsert(self._with_first_batch(figures, journeys), batch)
 
-    def _with_first_batch(self, days: DataFrame) -> DataFrame:
+    def _with_first_batch(self, days: DataFrame, journeys: DataFrame) -> DataFrame:
         if not self.days.exists():
             return derive(days, inserted_in="updated_in")
-        known = days.join(self.days.read().select(*_DAY, "inserted_in"), _DAY, "left")
+        known = days.join(self.days.read(near=journeys).select(*_DAY, "inserted_in"), _DAY, "left")
         return project(known, *days.columns, inserted_in="coalesce(inserted_in, updated_in)")
 
     def read(self) -> DataFrame:
@@ -66,10 +71,3 @@ class RouteDayMart:
         """The mart, with what the latest merge, named `batch`, did to each day: inserted, updated or kept it."""
         action = f"CASE {quote(batch)} WHEN inserted_in THEN 'inserted' WHEN updated_in THEN 'updated' ELSE 'kept' END"
         return derive(self.read(), merge_action=action)
-
-
-def _journeys_of_touched_days(journeys: DataFrame, events: DataFrame, batch: str) -> DataFrame:
-    is_new = f"batch = {quote(batch)}"
-    with_new_events = journeys.join(events.where(is_new).select("delivery_id").distinct(), "delivery_id")
-    touched = journeys.where(is_new).select(_DAY).union(with_new_events.select(_DAY)).distinct()
-    return lookup(journeys, touched, _DAY)

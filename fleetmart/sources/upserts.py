@@ -1,65 +1,88 @@
-"""A keyed Parquet table that takes upserts without rewriting the rows they leave alone."""
+"""A keyed Parquet table that takes upserts without reading or rewriting the parts that they leave alone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fleetmart.errors import InputError
 from fleetmart.functions.frames import derive
+from fleetmart.sources import files
 from fleetmart.sources.versions import Version, VersionedFolder
 
 MAX_PENDING_CHANGES = 16
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+IDS_PER_PART = 1 << 22
+_PARTS_FILE = "parts.json"
+
+
+def id_ranges(column: str) -> str:
+    """A division into parts for ids that are given out in sequence, so that recent rows lie together."""
+    return f"{column} DIV {IDS_PER_PART}"
+
+
+def _applied(batch: str, versions: Iterable[Version]) -> bool:
+    return any(version.label == batch for version in versions)
 
 
 class UpsertTable:
     """Each named batch is applied exactly once, as a version that holds only the changed rows.
 
-    When too many changes have piled up, the next batch writes a full snapshot, which keeps reads short.
+    `part` is an integer formula that never changes for a key. Every version notes in which versions each part's
+    rows lie. A part in which too many changes have piled up is rewritten by the next batch, which keeps reads short.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_pending: int = MAX_PENDING_CHANGES):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], part: str, max_pending: int = MAX_PENDING_CHANGES
+    ):
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
         self.keys = list(keys)
+        self.part = part
         self.max_pending = max_pending
 
-    def _live_versions(self) -> list[Version]:
-        """The latest snapshot and the changes after it."""
-        versions = self.folder.versions()
-        snapshots = [index for index, version in enumerate(versions) if version.label.startswith(_SNAPSHOT)]
-        return versions[snapshots[-1] :] if snapshots else []
-
     def _replace(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         return rows.join(changed, self.keys, "left_anti").select(*rows.columns).unionByName(changed)
 
+    def _latest(self, schema: dict, parts: Mapping[str, list[str]]) -> DataFrame:
+        def scan(chosen: slice) -> DataFrame:
+            stored = ((part, version) for part, versions in parts.items() for version in versions[chosen])
+            paths = (f"{self.folder.root}/versions/{version}/rows/{part}" for part, version in stored)
+            return self.spark.read.schema(StructType.fromJson(schema).add("_version", "integer")).parquet(*paths)
+
+        rows = scan(slice(1))
+        if any(len(versions) > 1 for versions in parts.values()):
+            recency = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
+            changes = derive(scan(slice(1, None)), _recency=recency).where("_recency = 1").drop("_recency")
+            rows = self._replace(rows, changes)
+        return rows.drop("_version")
+
     def exists(self) -> bool:
         return bool(self.folder.versions())
 
     def has_applied(self, batch: str) -> bool:
-        return any(version.label.partition("-")[2] == batch for version in self.folder.versions())
-
-    def read(self) -> DataFrame:
-        """The latest row of every key."""
-        live = self._live_versions()
-        if not live:
-            raise InputError(f"nothing has been written to {self.folder.root}")
-        snapshot_path, *change_paths = (f"{version.path}/rows" for version in live)
-        rows = self.spark.read.parquet(snapshot_path)
-        if change_paths:
-            changes = self.spark.read.schema(rows.schema).parquet(*change_paths)
-            recency = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
-            rows = self._replace(rows, derive(changes, _recency=recency).where("_recency = 1").drop("_recency"))
-        return rows.drop("_version")
+        return _applied(batch, self.folder.versions())
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key or, given some rows as `near`, of the keys in the parts that those fall in."""
+        layout = files.read_json(self.spark, f"{self.folder.current()}/{_PARTS_FILE}")
+        parts = layout["parts"]
+        if near is not None:
+            wanted = (f"_part={part}" for (part,) in near.selectExpr(self.part).distinct().collect())
+            parts = {part: parts[part] for part in wanted if part in parts}
+        return self._latest(layout["schema"], parts)
 
     def upsert(self, changed: DataFrame, batch: str) -> None:
         """Insert or replace rows by their unique, non-null key, unless this batch was applied before."""
-        if self.has_applied(batch):
+        versions = self.folder.versions()
+        if _applied(batch, versions):
             return
-        live = len(self._live_versions())
-        if 0 < live <= self.max_pending:
-            kind, rows = _CHANGES, changed
-        else:
-            kind, rows = _SNAPSHOT, self._replace(self.read(), changed) if live else changed
-        with self.folder.new_version(f"{kind}-{batch}") as version:
-            derive(rows, _version=str(version.number)).write.parquet(f"{version.path}/rows")
+        parts = files.read_json(self.spark, f"{versions[-1].path}/{_PARTS_FILE}")["parts"] if versions else {}
+        schema = changed.schema.jsonValue()
+        crowded = {part: parts.pop(part) for part in list(parts) if len(parts[part]) > self.max_pending}
+        rows = self._replace(self._latest(schema, crowded), changed) if crowded else changed
+        with self.folder.new_version(batch) as version:
+            stamped = derive(rows, _version=str(version.number), _part=self.part)
+            stamped.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{version.path}/rows")
+            for name in files.list_names(self.spark, f"{version.path}/rows"):
+                if name.startswith("_part="):
+                    parts.setdefault(name, []).append(version.path.rpartition("/")[2])
+            files.write_json(self.spark, f"{version.path}/{_PARTS_FILE}", {"schema": schema, "parts": parts})

@@ -14,8 +14,8 @@ from fleetmart.marts.trips import EVENT_TOTALS
 from fleetmart.operators.copies import with_required_values
 from fleetmart.operators.joins import lookup
 from fleetmart.sources.schema import ROUTE_EVENTS
-from fleetmart.sources.scratch import materialize
-from fleetmart.sources.upserts import UpsertTable
+from fleetmart.sources.scratch import scratch_folder
+from fleetmart.sources.upserts import UpsertTable, id_ranges
 from fleetmart.streaming.feeds import start
 
 _ROUTE_DAY = ["route_id", "calendar_date"]
@@ -64,7 +64,7 @@ def _upserting(table: UpsertTable, changes: Callable[[DataFrame], DataFrame]) ->
 
 
 def delivery_totals(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output_dir}/delivery_totals", ["delivery_id"])
+    return UpsertTable(spark, f"{output_dir}/delivery_totals", ["delivery_id"], id_ranges("delivery_id"))
 
 
 def follow_delivery_totals(events: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -76,7 +76,7 @@ def follow_delivery_totals(events: DataFrame, output_dir: str, every: str | None
 
 
 def route_day_costs(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output_dir}/route_day_costs", _ROUTE_DAY)
+    return UpsertTable(spark, f"{output_dir}/route_day_costs", _ROUTE_DAY, "unix_date(trunc(calendar_date, 'MONTH'))")
 
 
 def follow_route_day_costs(
@@ -85,10 +85,13 @@ def follow_route_day_costs(
     """Keep `route_day_costs` current. An event counts on its own business day, even if it arrives weeks late.
 
     Routes come from the loaded deliveries and orders as they are at the start; events without one are left out.
-    Each batch is summed per delivery and day before it meets them, so a hot delivery doesn't skew the join.
+    Each batch is summed per delivery and day before it meets them, so a hot delivery doesn't skew the join, and
+    it reads only the ranges of deliveries and the months that it mentions.
     """
     table = route_day_costs(events.sparkSession, output_dir)
-    routes = materialize(lookup(deliveries, orders, "order_id").select("delivery_id", "route_id"))
+    spark = deliveries.sparkSession
+    routes = UpsertTable(spark, scratch_folder(spark, "routes"), ["delivery_id"], id_ranges("delivery_id"))
+    routes.upsert(lookup(deliveries, orders, "order_id").select("delivery_id", "route_id"), "start")
 
     def changed_days(new_events: DataFrame) -> DataFrame:
         counted = derive(
@@ -98,9 +101,10 @@ def follow_route_day_costs(
             breakdown_count="int(event_type = 'breakdown')",
         )
         per_delivery = aggregate(counted, ["delivery_id", "calendar_date"], **_DAILY_SUMS)
-        sums = derive(per_delivery.join(routes, "delivery_id").drop("delivery_id"), is_new="true")
+        routed = per_delivery.join(routes.read(near=counted), "delivery_id")
+        sums = derive(routed.drop("delivery_id"), is_new="true")
         if table.exists():
-            sums = sums.unionByName(derive(table.read(), is_new="false"))
+            sums = sums.unionByName(derive(table.read(near=counted), is_new="false"))
         days = aggregate(sums, _ROUTE_DAY, **_DAILY_SUMS, touched="any(is_new)")
         return days.where("touched").drop("touched")
 

@@ -1,5 +1,6 @@
 """CSV folders and carrier exports. The damaged files and cells here are made up for the tests."""
 
+import csv
 import json
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,14 +10,20 @@ from pathlib import Path
 import pytest
 
 from fleetmart.errors import InputError
+from fleetmart.exports.queries import export_metadata_check
 from fleetmart.functions.cells import is_unparsable, split_cells, typed_value
 from fleetmart.functions.frames import small_frame
-from fleetmart.plans.exports import ExportStore, export_quality_gate
+from fleetmart.plans.exploration import eda_run
+from fleetmart.plans.exports import ExportStore, export_quality_gate, export_strict_load
 from fleetmart.plans.quality import quality_issues
 from fleetmart.plans.warehouse import build
-from fleetmart.sources.csv_folder import load_csv_folder, write_csv_folder
+from fleetmart.session import session_settings
+from fleetmart.sources import csv_records
+from fleetmart.sources.csv_folder import load_csv_folder, read_csv_table, write_csv_folder
 from fleetmart.sources.parquet import read_table
+from fleetmart.sources.period import Period
 from fleetmart.sources.schema import SOURCES, Field
+from fleetmart.warehouse.stored import Warehouse
 from tests.awkward import awkward_tables, csv_lines
 from tests.builders import START, as_frame, clean_tables, customer, reader_of, write_tables
 from tests.comparing import assert_same_rows, by_key, current_output, records
@@ -146,6 +153,71 @@ def test_quality_checks_read_a_csv_folder_as_text(spark, tmp_path):
     }
 
 
+def test_one_file_with_line_breaks_in_values_is_read_by_many_tasks(spark, tmp_path):
+    names = {n: f'"{n}", said\r\n' + "\n" * (n % 3) + "a long, long line\n" * (n % 50) * (n % 7) for n in range(200)}
+    with (tmp_path / "customers.csv").open("w", newline="") as stream:
+        writer = csv.DictWriter(stream, SOURCES["customers"].columns)
+        writer.writeheader()
+        writer.writerows(customer(n, customer_name=name) for n, name in names.items())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert spark.read.text(str(tmp_path / "customers.csv"), lineSep="\n").rdd.getNumPartitions() > 50
+        found = read_csv_table(spark, str(tmp_path), "customers")
+    assert dict(found.select("customer_id", "customer_name").collect()) == names
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "parts.csv").write_text('id,name\n1,bolt\n2,5" pipe\n' + "3,nut\n" * 100)
+    header, found = csv_records.read_records(spark, str(tmp_path / "parts.csv"))
+    assert header == ["id", "name"] and sorted(found.collect()) == [("1,bolt",), ('2,5" pipe',)]
+
+
+def test_ragged_records_and_oversized_numbers_fail_the_gate_and_are_shown(spark, tmp_path):
+    files = clean_files()
+    files["customers"][2] += ",surplus,cells"
+    files["maintenance"][1] = files["maintenance"][1].replace(",0.5,", ",999999999999,")
+    files["drivers"].append(files["drivers"][1].replace("1,D-1", "two,D-2"))
+    issues = by_key(quality_issues(spark, write_folder(tmp_path / "raw", files, manifest_of(files))), "check_id")
+    assert {check_id: (issue["severity"], issue["sample_values"]) for check_id, issue in issues.items()} == {
+        "ragged_record.customers": ("error", [files["customers"][2]]),
+        "unfitting_value.maintenance.downtime_hours": ("error", ["999999999999"]),
+        "unparsable_value.drivers.driver_id": ("error", ["two"]),
+        "missing_primary_key.drivers.driver_id": ("critical", []),
+        "missing_required_value.drivers.driver_id": ("error", []),
+    }
+
+
+@pytest.mark.parametrize("skip_quality", [False, True])
+def test_whatever_passes_the_gate_is_built_with_its_period(spark, tmp_path, skip_quality):
+    files = clean_files()
+    files["customers"][2] = files["customers"][2].replace("2023-01-01,,48,", "2023-01-01,NA,48.0,")
+    files["routes"] = [",".join(["remark", *reversed(line.split(","))]) for line in files["routes"]]
+    files["route_events"][1] = files["route_events"][1].replace(":00Z", ":00.25Z") + "NA"
+    manifest = manifest_of(files).replace('"RUB"', '"RUB", "start_date": "2031-02-01", "months": 3')
+    target = str(tmp_path / "warehouse")
+    build(spark, write_folder(tmp_path / "raw", files, manifest), target, skip_quality=skip_quality)
+    stored = Warehouse.open(spark, target)
+    assert by_key(stored.table("customers"), "customer_id")[2] == customer(2)
+    first_event = by_key(stored.table("route_events"), "event_id")[1]
+    assert (first_event["event_at"].microsecond, first_event["notes_code"]) == (250_000, "NA")
+    assert stored.period == Period(date(2031, 2, 1), 3)
+    if skip_quality:
+        eda_run(spark, target, str(tmp_path / "explored"))
+        vehicles = spark.read.parquet(str(current_output(spark, tmp_path / "explored") / "vehicles.parquet"))
+        assert vehicles.first().vehicle_age_years == 11
+
+
+def test_a_manifest_may_repeat_a_key_but_not_run_on(spark, tmp_path):
+    (repeating, first), (running_on, second) = (as_export(number, clean_files()) for number in (1, 2))
+    repeating[0]["metadata_json"] = repeating[0]["metadata_json"].replace('"RUB"', '"XTS", "currency_code": "RUB"')
+    running_on[0]["metadata_json"] += ', "end of manifest"] junk'
+    folder = write_tables(tmp_path, {"exports": repeating + running_on, "export_lines": first + second})
+    findings = export_metadata_check(spark, folder).select("export_id", "issue_type")
+    assert findings.collect() == [(2, "unreadable_metadata")]
+    outcomes = by_key(export_strict_load(spark, folder), "export_id")
+    assert [outcomes[number]["outcome"] == "loaded" for number in (1, 2)] == [True, False]
+
+
 def test_the_gate_writes_findings_and_a_summary_per_export(spark, tmp_path):
     good, bad = as_export(1, clean_files()), as_export(2, clean_files() | {"routes": clean_files()["routes"][:1]})
     folder = write_tables(tmp_path / "in", {"exports": good[0] + bad[0], "export_lines": good[1] + bad[1]})

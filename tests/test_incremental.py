@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from fleetmart.marts import tables
 from fleetmart.marts.dataset import Dataset
 from fleetmart.plans.refresh import RouteDayMart
+from fleetmart.sources import upserts
 from fleetmart.sources.schema import DELIVERIES, ROUTE_EVENTS
 from fleetmart.sources.upserts import UpsertTable
 from fleetmart.streaming import incidents, screening
@@ -155,3 +156,40 @@ def test_a_merge_rewrites_only_the_touched_days_even_after_a_stop(spark, tmp_pat
     rebuilt = tables.route_daily(data.trips)
     assert_same_rows(mart.read().select(rebuilt.columns), (row.values() for row in records(rebuilt)))
     assert [spark.read.parquet(f"{version.path}/rows").count() for version in mart.days.folder.versions()] == [3, 3]
+
+
+@pytest.fixture
+def parts_read(monkeypatch) -> dict[str, set[str]]:
+    """With ten ids to a part, the parts that are read from now on, by the name of their table's folder."""
+    monkeypatch.setattr(upserts, "IDS_PER_PART", 10)
+    read, seen = UpsertTable.read, defaultdict(set)
+
+    def watched(table, near=None):
+        rows = read(table, near)
+        seen[Path(table.folder.root).name].update(Path(path).parent.name for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "read", watched)
+    return seen
+
+
+def test_a_merge_of_one_event_reads_one_part_of_each_table(spark, tmp_path, parts_read):
+    numbers = range(1, 45)
+    sources = {"vehicles": [vehicle(1)], "freight_orders": list(map(order, numbers))}
+    sources |= {"deliveries": list(map(delivery, numbers)), "route_events": [event(n, n) for n in numbers]}
+    data, mart = Dataset(reader_of(spark, sources)), RouteDayMart(spark, str(tmp_path))
+    mart.merge(data.journeys, data.loaded("route_events").where("event_id <> 25"), "history")
+    mart.merge(data.journeys.limit(0), data.loaded("route_events").where("event_id = 25"), "late")
+    tables_read = ["journey_days", "journeys", "events", "route_days"]
+    assert {name: len(parts) for name, parts in parts_read.items()} == dict.fromkeys(tables_read, 1)
+    rebuilt = tables.route_daily(data.trips)
+    assert_same_rows(mart.read().select(rebuilt.columns), (row.values() for row in records(rebuilt)))
+
+
+def test_a_micro_batch_reads_only_the_deliveries_near_its_events(spark, tmp_path, parts_read):
+    feed = read_feed(spark, land(tmp_path / "landing", "route_events", [event(1, 25)]), "route_events")
+    deliveries = as_frame(spark, "deliveries", list(map(delivery, range(100))))
+    orders = as_frame(spark, "freight_orders", list(map(order, range(100))))
+    incidents.follow_route_day_costs(feed, deliveries, orders, str(tmp_path)).awaitTermination()
+    assert list(parts_read.values()) == [{"_part=2"}]
+    assert incidents.route_day_costs(spark, str(tmp_path)).read().count() == 1

@@ -7,7 +7,7 @@ import pytest
 
 from fleetmart.errors import InputError, ParameterError, TargetError
 from fleetmart.sources import files
-from fleetmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_root
+from fleetmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_root, workspace
 from fleetmart.sources.upserts import UpsertTable
 from fleetmart.sources.versions import VersionedFolder
 
@@ -53,15 +53,34 @@ def test_foreign_files_need_force_and_are_never_touched(spark, tmp_path):
 
 
 def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), ["key"], max_pending=2), {}
+    table, expected = UpsertTable(spark, str(tmp_path), ["key"], "key DIV 10", max_pending=2), {}
     for batch in range(6):
         changed = {key: batch for key in range(batch, batch + 3) if batch != 4}
         table.upsert(spark.createDataFrame(changed.items(), "key int, value int").coalesce(1), f"day-{batch}")
         table.upsert(spark.createDataFrame([(0, -1)], "key int, value int"), "day-0")
         expected |= changed
         assert sorted(table.read().collect()) == sorted(expected.items())
-    kinds = [version.label.partition("-")[0] for version in table.folder.versions()]
-    assert kinds == ["snapshot", "changes", "changes"] * 2
+    written = [spark.read.schema("key int").parquet(f"{each.path}/rows").count() for each in table.folder.versions()]
+    assert written == [3, 3, 3, 6, 0, 3]
+
+
+def test_only_crowded_parts_are_rewritten_and_only_wanted_ones_read(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], "id DIV 10", max_pending=1)
+    table.upsert(spark.range(30).selectExpr("id", "0 AS value"), "all")
+    for value in (1, 2):
+        table.upsert(spark.range(1).selectExpr("id", f"{value} AS value"), str(value))
+    assert spark.read.parquet(f"{table.folder.current()}/rows").count() == 10
+    assert dict(table.read().collect()) == dict.fromkeys(range(30), 0) | {0: 2}
+    assert dict(table.read(near=spark.range(25, 50)).collect()) == dict.fromkeys(range(20, 30), 0)
+    assert table.read(near=spark.range(0)).collect() == []
+
+
+def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), workspace(spark) as keep:
+        passing, lasting = keep(spark.range(3)), materialize(spark.range(3))
+        raise ZeroDivisionError
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == 3
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
