@@ -16,20 +16,44 @@ from fleetmart.sources.scratch import materialize
 
 # Repeated ids are critical once they make up this share of a table.
 CRITICAL_DUPLICATE_SHARE = "0.05"
+_WIDESPREAD = f"issue_type = 'duplicate_primary_key' AND affected_rows >= {CRITICAL_DUPLICATE_SHARE} * table_rows"
 
 BUSINESS_KEYS = [(table, key) for table in SOURCES.values() for key in table.business_keys]
 FOREIGN_KEYS = [(table, field) for table in SOURCES.values() for field in table.foreign_keys]
 _LINKED_VALUE = ["link_no", "key_value"]
 
 
-def duplicate_ids(raw: TableReader) -> DataFrame:
-    """One finding per id that occurs in several rows of a table, all of which count. All tables share a shuffle."""
-    ids = union_all(
-        project(raw(table.name), table_no=str(number), record_id=table.id)
-        for number, table in enumerate(SOURCES.values())
+def _id_counts(raw: TableReader) -> DataFrame:
+    """How often each id, or null, occurs in each table. All tables share a shuffle."""
+    numbered = enumerate(SOURCES.values())
+    return fold_copies(union_all(project(raw(t.name), table_no=str(number), record_id=t.id) for number, t in numbered))
+
+
+def id_summary(raw: TableReader) -> DataFrame:
+    """The tally of null, non-positive and repeated ids, from one count per id that also gives the tables' sizes."""
+    conditions = {
+        "missing_primary_key": "record_id IS NULL",
+        "non_positive_primary_key": "record_id <= 0",
+        "duplicate_primary_key": "record_id IS NOT NULL AND occurrences > 1",
+        "any": "true",
+    }
+    issue_types = ", ".join(f"IF({condition}, {quote(name)}, NULL)" for name, condition in conditions.items())
+    labelled = derive(_id_counts(raw), issue_type=f"explode(array({issue_types}))").where("issue_type IS NOT NULL")
+    anonymous = labelled.withColumn("record_id", F.expr("IF(issue_type = 'any', NULL, record_id)"))
+    tallies = tally(anonymous, "table_no", "issue_type")
+    return project(
+        derive(tallies, table_rows="max(affected_rows) OVER (PARTITION BY table_no)").where("issue_type <> 'any'"),
+        f"{pick('table_no', map(quote, SOURCES))} AS table_name",
+        "issue_type",
+        f"IF(issue_type = 'missing_primary_key' OR {_WIDESPREAD}, '{CRITICAL}', '{ERROR}') AS severity",
+        *("affected_rows", "sample_ids"),
     )
+
+
+def duplicate_ids(raw: TableReader) -> DataFrame:
+    """One finding per id that occurs in several rows of a table, all of which count."""
     return derive(
-        fold_copies(ids.where("record_id IS NOT NULL")).where("occurrences > 1"),
+        _id_counts(raw).where("record_id IS NOT NULL AND occurrences > 1"),
         check_name="'dq_primary_key'",
         table_name=pick("table_no", map(quote, SOURCES)),
         column_name=pick("table_no", (quote(table.id) for table in SOURCES.values())),
@@ -42,8 +66,7 @@ def escalate_duplicate_ids(tallies: DataFrame, raw: TableReader) -> DataFrame:
     """Raise the severity of tallied duplicate ids where they are a large share of their table."""
     rows = union_all(project(raw(name), table_name=quote(name)) for name in SOURCES)
     sizes = F.broadcast(aggregate(rows, ["table_name"], table_rows="count(*)"))
-    widespread = f"issue_type = 'duplicate_primary_key' AND affected_rows >= {CRITICAL_DUPLICATE_SHARE} * table_rows"
-    severity = F.expr(f"if({widespread}, {quote(CRITICAL)}, severity)")
+    severity = F.expr(f"if({_WIDESPREAD}, {quote(CRITICAL)}, severity)")
     return tallies.join(sizes, "table_name", "left").withColumn("severity", severity).select(*tallies.columns)
 
 

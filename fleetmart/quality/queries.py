@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.frames import union_all
 from fleetmart.marts.dataset import Dataset
-from fleetmart.quality import consistency, keys, profiles, row_rules, timelines
+from fleetmart.quality import consistency, constraints, keys, profiles, row_rules, timelines
 from fleetmart.quality.findings import listing, tally
 from fleetmart.quality.row_rules import row_findings
 from fleetmart.sources.parquet import table_reader
+from fleetmart.sources.period import Period, observed_period
 from fleetmart.sources.scratch import materialize
 
 
 def dq_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and non-positive ids in every source."""
-    raw = table_reader(spark, data_dir)
-    findings = union_all([row_findings(raw, row_rules.id_rules), keys.duplicate_ids(raw)])
-    return keys.escalate_duplicate_ids(tally(findings, "table_name", "issue_type", "severity"), raw)
+    return keys.id_summary(table_reader(spark, data_dir))
 
 
 def dq_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +108,12 @@ def assignment_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.conflict_groups(Dataset.from_folder(spark, data_dir).loaded("deliveries"))
 
 
+def dq_model_constraints(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Rows that break further rules of the data model, such as overlapping visits and orders never carried out."""
+    findings = constraints.broken_constraints(table_reader(spark, data_dir), period or observed_period(spark, data_dir))
+    return listing(findings, "table_name", "record_id", "issue_type")
+
+
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of required values present, per table, for delivered deliveries and overall."""
     return profiles.completeness(table_reader(spark, data_dir))

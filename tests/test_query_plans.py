@@ -42,3 +42,11 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of("dq_breakdown_repair")
     assert "EqualTo(event_type,breakdown)" in plan
     assert "ReadSchema: struct<delivery_id:bigint,vehicle_id:bigint>" in plan
+
+
+def test_route_days_load_events_and_deliveries_without_sorting_them(plan_of):
+    assert "SortAggregate" not in plan_of("mart_route_daily")
+
+
+def test_all_checks_of_ids_share_one_scan_per_table(plan_of):
+    assert plan_of("dq_primary_key").count("ReadSchema") == 8
