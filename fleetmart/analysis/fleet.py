@@ -12,11 +12,12 @@ from fleetmart.functions.times import (
     start_of_business_day,
 )
 from fleetmart.marts.measures import breakdown_rates, summarize
-from fleetmart.operators.intervals import without_overlaps
+from fleetmart.operators.intervals import overlap_join, without_overlaps
 from fleetmart.operators.joins import lookup
 from fleetmart.operators.ordered import in_order
+from fleetmart.sources.period import Period
+from fleetmart.sources.scratch import materialize
 
-OBSERVATION_YEAR = 2024
 SERVICE_AGE_BAND_DAYS = 30
 
 _AGE_BAND = """
@@ -32,7 +33,7 @@ _RATES = breakdown_rates("sum(breakdown_count)", "sum(actual_distance_km)", "sum
 _WORKSHOP_BURDEN = {"maintenance_cost": total("maintenance_cost"), "downtime_hours": total("downtime_hours")}
 
 
-def by_vehicle(vehicle_months: DataFrame, vehicles: DataFrame, observation_year: int = OBSERVATION_YEAR) -> DataFrame:
+def by_vehicle(vehicle_months: DataFrame, vehicles: DataFrame, observation_year: int) -> DataFrame:
     """One scorecard per known vehicle with a vehicle month. Monthly means are weighted by their trips."""
     figures = aggregate(
         vehicle_months,
@@ -139,33 +140,64 @@ def _split_by_month(spans: DataFrame) -> DataFrame:
     )
 
 
-def downtime_by_month(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """The share of the fleet's hours spent in the workshop, per business month from the first visit to the last.
+def _within(spans: DataFrame, period: Period) -> DataFrame:
+    """The parts of spans that lie in a period."""
+    ends = {"starts_at": f"greatest(starts_at, {period.starts_at})", "ends_at": f"least(ends_at, {period.ends_at})"}
+    return project(spans, "* EXCEPT (starts_at, ends_at)", **ends).where("starts_at < ends_at")
 
-    The fleet is every vehicle that isn't retired, available at all hours; the sources don't say when a vehicle
-    was bought or retired. Downtime runs from a visit's start to its completion. It is split at month ends, and
-    visits that overlap count once, so the rate never exceeds 1. Cancelled and unfinished visits add nothing.
-    """
-    fleet = vehicles.where("service_status <> 'retired'").select("vehicle_id")
+
+def _hours_by_month(spans: DataFrame, vehicles: str, hours: str) -> DataFrame:
+    """Per business month, the vehicles that spans belong to and the hours that they last, under the given names."""
+    in_month = micros_between("greatest(starts_at, month_starts_at)", "least(ends_at, month_ends_at)")
+    summed = ratio(f"sum(CAST({in_month} AS DECIMAL(18,0)))", str(MICROS_PER_HOUR))
+    figures = {vehicles: "count(DISTINCT vehicle_id)", hours: summed}
+    return aggregate(_split_by_month(spans), ["calendar_month"], **figures)
+
+
+def _workshop_stays(maintenance: DataFrame, period: Period) -> DataFrame:
+    """The time that each vehicle spent in the workshop, no moment twice. Cancelled and open visits add nothing."""
     finished = maintenance.where("maintenance_status <> 'cancelled' AND completed_at > started_at")
     visits = project(finished, "vehicle_id", "maintenance_id", starts_at="started_at", ends_at="completed_at")
-    stays = without_overlaps(lookup(visits, fleet, "vehicle_id"), ["vehicle_id"], "maintenance_id")
+    return without_overlaps(_within(visits, period), ["vehicle_id"], "maintenance_id")
 
-    in_month = micros_between("greatest(starts_at, month_starts_at)", "least(ends_at, month_ends_at)")
-    lost = aggregate(
-        _split_by_month(stays),
-        ["calendar_month"],
-        serviced_vehicles="count(DISTINCT vehicle_id)",
-        downtime_hours=ratio(f"sum(CAST({in_month} AS DECIMAL(18,0)))", str(MICROS_PER_HOUR)),
-    )
-    period = aggregate(stays, [], starts_at="min(starts_at)", ends_at="max(ends_at)")
-    calendar = _split_by_month(period).withColumn("fleet_vehicles", fleet.groupBy().count().scalar())
+
+def _downtime_rates(available: DataFrame, stays: DataFrame) -> DataFrame:
+    lost = _hours_by_month(stays, "serviced_vehicles", "downtime_hours")
     return project(
-        calendar.join(lost, "calendar_month", "left").fillna(0, ["serviced_vehicles", "downtime_hours"]),
-        "calendar_month",
-        "fleet_vehicles",
-        "serviced_vehicles",
-        "downtime_hours",
-        available_hours=f"{micros_between('month_starts_at', 'month_ends_at')} / {MICROS_PER_HOUR} * fleet_vehicles",
+        available.join(lost, "calendar_month", "left").fillna(0, ["serviced_vehicles", "downtime_hours"]),
+        *("calendar_month", "fleet_vehicles", "serviced_vehicles", "downtime_hours", "available_hours"),
         maintenance_downtime_rate=ratio("downtime_hours", "available_hours"),
     )
+
+
+def downtime_by_month(maintenance: DataFrame, vehicles: DataFrame, period: Period = Period()) -> DataFrame:
+    """The share of the fleet's hours spent in the workshop, per business month of the observed period.
+
+    The fleet is every vehicle that isn't retired, available at all hours. Downtime runs from a visit's start to its
+    completion. It is split at month ends, and visits that overlap count once, so the rate never exceeds 1.
+    """
+    fleet = vehicles.where("service_status <> 'retired'").select("vehicle_id")
+    whole = aggregate(fleet, [], fleet_vehicles="count(*)", starts_at=period.starts_at, ends_at=period.ends_at)
+    observed = micros_between("greatest(starts_at, month_starts_at)", "least(ends_at, month_ends_at)")
+    available = derive(_split_by_month(whole), available_hours=f"{observed} / {MICROS_PER_HOUR} * fleet_vehicles")
+    return _downtime_rates(available, _workshop_stays(lookup(maintenance, fleet, "vehicle_id"), period))
+
+
+def registered_downtime_by_month(
+    maintenance: DataFrame, fleet_periods: DataFrame, vehicles: DataFrame, period: Period = Period()
+) -> DataFrame:
+    """The same share, counting for each known vehicle only the business days on which the fleet register lists it.
+
+    Entries that overlap count once, and workshop time on other days is left out. A month without any has no row.
+    """
+    entries = project(
+        lookup(fleet_periods, vehicles.select("vehicle_id"), "vehicle_id"),
+        *("vehicle_id", "period_id"),
+        starts_at=start_of_business_day("entered_on"),
+        ends_at=start_of_business_day("left_on"),
+    )
+    listed = materialize(without_overlaps(_within(entries, period), ["vehicle_id"], "period_id"))
+    stays = materialize(derive(_workshop_stays(maintenance, period), came_at="starts_at", went_at="ends_at"))
+    both = overlap_join(stays, derive(listed, entered_at="starts_at", left_at="ends_at"), "vehicle_id")
+    shared = project(both, "vehicle_id", starts_at="greatest(came_at, entered_at)", ends_at="least(went_at, left_at)")
+    return _downtime_rates(_hours_by_month(listed, "fleet_vehicles", "available_hours"), shared)

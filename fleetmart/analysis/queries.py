@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.analysis import conditions, dashboards, distributions, fleet, incidents, rankings, summaries
+from fleetmart.analysis import breakdowns, conditions, dashboards, distributions, fleet, incidents, rankings, summaries
 from fleetmart.marts.dataset import Dataset
+from fleetmart.operators.copies import loaded_rows
+from fleetmart.sources.period import Period, observed_period
+from fleetmart.sources.schema import FLEET_PERIODS
 
 
 def calendar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +25,12 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.by_route(data.trips, data.loaded("routes"))
 
 
+def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service and profit by origin region and by destination region, with sample size and uncertainty."""
+    data = Dataset.from_folder(spark, data_dir)
+    return summaries.by_region(data.trips, data.loaded("routes"))
+
+
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scorecard per customer, with a band that says how far its sample can be trusted."""
     data = Dataset.from_folder(spark, data_dir)
@@ -74,7 +83,7 @@ def event_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reliability scorecard per vehicle, with rates weighted by exposure."""
     data = Dataset.from_folder(spark, data_dir)
-    return fleet.by_vehicle(data.vehicle_months, data.loaded("vehicles"))
+    return fleet.by_vehicle(data.vehicle_months, data.loaded("vehicles"), observed_period(spark, data_dir).start.year)
 
 
 def fleet_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +103,31 @@ def breakdowns_by_service_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.breakdowns_by_days_since_service(data.trips, data.loaded("maintenance"))
 
 
-def maintenance_downtime_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the fleet's available hours lost to maintenance in each business month."""
+def breakdown_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each breakdown with the repair that followed it, and the hours until that began and ended."""
     data = Dataset.from_folder(spark, data_dir)
-    return fleet.downtime_by_month(data.loaded("maintenance"), data.loaded("vehicles"))
+    broken = breakdowns.trip_breakdowns(data.journeys, data.classified_events)
+    return breakdowns.recovery_times(broken, data.loaded("maintenance"))
+
+
+def breakdown_survival(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """How long vehicles of each type run after maintenance without a breakdown, within the observed period."""
+    data, period = Dataset.from_folder(spark, data_dir), period or observed_period(spark, data_dir)
+    broken = breakdowns.trip_breakdowns(data.journeys, data.classified_events)
+    return breakdowns.survival_after_service(broken, data.loaded("maintenance"), data.loaded("vehicles"), period)
+
+
+def maintenance_downtime_rate(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The share of the fleet's available hours lost to maintenance in each business month of the observed period."""
+    data, period = Dataset.from_folder(spark, data_dir), period or observed_period(spark, data_dir)
+    return fleet.downtime_by_month(data.loaded("maintenance"), data.loaded("vehicles"), period)
+
+
+def registered_fleet_downtime(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The monthly downtime rate over just the days on which the fleet register lists each vehicle."""
+    data, period = Dataset.from_folder(spark, data_dir), period or observed_period(spark, data_dir)
+    register = loaded_rows(data.raw("fleet_periods"), FLEET_PERIODS)
+    return fleet.registered_downtime_by_month(data.loaded("maintenance"), register, data.loaded("vehicles"), period)
 
 
 def profitability_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

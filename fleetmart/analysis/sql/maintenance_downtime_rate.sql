@@ -15,14 +15,7 @@ WITH fleet AS (
     SELECT first_day::DATE AS calendar_month,
         timezone('UTC', timezone('Europe/Moscow', first_day)) AS opens,
         timezone('UTC', timezone('Europe/Moscow', first_day + INTERVAL 1 MONTH)) AS closes
-    FROM (
-        SELECT unnest(range(
-            date_trunc('month', timezone('Europe/Moscow', timezone('UTC', min(since)))),
-            timezone('Europe/Moscow', timezone('UTC', max(till))),
-            INTERVAL 1 MONTH
-        )) AS first_day
-        FROM stays
-    )
+    FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) AS observed(first_day)
 ), lost AS (
     SELECT calendar_month,
         (SELECT count(*) FROM fleet) AS fleet_vehicles,
@@ -36,5 +29,5 @@ WITH fleet AS (
 )
 SELECT * EXCLUDE (month_hours),
     month_hours * fleet_vehicles AS available_hours,
-    downtime_hours / available_hours AS maintenance_downtime_rate
+    downtime_hours / nullif(available_hours, 0) AS maintenance_downtime_rate
 FROM lost

@@ -80,6 +80,20 @@ def by_route(trips: DataFrame, routes: DataFrame) -> DataFrame:
     return routes.select("route_id", "route_code", "origin_region", "destination_region").join(figures, "route_id")
 
 
+def by_region(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Service and profit of the trips on known routes, once by origin region and once by destination region."""
+    keys = ["dimension", "region"]
+    ends = fan_out(keys, [("'origin'", "origin_region"), ("'destination'", "destination_region")])
+    placed = lookup(trips, routes.selectExpr("route_id", ends), "route_id")
+    measures = (
+        *("deliveries_count", "delivered_count", "complete_financial_count", "on_time_delivery_rate"),
+        *("on_time_margin_of_error", "median_delay_minutes", "p90_delay_minutes", "failed_delivery_rate"),
+        *("total_net_revenue", "total_delivery_profit", "group_margin_pct", "loss_amount"),
+    )
+    reach = {"routes_count": "count(DISTINCT route_id)", "customers_count": "count(DISTINCT customer_id)"}
+    return summarize(placed, keys, *measures, **reach).select(*keys, *reach, *measures)
+
+
 def by_customer(
     trips: DataFrame, orders: DataFrame, customers: DataFrame, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
@@ -115,17 +129,15 @@ def by_customer(
 
 def by_driver(trips: DataFrame, drivers: DataFrame, min_group_size: int = MIN_GROUP_SIZE) -> DataFrame:
     """One scorecard per known driver, also without trips, with the uncertainty of the on-time rate beside it."""
-    others = ("p90_delay_minutes", "failed_delivery_rate", "group_margin_pct")
+    others = ("on_time_margin_of_error", "p90_delay_minutes", "failed_delivery_rate", "group_margin_pct")
     counts = ["deliveries_count", "delivered_count"]
     figures = summarize(trips, ["driver_id"], *counts, "on_time_delivery_rate", *others)
-    variance = ratio("on_time_delivery_rate * (1 - on_time_delivery_rate)", "delivered_count")
     return project(
         drivers.join(figures, "driver_id", "left").fillna(0, counts),
         "driver_id",
         "driver_code",
         *counts,
         "on_time_delivery_rate",
-        f"1.96D * sqrt({variance}) AS on_time_margin_of_error",
         *others,
         small_sample=f"deliveries_count < {min_group_size}",
     )

@@ -262,4 +262,17 @@ SCENARIO_ASSUMPTIONS = Table(
     ),
 )
 
-TABLES = SOURCES | {table.name: table for table in (EXPORTS, EXPORT_LINES, ACTION_CARDS, SCENARIO_ASSUMPTIONS)}
+# The fleet register: a vehicle belongs to the fleet from `entered_on` up to `left_on`, or without end.
+FLEET_PERIODS = Table(
+    "fleet_periods",
+    (
+        Field("period_id", "bigint"),
+        Field("vehicle_id", "bigint", parent="vehicles"),
+        Field("entered_on", "date"),
+        Field("left_on", "date", optional=True),
+    ),
+)
+
+TABLES = SOURCES | {
+    table.name: table for table in (EXPORTS, EXPORT_LINES, ACTION_CARDS, SCENARIO_ASSUMPTIONS, FLEET_PERIODS)
+}
