@@ -4,6 +4,7 @@ import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from fleetmart.quality.findings import ERROR, MAX_SAMPLES, SEVERITIES
 from fleetmart.quality.row_rules import AS_OF_YEAR
 from fleetmart.session import build_session
 from fleetmart.sources.csv_folder import load_csv_folder
+from fleetmart.sources.period import Period
 from fleetmart.sources.versions import VersionedFolder
 from fleetmart.warehouse.audit import audit
 from fleetmart.warehouse.stored import Warehouse
@@ -27,7 +29,7 @@ _SWITCHES = {
     "--force": "write a new version although the output already has one",
     "--skip-quality": "load what is usable without asking for a clean quality status",
     "--json-profiles": "write the column profiles as JSON too",
-    "--single-line": "no value holds a line break, so large files can be split",
+    "--single-line": "no value holds a line break, which saves one pass over the files",
     "--validate-only": "only compare the existing publication with the warehouse",
 }
 
@@ -70,7 +72,8 @@ def _load_exports(spark: SparkSession, args: Namespace) -> int:
 
 def _build(spark: SparkSession, args: Namespace) -> int:
     """Build the warehouse from a Parquet or CSV folder."""
-    return _show(warehouse.build(spark, args.input, args.target, args.force, args.skip_quality))
+    period = Period(args.start_date, args.months) if args.start_date else None
+    return _show(warehouse.build(spark, args.input, args.target, args.force, args.skip_quality, period))
 
 
 def _info(spark: SparkSession, args: Namespace) -> int:
@@ -93,7 +96,8 @@ def _baseline(spark: SparkSession, args: Namespace) -> int:
 
 def _explore(spark: SparkSession, args: Namespace) -> int:
     """Write the twelve summary tables and twelve rankings."""
-    return _show(exploration.eda_run(spark, args.warehouse, args.output, args.top_n, args.min_group_size))
+    parameters = (args.top_n, args.min_group_size, args.observation_year)
+    return _show(exploration.eda_run(spark, args.warehouse, args.output, *parameters))
 
 
 def _hypotheses(spark: SparkSession, args: Namespace) -> int:
@@ -102,6 +106,11 @@ def _hypotheses(spark: SparkSession, args: Namespace) -> int:
     return _show(hypotheses.hypothesis_run(spark, args.warehouse, args.output, *parameters))
 
 
+def _secondary(spark: SparkSession, args: Namespace) -> int:
+    """Estimate the associations that are documented but not pre-registered."""
+    return _show(hypotheses.secondary_hypotheses_run(spark, args.warehouse, args.output, args.force))
+
+
 def _evidence(spark: SparkSession, args: Namespace) -> int:
     """Check that stored test results still match the frozen evidence."""
     return _show(decisions.check_stored_evidence(spark, args.results).withColumnRenamed("gate_passed", "passed"))
@@ -151,7 +160,9 @@ def _parser() -> ArgumentParser:
     command("load-csv", _load_csv, ["--input", "--output"], ["--single-line", "--force"])
     command("check-exports", _check_exports, ["--input", "--output"])
     command("load-exports", _load_exports, ["--input", "--output"])
-    command("build", _build, ["--input", "--target"], ["--force", "--skip-quality"])
+    building = command("build", _build, ["--input", "--target"], ["--force", "--skip-quality"])
+    building.add_argument("--start-date", type=date.fromisoformat, help="of the period; by default, the manifest's")
+    building.add_argument("--months", type=int, default=Period.months, help="the period's length from --start-date")
     command("info", _info, ["--warehouse"])
     command("validate", _validate, ["--warehouse"])
     command("baseline", _baseline, ["--warehouse"])
@@ -159,11 +170,13 @@ def _parser() -> ArgumentParser:
     exploring = command("explore", _explore, ["--warehouse", "--output"])
     exploring.add_argument("--top-n", type=int, default=rankings.TOP_N)
     exploring.add_argument("--min-group-size", type=int, default=summaries.MIN_GROUP_SIZE)
+    exploring.add_argument("--observation-year", type=int, help="for vehicle ages; by default, the warehouse's")
 
     testing = command("hypotheses", _hypotheses, ["--warehouse", "--output"], ["--force"])
     testing.add_argument("--alpha", type=float, default=protocol.ALPHA)
     testing.add_argument("--min-group-size", type=int, default=protocol.MIN_CUSTOMER_TRIPS)
     testing.add_argument("--hypotheses", nargs="+", default=list(protocol.QUESTIONS))
+    command("secondary", _secondary, ["--warehouse", "--output"], ["--force"])
     command("evidence", _evidence, ["--results"])
 
     recommending = command("recommend", _recommend, ["--input", "--output"], ["--force"])

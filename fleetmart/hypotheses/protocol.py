@@ -54,6 +54,14 @@ def risk_difference_matters(hypothesis_id: str, difference: float | None) -> boo
     return size >= PRACTICAL_RISK_DIFFERENCE[hypothesis_id]
 
 
+def rate_ratio_matters(rate_ratio: float | None) -> bool:
+    return rate_ratio is not None and not 1 - PRACTICAL_RATE_CHANGE < rate_ratio < 1 + PRACTICAL_RATE_CHANGE
+
+
+def lost_profit_matters(profit_effect: float | None) -> bool:
+    return profit_effect is not None and profit_effect <= -PRACTICAL_PROFIT_DIFFERENCE
+
+
 class Contrast(NamedTuple):
     """A yes-or-no outcome compared between the two sides of a flag, over the trips whose outcome is known."""
 

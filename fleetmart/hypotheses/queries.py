@@ -9,8 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.functions.frames import union_all
 from fleetmart.hypotheses import customers, fallback, feasibility, protocol, regressions, resampling, unadjusted
 from fleetmart.hypotheses.samples import stored_months, stored_trips, with_exposures
+from fleetmart.hypotheses.shrinkage import shrunk_customer_effects
 from fleetmart.hypotheses.tables import (
     INTERVAL,
     FitsByHypothesis,
@@ -36,10 +38,14 @@ def _model_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset.from_folder(spark, data_dir).model_trips
 
 
+def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str | None) -> None:
+    with VersionedFolder(spark, output_dir or scratch_folder(spark, "models")).new_version() as version:
+        write_csv_tables(tables, version.path)
+
+
 def _write_models(spark: SparkSession, fits: FitsByHypothesis, output_dir: str | None) -> None:
     tables = {"coefficients": coefficient_table(spark, fits), "diagnostics": diagnostic_table(spark, fits)}
-    with VersionedFolder(spark, output_dir or scratch_folder(spark, "models")).new_version() as version:
-        write_csv_tables({name: rows.coalesce(1) for name, rows in tables.items()}, version.path)
+    _write_tables(spark, {name: rows.coalesce(1) for name, rows in tables.items()}, output_dir)
 
 
 def hypothesis_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +205,20 @@ def customer_effects_joint_test(spark: SparkSession, data_dir: str) -> DataFrame
     return customers.joint_tests(customers.fit_both_samples(_large_customer_trips(spark, data_dir)))
 
 
+def customer_model_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every coefficient of the customer profit model, controls included, with and without the extreme profits."""
+    fits = customers.fit_both_samples(_large_customer_trips(spark, data_dir))
+    coefficients = union_all(fit.coefficients() for fit in fits)
+    diagnostics = diagnostic_table(spark, {"H5": [each.fit for each in fits]}).coalesce(1)
+    _write_tables(spark, {"coefficients": coefficients, "diagnostics": diagnostics}, output_dir)
+    return coefficients
+
+
+def customer_profit_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's mix-adjusted profit, steadied by its sample size so that small and large ones compare."""
+    return shrunk_customer_effects(_model_trips(spark, data_dir))
+
+
 def route_residual_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes that stay unusually late after road incidents are accounted for: a sign of wrong planned times."""
     trips = stored_trips(_model_trips(spark, data_dir), [protocol.ROUTE_RESIDUALS])

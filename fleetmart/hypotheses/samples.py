@@ -10,12 +10,13 @@ from fleetmart.operators.quantiles import central_range
 from fleetmart.sources.scratch import materialize
 from fleetmart.stats.design import Model
 
+WITHIN_LOAD_TOLERANCE = (
+    f"capacity_kg <> 0 AND NOT {quotient_exceeds('cargo_weight_kg', 'capacity_kg', OVERLOAD_TOLERANCE)}"
+)
 _DERIVED = {
     "is_express": "priority = 'express'",
     "log_loading_minutes": "log1p(greatest(loading_delay_minutes, 0))",
-    "within_load_tolerance": (
-        f"capacity_kg <> 0 AND NOT {quotient_exceeds('cargo_weight_kg', 'capacity_kg', OVERLOAD_TOLERANCE)}"
-    ),
+    "within_load_tolerance": WITHIN_LOAD_TOLERANCE,
 }
 
 

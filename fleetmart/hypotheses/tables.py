@@ -4,8 +4,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.functions.frames import small_frame
+from fleetmart.functions.frames import project, small_frame
+from fleetmart.functions.text import quote
 from fleetmart.hypotheses.protocol import MAX_CONDITION_NUMBER, MIN_EVENTS_PER_PARAMETER
+from fleetmart.stats.fixed_effects import GroupEffects
 from fleetmart.stats.results import Fit
 
 FitsByHypothesis = Mapping[str, Iterable[Fit]]
@@ -39,6 +41,17 @@ def coefficient_table(spark: SparkSession, fits: FitsByHypothesis) -> DataFrame:
     return small_frame(spark, records, f"{keys}, scale string, estimate double, {INTERVAL}, p_value double")
 
 
+def absorbed_coefficient_table(hypothesis_id: str, effects: GroupEffects) -> DataFrame:
+    """The further rows of `coefficient_table` for the levels that a model absorbed, of which there may be many."""
+    return project(
+        effects.coefficients().where(f"term = {quote(effects.absorbed.factor)}"),
+        f"{quote(hypothesis_id)} AS hypothesis_id",
+        f"{quote(effects.fit.model.name)} AS model_name",
+        "term || '[' || level || ']' AS term",
+        *("'difference' AS scale", "estimate", "ci_low", "ci_high", "p_value"),
+    )
+
+
 def is_stable(fit: Fit) -> bool:
     """Whether a model was fitted, on a well-conditioned design, with enough events for its parameters."""
     enough_events = fit.events is None or fit.events_per_parameter >= MIN_EVENTS_PER_PARAMETER
@@ -51,7 +64,7 @@ def diagnostic_table(spark: SparkSession, fits: FitsByHypothesis) -> DataFrame:
         {
             "hypothesis_id": hypothesis_id,
             "model_name": fit.model.name,
-            "parameter_count": len(fit.terms),
+            "parameter_count": fit.parameter_count,
             "condition_number": fit.condition_number,
             "events_per_parameter": fit.events_per_parameter,
             "dispersion": fit.extras.get("dispersion"),

@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,11 +11,11 @@ from pytest import approx
 
 from fleetmart import equivalent_sql
 from fleetmart.errors import ParameterError, TargetError
-from fleetmart.hypotheses import fallback, protocol, queries, verdicts
+from fleetmart.hypotheses import customers, fallback, protocol, queries, regressions, verdicts
 from fleetmart.hypotheses.samples import stored_trips
 from fleetmart.marts.dataset import Dataset
-from fleetmart.plans.decisions import check_stored_evidence
-from fleetmart.plans.hypotheses import hypothesis_run
+from fleetmart.plans.decisions import check_stored_evidence, evidence_gate
+from fleetmart.plans.hypotheses import hypothesis_run, secondary_hypotheses_run
 from fleetmart.stats.tails import chi_square_upper, f_upper
 from tests import textbook
 from tests.comparing import by_key, current_output, duckdb_over, read_report, records
@@ -287,6 +288,17 @@ def test_the_whole_run(spark, sample_dir, trips, months, tmp_path):
     )
     summary = json.loads((current_output(spark, tmp_path) / "summary.json").read_text())
     assert summary["parameters"]["alpha"] == 0.05 and summary["feasibility"]["H1"]["feasible"]
+    assessed, (design, _, sizes) = summary["feasibility"]["H1"], dense_logistic(trips, "H1")
+    assert assessed["missing_rate"] == approx(trips[trips.delivered].late.isna().mean())
+    assert assessed["events_per_parameter"] == approx(sizes["events"] / design.shape[1])
+
+    of_customers = "hypothesis_id == 'H5'"
+    written = read_report(spark, tmp_path, "coefficients").query(of_customers).set_index(["model_name", "term"])
+    diagnostics = read_report(spark, tmp_path, "diagnostics").query(of_customers).set_index("model_name")
+    for name, rows in both_samples(large_customers(trips)).items():
+        fit = dense_customers(rows)[0]
+        assert sorted(written.ci_high[name]) == approx(sorted(fit.of(term)["ci_high"] for term in fit.terms))
+        assert diagnostics.fitted[name] and diagnostics.parameter_count[name] == len(fit.terms)
 
     gate = by_key(check_stored_evidence(spark, str(tmp_path)), "hypothesis_id")
     assert {name: row["status"] for name, row in gate.items()} == {name: row["status"] for name, row in found.items()}
@@ -316,3 +328,107 @@ def test_a_claim_needs_significance_size_and_a_stable_model():
     concluded = verdicts.conclude(found | {"H4": evidence(0.045), "H5": evidence(0.9)})
     statuses = [row["status"] for row in concluded.values()]
     assert statuses == ["supported", "not_supported", "inconclusive", "not_supported", "not_supported"]
+
+
+@pytest.mark.parametrize(
+    ("matters", "enough", "too_little"),
+    [
+        (partial(protocol.risk_difference_matters, "H1"), [0.01], [0.0099, -0.5]),
+        (partial(protocol.risk_difference_matters, "H2"), [0.005, -0.005], [0.0049, -0.0049]),
+        (partial(protocol.risk_difference_matters, "H3"), [0.02], [0.0199, -0.5]),
+        (protocol.lost_profit_matters, [-5000], [-4999.9, 9000]),
+        (protocol.rate_ratio_matters, [0.8, 1.2], [0.801, 1.199]),
+        (partial(protocol.risk_difference_matters, "H6"), [0.02, -0.02], [0.0199, -0.0199]),
+    ],
+)
+def test_effects_matter_from_their_thresholds_on(matters, enough, too_little):
+    assert all(map(matters, enough)) and not any(map(matters, [*too_little, None]))
+
+
+@pytest.mark.parametrize(
+    ("effect_range", "effect", "p_value", "expected"),
+    [(5000, -5000, 0.049, True), (4999, -5000, 0.049, False), (5000, 4999, 0.049, False), (5000, 5000, 0.05, False)],
+)
+def test_customer_differences_matter_if_wide_large_and_significant(spark, effect_range, effect, p_value, expected):
+    per_customer = spark.sql(f"SELECT {effect}D AS effect, {p_value}D AS p_value_adjusted")
+    assert verdicts.customer_differences_matter(effect_range, per_customer, alpha=0.05) is expected
+
+
+@pytest.mark.parametrize("overdispersed", [False, True])
+def test_overdispersed_breakdowns_take_the_negative_binomial(spark, months, overdispersed):
+    # Made-up counts that a service halves.
+    random, rows = np.random.default_rng(3), months[["serviced_before", "vehicle_type", "calendar_month"]].copy()
+    frailty = random.gamma(2, 0.5, len(rows)) if overdispersed else 1
+    rows["breakdown_count"] = random.poisson(np.where(rows.serviced_before, 3, 6) * frailty)
+    rows = rows.assign(vehicle_age_years=random.integers(9, size=len(rows)), log_km=0.0, log_hours=0.0)
+    stored = spark.createDataFrame(rows.assign(actual_distance_km=1.0, trip_hours=1.0)).coalesce(2)
+    evidence = verdicts.ANALYSES["H4"](verdicts.Study(trips=None, months=stored))
+    assert regressions.is_overdispersed(evidence.fits[0]) is overdispersed
+    assert evidence.method.startswith("negative binomial" if overdispersed else "Poisson")
+    assert evidence.figures["estimate"] == approx(0.5, abs=0.07) and 0 < evidence.figures["std_error"] < 0.1
+    assert verdicts.conclude({"H4": evidence})["H4"]["status"] == "supported"
+
+
+def test_the_gate_stays_shut_when_the_evidence_has_gone(spark, clean_dir):
+    gate = by_key(evidence_gate(spark, clean_dir), "hypothesis_id")
+    assert {name for name, row in gate.items() if row["unchanged"]} == {"H4", "H6"}
+    assert not any(row["gate_passed"] for row in gate.values())
+
+
+def test_every_coefficient_of_both_customer_models(spark, sample_dir, clean_dir, trips, tmp_path):
+    coefficients = queries.customer_model_coefficients(spark, sample_dir, str(tmp_path))
+    found = by_key(coefficients, "sample_name", "term", "level")
+    for sample_name, rows in both_samples(large_customers(trips)).items():
+        fit = dense_customers(rows.assign(calendar_month=rows.calendar_month.dt.date))[0]
+        own = {f"{term}_{level}".rstrip("_"): row for (name, term, level), row in found.items() if name == sample_name}
+        own["km"] = own.pop("distance_planned_1000km")
+        assert own.keys() == set(fit.terms)
+        for term, row in own.items():
+            assert_includes(row, fit.of(term) | {"observations": len(rows)})
+    assert read_report(spark, tmp_path, "diagnostics").fitted.tolist() == [True, True]
+    assert queries.customer_model_coefficients(spark, clean_dir).isEmpty()
+
+
+def test_too_few_customers_list_their_terms_without_estimates(spark, clean_dir):
+    model_trips = Dataset.from_folder(spark, clean_dir).model_trips
+    stored = stored_trips(model_trips, [protocol.CUSTOMER_CONTROLS], "customer_id")
+    found = by_key(customers.fit_customers(stored).coefficients(), "term", "level")
+    assert len(found) == 8 and {("customer_id", "2"), ("intercept", "")} < found.keys()
+    assert all(row["observations"] == 3 and row["estimate"] is None for row in found.values())
+
+
+def test_secondary_questions(spark, sample_dir, trips, tmp_path):
+    plausible = "complete & net_revenue > 0 & distance_planned_km > 0 & distance_actual_km > 0 & utilization > 0"
+    rows = trips.dropna(subset=["late", "departure_delay"]).query(f"{plausible} & (utilization <= 1 | overloaded)")
+    rows = rows.assign(
+        weekend=rows.calendar_date.dt.weekday >= 4,
+        margin=rows.profit / rows.net_revenue,
+        detour=rows.distance_actual_km / rows.distance_planned_km - 1,
+        per_km=rows.cost / rows.distance_actual_km,
+        age=rows.calendar_date.dt.year - rows.manufacture_year,
+    )
+    models = {
+        "departure": (textbook.logistic, "late", ["departure_delay"], ["priority", "calendar_month"]),
+        "weekend": (textbook.logistic, "late", ["weekend"], ["priority", "calendar_month"]),
+        "overload": (textbook.logistic, "has_breakdown", ["overloaded", "distance_actual_km"], []),
+        "load": (textbook.least_squares, "margin", ["utilization", "distance_planned_km"], ["customer_id"]),
+        "express": (textbook.least_squares, "margin", ["express"], ["customer_id"]),
+        "detour": (textbook.least_squares, "cost", ["detour"], []),
+        "age": (textbook.least_squares, "per_km", ["age"], []),
+    }
+    found = by_key(secondary_hypotheses_run(spark, sample_dir, str(tmp_path)), "test_name")
+    written = read_report(spark, tmp_path, "coefficients").model_name.value_counts()
+    for name, (estimator, outcome, numbers, factors) in models.items():
+        fit = estimator(textbook.design_matrix(rows, numbers, ["route_id", "vehicle_type", *factors]), rows[outcome])
+        expected = {"observations": len(rows), "estimate": fit.beta[0], "std_error": math.sqrt(fit.covariance[0, 0])}
+        assert_includes(found[name], expected)
+        assert written[name] == len(fit.terms)
+    adjusted = textbook.benjamini_hochberg([row["p_value"] for row in found.values()])
+    assert [row["p_value_adjusted"] for row in found.values()] == approx(adjusted)
+    assert read_report(spark, tmp_path, "samples").set_index("test_name").events["weekend"] == rows.late.sum()
+
+
+@pytest.mark.parametrize("tables", ["clean_dir", "empty_dir"])
+def test_secondary_questions_on_too_little_data_give_nulls(spark, request, tables):
+    found = records(secondary_hypotheses_run(spark, request.getfixturevalue(tables)))
+    assert [(row["estimate"], row["p_value_adjusted"]) for row in found] == [(None, None)] * 7
