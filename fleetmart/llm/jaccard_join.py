@@ -211,7 +211,8 @@ def jaccard_classes(docs: DataFrame, threshold: float = 0.8, shingle_words: int
         slots += 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sign = partial(_sign, PartEnum(share), shingle_words, _common_shingles(census), slots)
         signed = docs.mapInArrow(sign, "slot bigint, signatures array<bigint>, holders array<bigint>")
-        members = keep(signed.groupBy("slot").applyInArrow(_shared_signatures, "bucket bigint, doc_id bigint").distinct())
+        shared = signed.groupBy("slot").applyInArrow(_shared_signatures, "bucket bigint, doc_id bigint")
+        members = keep(shared.distinct())
 
         seated = keep(_seat(members, sizes, keep).join(docs, "doc_id"))
         local = _components(_with_scouts(seated), share, shingle_words, among_residents=True).toDF("doc_id", "local")

@@ -44,8 +44,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     codec = PieceCodec(tokenizer_path(PIECE_MODEL))
     encoded = read_table(spark, data_dir, "documents").select("doc_id", "text", codec.encode("text").alias("piece_ids"))
-    round_trips = codec.decode("piece_ids") == F.expr("coalesce(text, '')")
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), round_trips.alias("round_trips"))
+    round_trips = (codec.decode("piece_ids") == F.expr("coalesce(text, '')")).alias("round_trips")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), round_trips)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ READ_SPLIT_BYTES = 1 << 24
 # The magic number of a skippable zstandard frame, and the length of the SHA-256 that follows it.
 _HEADER_START = struct.pack("<II", 0x184D2A50, 32)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def _open(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri("s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri)
@@ -70,7 +72,7 @@ def _train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join([bytes(8), *samples])[:DICTIONARY_BYTES]
 
 
-def _write_frames(uri: str, manifest: dict, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _write_frames(uri: str, manifest: dict, shared: Broadcast, batches: Batches) -> Batches:
     """Write a task's documents to one file, and give their index rows."""
     runs = (batch[run] for batch in batches for run in text_runs(batch["text"], ENCODED_TEXT_BYTES))
     if (first := next(runs, None)) is None:
@@ -135,7 +137,7 @@ def write_tokens(
     files.write_json(spark, f"{folder}/manifest.json", manifest | {"dictionary_sha256": sha256(dictionary).hexdigest()})
 
 
-def _read_frames(uri: str, id_type: str, dictionary: bytes, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _read_frames(uri: str, id_type: str, dictionary: bytes, packed: bool, batches: Batches) -> Batches:
     header = _HEADER_START + sha256(dictionary).digest()
     decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
 
