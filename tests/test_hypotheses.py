@@ -419,7 +419,11 @@ def test_secondary_questions(spark, sample_dir, trips, tmp_path):
     found = by_key(secondary_hypotheses_run(spark, sample_dir, str(tmp_path)), "test_name")
     written = read_report(spark, tmp_path, "coefficients").model_name.value_counts()
     for name, (estimator, outcome, numbers, factors) in models.items():
-        fit = estimator(textbook.design_matrix(rows, numbers, ["route_id", "vehicle_type", *factors]), rows[outcome])
+        design = textbook.design_matrix(rows, numbers, ["route_id", "vehicle_type", *factors])
+        if estimator is textbook.logistic and rows[outcome].sum() < 10 * design.shape[1]:
+            assert name == "overload" and found.pop(name)["estimate"] is None
+            continue
+        fit = estimator(design, rows[outcome])
         expected = {"observations": len(rows), "estimate": fit.beta[0], "std_error": math.sqrt(fit.covariance[0, 0])}
         assert_includes(found[name], expected)
         assert written[name] == len(fit.terms)
