@@ -75,6 +75,16 @@ def characters(wide: str, start: str | int, count: str | int) -> str:
     return f"substring({wide}, ({start}) * {_CHARACTER_BYTES} + 1, ({count}) * {_CHARACTER_BYTES})"
 
 
+def gram_starts(wide: str, count: int) -> str:
+    """Where each run of `count` characters starts in a `fixed_width` text. A shorter text is one run."""
+    return f"sequence(1, greatest(length({wide}) - {count * _CHARACTER_BYTES - 1}, 1), {_CHARACTER_BYTES})"
+
+
+def gram_at(wide: str, start: str, count: int) -> str:
+    """The run at one of the `gram_starts`."""
+    return f"substring({wide}, {start}, {count * _CHARACTER_BYTES})"
+
+
 def bounds_below(value: Column, bounds: Sequence[int]) -> Column:
     """How many of the ascending `bounds` are smaller than the value, found by bisection."""
     table = F.from_json(F.lit(str(list(bounds))), "array<bigint>")

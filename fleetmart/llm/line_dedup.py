@@ -1,32 +1,35 @@
 """Removing lines that repeat across a corpus exactly or nearly, in DataFrame operations alone.
 
 Distinct lines get MinHash signatures over their character shingles, and those that agree on a band form a bucket.
-Members are verified against their bucket's first line, which settles a group of any size with one comparison per
-member. Only members that this leaves outside their bucket's largest component are then verified against the
-others, so the components are those that comparing all pairs of every bucket would give.
+Members are verified against their bucket's most frequent line, which settles a group of any size with one comparison
+per member. Only members that this leaves outside their bucket's largest component then meet the others, so the
+components are those that comparing all pairs of every bucket would give.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import batched
-from random import Random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.errors import ParameterError
 from fleetmart.functions.frames import aggregate, derive, project
-from fleetmart.llm.corpus import character_count, characters, exact_share, fixed_width, identified
+from fleetmart.llm.corpus import exact_share, fixed_width, identified, gram_at, gram_starts
 from fleetmart.llm.union_find import find, unite
 from fleetmart.operators.joins import lookup
 from fleetmart.sources.scratch import Keep, materialize, workspace
 
+THROWS_PER_MINIMUM = 4
+SKETCH_WORDS = 16
+MEMBERS_PER_LANE = 1024
+
 _LINES = r"split(text, '\n')"
 
 
 @dataclass(frozen=True)
 class Banding:
-    """How candidates are found. The defaults find 99.5% of pairs at similarity 0.8, and 99.998% at 0.9."""
+    """How candidates are found. The defaults find over 99% of pairs at similarity 0.8, and 99.99% at 0.9."""
 
     shingle_chars: int = 8
     bands: int = 10
@@ -37,14 +40,14 @@ class Banding:
             raise ParameterError("shingles and bands must have positive sizes")
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines of this similarity share a bucket."""
+        """About the chance that two lines of this similarity share a bucket."""
         return 1 - (1 - similarity**self.hashes_per_band) ** self.bands
 
-    def places(self, wide: str) -> str:
-        return f"sequence(0, greatest({character_count(wide)} - {self.shingle_chars}, 0))"
-
-    def shingle(self, wide: str, place: str) -> str:
-        return f"xxhash64({characters(wide, place, self.shingle_chars)})"
+    def shingle_set(self, line: str) -> str:
+        """A formula for the distinct hashes of a line's shingles."""
+        size = self.shingle_chars
+        hashes = f"transform({gram_starts('wide', size)}, start -> xxhash64({gram_at('wide', 'start', size)}))"
+        return f"transform(array({fixed_width(line)}), wide -> array_distinct({hashes}))[0]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -54,52 +57,106 @@ def _lines(docs: DataFrame) -> DataFrame:
     return derive(lines, key="xxhash64(line)")
 
 
+def _throws(lines: DataFrame, shingle_chars: int, targets: int) -> DataFrame:
+    """The lowest-ranked shingles of each line, each thrown at one `target` of the signature by its one hash.
+
+    A short line throws all its shingles several times, each turn ranking behind the one before, so hardly any
+    target is missed (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017).
+    """
+    throws = THROWS_PER_MINIMUM * targets
+    shingles = f"greatest(int(length(units) div 2) - {shingle_chars - 1}, 1)"
+    encoded = project(lines, "key", units="encode(line, 'UTF-16LE')", shingles=shingles)
+    turns = derive(encoded, turn=f"explode(sequence(0, {throws - 1} div shingles))")
+    thrown = derive(
+        derive(turns, start="explode(sequence(1, 2 * shingles, 2))"),
+        hash=f"xxhash64(turn, substring(units, start, {2 * shingle_chars}))",
+        target=f"shiftright(shiftrightunsigned(hash, 32) * {targets}, 32)",
+        rank=f"shiftleft(turn, 32) | (hash & {(1 << 32) - 1})",
+    )
+    return thrown.where(f"rank * shingles < {throws << 32}")
+
+
 def _band_hashes(lines: DataFrame, banding: Banding) -> DataFrame:
-    """The `buckets` of each distinct line. Shingles stream into the partial aggregate and are never shuffled."""
-    wide = project(lines, "key", wide=fixed_width("line"))
-    placed = derive(wide, place=f"explode({banding.places('wide')})")
-    shingles = project(placed, "key", shingle=f"shiftrightunsigned({banding.shingle('wide', 'place')}, 32)")
-    # Multiplying by an odd number permutes 32-bit values, and below 2^31 it cannot overflow a bigint.
-    factors = Random(0).sample(range((1 << 30) + 1, 1 << 31, 2), banding.bands * banding.hashes_per_band)
-    minima = (f"min(shingle * {factor}L & {(1 << 32) - 1})" for factor in factors)
-    bands = (f"xxhash64({n}, {', '.join(band)})" for n, band in enumerate(batched(minima, banding.hashes_per_band)))
-    return aggregate(shingles, ["key"], buckets=f"array({', '.join(bands)})")
+    """Each distinct line's `buckets`, and a `weight` that grows with its occurrences.
+
+    Shingles stream into the partial aggregate and are never shuffled.
+    """
+    targets = banding.bands * banding.hashes_per_band
+    minima = (f"min(rank) FILTER (WHERE target = {target})" for target in range(targets))
+    bands = map(", ".join, batched(minima, banding.hashes_per_band))
+    buckets = (f"xxhash64({number}, coalesce({band}, key), {band})" for number, band in enumerate(bands))
+    thrown = _throws(lines, banding.shingle_chars, targets)
+    return aggregate(thrown, ["key"], weight="count(*)", buckets=f"array({', '.join(buckets)})")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """The `bucket`, `key` and the bucket's first key as `pivot`, for buckets of several lines."""
-    members = project(signed, "key", bucket="explode(buckets)")
-    shared = aggregate(members, ["bucket"], pivot="min(key)", size="count(*)").where("size > 1")
-    return lookup(members, shared.drop("size"), "bucket")
+    """The `bucket`, `key` and the bucket's heaviest key as `pivot`, for buckets of several lines."""
+    members = project(signed, "key", "weight", bucket="explode(buckets)")
+    shared = aggregate(members, ["bucket"], pivot="max_by(key, weight)", size="count(*)").where("size > 1")
+    return lookup(members, shared.hint("shuffle_hash"), "bucket").select("bucket", "key", "pivot")
+
+
+def _close(distance: str, both_sizes: str, threshold: Fraction) -> str:
+    """Whether two sets that differ in so many shingles reach the threshold."""
+    shared, whole = threshold.as_integer_ratio()
+    return f"({distance}) * {whole + shared}L <= ({both_sizes}) * {whole - shared}L"
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, banding: Banding, threshold: Fraction) -> DataFrame:
     """The pairs of keys whose lines reach the threshold on their whole sets of shingles."""
-    pairs = pairs.toDF("one", "other").distinct()
+    pairs = pairs.toDF("a", "b").selectExpr("least(a, b) AS one", "greatest(a, b) AS other").distinct()
     for end in ("one", "other"):
         pairs = lookup(pairs, texts.toDF(end, f"{end}_line"), end)
-    both = f"array({fixed_width('one_line')}, {fixed_width('other_line')})"
-    sets = f"transform({both}, w -> array_distinct(transform({banding.places('w')}, p -> {banding.shingle('w', 'p')})))"
-    shared, whole = threshold.as_integer_ratio()
-    reaches = f"size(array_intersect(s[0], s[1])) * {shared + whole}L >= (size(s[0]) + size(s[1])) * {shared}L"
+    sets = f"struct({banding.shingle_set('one_line')} AS a, {banding.shingle_set('other_line')} AS b)"
+    reaches = _close("2 * size(array_except(s.a, s.b)) + size(s.b) - size(s.a)", "size(s.a) + size(s.b)", threshold)
     return pairs.where(f"exists(array({sets}), s -> {reaches})").select("one", "other")
 
 
-def _unsettled_pairs(members: DataFrame, forest: DataFrame, keep: Keep) -> DataFrame:
-    """Each pair of a bucket that lies in two components, once. Pivots have already met everyone."""
-    rooted = keep(find(members.where("key <> pivot").drop("pivot"), forest, "key", "root"))
+def _sketches(texts: DataFrame, banding: Banding) -> DataFrame:
+    """Each line's number of shingles and their parity in each bit of a `sketch`.
+
+    Two sketches never differ in more bits than their lines do in shingles.
+    """
+    shingles = project(texts, "key", shingle=f"explode({banding.shingle_set('line')})")
+    bits = derive(shingles, word=f"shiftright(shingle, 6) & {SKETCH_WORDS - 1}", bit="shiftleft(1L, int(shingle & 63))")
+    words = (f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0)" for word in range(SKETCH_WORDS))
+    return aggregate(bits, ["key"], shingles="count(*)", sketch=f"array({', '.join(words)})")
+
+
+def _in_mixed_buckets(members: DataFrame, forest: DataFrame, keep: Keep) -> DataFrame:
+    """The members of buckets with several components, with their `root` and the largest one's as `main`."""
+    rooted = keep(find(members, forest, "key", "root"))
     parts = aggregate(rooted, ["bucket", "root"], size="count(*)")
-    mixed = aggregate(parts, ["bucket"], main="max_by(root, struct(size, root))", parts="count(*)").where("parts > 1")
-    strays = lookup(rooted, mixed, "bucket").where("root <> main")
-    paired = rooted.join(project(strays, "bucket", "main", stray="key", stray_root="root"), "bucket")
-    return paired.where("root = main OR root < stray_root").selectExpr("least(key, stray)", "greatest(key, stray)")
+    figures = {"main": "max_by(root, struct(size, root))", "lanes": f"ceil(sum(size) / {MEMBERS_PER_LANE})"}
+    mixed = aggregate(parts, ["bucket"], **figures, parts="count(*)").where("parts > 1").drop("parts")
+    return keep(lookup(rooted, mixed, "bucket"))
+
+
+def _unsettled_pairs(mixed: DataFrame, sketches: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
+    """The pairs of a bucket that lie in two components and that their sketches cannot rule out.
+
+    A large bucket is salted into lanes, and each of its strays visits them all.
+    """
+    members = keep(mixed.join(sketches, "key"))
+    strays = members.where("root <> main").toDF(*(f"stray_{name}" for name in members.columns))
+    differing = " + ".join(f"bit_count(sketch[{word}] ^ stray_sketch[{word}])" for word in range(SKETCH_WORDS))
+    possible = _close(differing, "shingles + stray_shingles", threshold)
+    meet = f"bucket = stray_bucket AND lane = stray_lane AND (root = main OR root < stray_root) AND {possible}"
+    seated = derive(members, lane="pmod(key, lanes)")
+    visiting = derive(strays, stray_lane="explode(sequence(0L, stray_lanes - 1))")
+    return seated.join(visiting, F.expr(meet)).select("key", "stray_key")
 
 
 def _line_forest(lines: DataFrame, banding: Banding, threshold: Fraction, keep: Keep) -> DataFrame:
     members = keep(_bucket_members(keep(_band_hashes(lines, banding))))
-    texts = keep(lookup(lines.select("key", "line"), members.select("key").distinct(), "key").distinct())
-    forest = unite(_similar(members.where("key <> pivot").select("pivot", "key"), texts, banding, threshold), keep)
-    return unite(_similar(_unsettled_pairs(members, forest, keep), texts, banding, threshold), keep, forest)
+    wanted = members.select("key").distinct().hint("shuffle_hash")
+    texts = keep(lookup(lines.select("key", "line"), wanted, "key").distinct())
+    others = members.where("key <> pivot")
+    forest = unite(_similar(others.select("pivot", "key"), texts, banding, threshold), keep)
+
+    mixed = _in_mixed_buckets(others.drop("pivot"), forest, keep)
+    sketches = _sketches(texts.join(mixed, "key", "left_semi"), banding)
+    return unite(_similar(_unsettled_pairs(mixed, sketches, threshold, keep), texts, banding, threshold), keep, forest)
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, banding: Banding = Banding()) -> DataFrame:

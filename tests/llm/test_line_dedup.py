@@ -20,7 +20,8 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, list[int]]:
     return {n: [k for (doc, k), root in first.items() if doc == n and root != (n, k)] for n in texts}
 
 
-def test_groups_chains_and_odd_rows_equal_brute_force(cluster_like):
+def test_groups_chains_and_odd_rows_equal_brute_force(cluster_like, monkeypatch):
+    monkeypatch.setattr("fleetmart.llm.line_dedup.MEMBERS_PER_LANE", 4)
     random = Random(0)
     base, long, chain = prose(random, 40), prose(random, 20_000), [prose(random, 40)]
     for _ in range(8):
