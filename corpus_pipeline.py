@@ -20,7 +20,8 @@ from fleetmart.sources.scratch import materialize, workspace
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    return docs.join(unwanted.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
+    """Hashing each partition's unwanted ids saves sorting the texts."""
+    return docs.join(unwanted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").to(docs.schema)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
