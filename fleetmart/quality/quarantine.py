@@ -67,7 +67,7 @@ def _with_faults(rows: DataFrame, table: Table, faults: DataFrame, as_of_year: i
     )
     repeated = project(own.where(f"{ROW_HASH} IS NULL"), f"record_id AS {table.id}", id_repeats="true")
     hashed = derive(_hashed(rows, table), joinable_id=f"coalesce({table.id}, 0)")
-    judged = lookup(hashed, by_row, ["joinable_id", ROW_HASH], "left").join(repeated, table.id, "left")
+    judged = lookup(lookup(hashed, by_row, ["joinable_id", ROW_HASH], "left"), repeated, table.id, "left")
 
     errors = {f"duplicate_primary_key.{table.id}": "id_repeats"}
     for rule in all_row_rules(table, as_of_year):
@@ -81,7 +81,7 @@ def _with_lost_parents(rows: DataFrame, table: Table, kept: Mapping[str, DataFra
     lost = {}
     for key in table.foreign_keys:
         parents = kept[key.parent].selectExpr(f"{SOURCES[key.parent].id} AS {key.name}", f"true AS has_{key.name}")
-        rows = rows.join(parents, key.name, "left")
+        rows = lookup(rows, parents, key.name, "left")
         lost[f"parent_not_kept.{key.name}"] = f"has_{key.name} IS NULL"
     return derive(rows, lost_parents=_names_of(lost))
 

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,10 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ParameterError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetmart-"))
+    own_root = Path(tempfile.mkdtemp(prefix="fleetmart-")).as_uri()
+    system, location = files.locate(spark, own_root)
+    system.deleteOnExit(location)
+    context.setCheckpointDir(own_root)
     return context.getCheckpointDir()
 
 
