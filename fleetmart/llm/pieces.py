@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding of text columns."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,11 +30,21 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _unjoined_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes as one little-endian number, whether it straddles two characters that no piece joins."""
+    unjoined = np.ones((256, 256), bool)
+    unjoined[0x80:0xC0] = False
+    for first, second in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        unjoined[second, first] = False
+    return unjoined.ravel()
+
+
 class PieceCodec:
     """Encodes and decodes with the unigram or BPE model in a file, which only the submitting machine must have.
 
     The model's own rules normalize a text and mark its words. Each task then segments the distinct words of a few
-    megabytes of text at a time by shared-prefix Viterbi. Rows are independent and nothing is shuffled.
+    megabytes of text at a time by shared-prefix Viterbi; punctuation that no piece joins to a word counts as a word
+    of its own. Rows are independent and nothing is shuffled.
     """
 
     def __init__(self, model_path: str):
@@ -46,6 +57,7 @@ class PieceCodec:
         self._unknown_id = processor.unk_id()
         self._adds_mark = processor.normalize("a").startswith(WORD_MARK)
         self._surfaces = [self._surface(processor, piece) for piece in pieces]
+        self._unjoined = _unjoined_pairs(self._scores)
         if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self._scores):
             raise ParameterError(f"{model_path} has pieces that span words")
 
@@ -60,10 +72,23 @@ class PieceCodec:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from self.encode_batches(batches)
+            return map(self.batch_encoder(), batches)
 
         return encode_pieces(F.make_valid_utf8(text))
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and of whether it `round_trips`, that is, whether they decode to it."""
+
+        @F.arrow_udf("ids array<int>, round_trips boolean")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = self.batch_encoder()
+            for texts in batches:
+                ids = encode(texts)
+                round_trips = pc.equal(self.decode_batch(ids), texts.fill_null(""))
+                yield pa.StructArray.from_arrays([ids, round_trips], ["ids", "round_trips"])
+
+        return encode_and_decode(F.make_valid_utf8(text))
+
     def decode(self, ids: Column | str) -> Column:
         """The text of piece ids, which is the normalized text that they were made from.
 
@@ -77,18 +102,21 @@ class PieceCodec:
 
         return decode_pieces(ids)
 
-    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def batch_encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts to their ids, which gets faster as it meets more of the vocabulary."""
         processor = SentencePieceProcessor(model_proto=self._model)
         # A BPE model stores whole merge ranks where a unigram model stores log probabilities.
         by_merging = all(score.is_integer() for score in self._scores.values())
         segmenter = Segmenter(self._scores, self._ids, self._unknown_id, by_merging)
 
         def encoded(texts: pa.Array) -> pa.Array:
-            content, offsets = flat_bytes(pa.array([processor.normalize(text or "") for text in texts.to_pylist()]))
-            return encode_by_word(content, offsets, _word_starts(content), segmenter.segment)
+            marked = pa.array([processor.normalize(text or "").encode() for text in texts.to_pylist()])
+            content, offsets = flat_bytes(marked)
+            cuts = _word_starts(content)
+            cuts[1:] |= self._unjoined[content[1:].astype(np.uint16) << 8 | content[:-1]]
+            return encode_by_word(content, offsets, cuts, segmenter.segment)
 
-        for texts in batches:
-            yield pa.concat_arrays([encoded(texts[run]) for run in text_runs(texts, TRIE_TEXT_BYTES)])
+        return lambda texts: pa.concat_arrays([encoded(texts[run]) for run in text_runs(texts, TRIE_TEXT_BYTES)])
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:
         surfaces = pa.array(self._surfaces, pa.binary())

@@ -42,10 +42,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    codec = PieceCodec(tokenizer_path(PIECE_MODEL))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", "text", codec.encode("text").alias("piece_ids"))
-    round_trips = (codec.decode("piece_ids") == F.expr("coalesce(text, '')")).alias("round_trips")
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), round_trips)
+    checked = PieceCodec(tokenizer_path(PIECE_MODEL)).encode_checked("text")
+    encoded = read_table(spark, data_dir, "documents").withColumn("pieces", checked)
+    return project(encoded, "doc_id", "pieces.round_trips", piece_ids="pieces.ids", n_pieces="size(pieces.ids)")
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ every two neighbours, merged on their own, come out as those same two pieces. Fo
 makes the best path exactly the BPE result.
 """
 
-from collections.abc import Iterable, Mapping
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from math import inf
 
 import numpy as np
@@ -17,16 +17,29 @@ import pyarrow as pa
 
 from fleetmart.llm.arrays import as_lists, offsets_of
 
-CACHED_STEPS = 1 << 18
+MAX_REMEMBERED = 1 << 20
 UNKNOWN_PENALTY = 10.0
 
 
+class _Memo(dict):
+    """A dictionary that computes what it lacks. Looking up is several times faster than calling a cached function."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
+
+
 class MergeOrder:
     """Tells which pieces can be neighbours after best-score-first, leftmost-first merging."""
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
-        self._history = cache(self._merge)
+        self._history = _Memo(self._merge)
 
     def _merge(self, piece: str) -> list[tuple[float, str, str]]:
         """Each stage of merging a piece's characters: the next merge's score, and the first and last symbol."""
@@ -42,10 +55,10 @@ class MergeOrder:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether `right` forms, and no merge crosses into it from `left`, which is empty at a word's start."""
-        rights = self._history(right)
+        rights = self._history[right]
         if rights[-1][1] != right or not left:
             return rights[-1][1] == right
-        lefts, i, j = self._history(left), 0, 0
+        lefts, i, j = self._history[left], 0, 0
         while True:
             (in_left, _, last), (in_right, first, _) = lefts[i], rights[j]
             across = self._scores.get(last + first, -inf)
@@ -67,8 +80,10 @@ class Segmenter:
         self._gains = dict.fromkeys(scores, 0.0) if by_merging else scores
         self._unknown_gain = 0.0 if by_merging else min(scores.values()) - UNKNOWN_PENALTY
         self._beginnings = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
-        self._may_follow = lru_cache(CACHED_STEPS)(MergeOrder(scores).may_follow) if by_merging else lambda *_: True
-        self._advance = lru_cache(CACHED_STEPS)(self._endings)
+        self._may_follow = MergeOrder(scores).may_follow if by_merging else lambda left, right: True
+        self._has_one_path = by_merging
+        self._steps = _Memo(self._step)
+        self._moves = _Memo(lambda tail: _Memo(partial(self._move, tail)))
 
     def _ids_of(self, piece: str) -> list[int]:
         if piece in self._gains:
@@ -76,18 +91,28 @@ class Segmenter:
         spelled = [self._ids.get(f"<0x{byte:02X}>") for byte in piece.encode()]
         return [self._unknown_id] if None in spelled else spelled
 
-    def _endings(self, tail: str) -> tuple[str, list[tuple]]:
-        """The longest end of `tail` that may yet grow into a piece, and the pieces with which it ends."""
-        suffixes = [tail[start:] for start in range(len(tail) + 1)]
-        pieces = [suffix for suffix in suffixes if suffix in self._gains or len(suffix) == 1]
-        steps = [(p, -len(p), self._gains.get(p, self._unknown_gain), self._ids_of(p)[::-1]) for p in pieces]
-        return next(suffix for suffix in suffixes if suffix in self._beginnings), steps
+    def _step(self, piece: str) -> tuple:
+        """The piece, how far back it starts, its score, its ids in reverse, and which pieces it may follow."""
+        follows = _Memo(lambda left: self._may_follow(left, piece))
+        return piece, -len(piece), self._gains.get(piece, self._unknown_gain), self._ids_of(piece)[::-1], follows
+
+    def _move(self, tail: str, character: str) -> tuple[_Memo, list[tuple]]:
+        """The moves from the longest end that may yet grow into a piece, and the steps of the pieces ending here."""
+        suffixes = [(tail + character)[start:] for start in range(len(tail) + 2)]
+        steps = [self._steps[suffix] for suffix in suffixes if suffix in self._gains or len(suffix) == 1]
+        return self._moves[next(suffix for suffix in suffixes if suffix in self._beginnings)], steps
+
+    def _bound_memory(self) -> None:
+        if sum(map(len, [*self._moves.values(), *(step[-1] for step in self._steps.values())])) > MAX_REMEMBERED:
+            self._moves.clear()
+            self._steps.clear()
 
     def segment(self, words: Iterable[str]) -> pa.ListArray:
         """The ids of each word. Any order is right, and sorted order shares the most work."""
-        advance, may_follow = self._advance, self._may_follow
-        # One node per character: the open tail, the forward score, the last piece, its ids and the node before it.
-        branch = [("", 0.0, "", None, None)]
+        self._bound_memory()
+        has_one_path, impossible = self._has_one_path, -inf
+        # One node per character: its moves, the forward score, the last piece, its ids and the node before it.
+        branch = [(self._moves[""], 0.0, "", None, None)]
         backwards, lengths, previous = [], [], ""
         for word in words:
             shared = 0
@@ -98,13 +123,14 @@ class Segmenter:
             del branch[shared + 1 :]
             node = branch[-1]
             for character in word[shared:]:
-                tail, steps = advance(node[0] + character)
-                best = -inf
-                for piece, back, gain, ids in steps:
+                moves, steps = node[0][character]
+                best = impossible
+                for piece, back, gain, ids, follows in steps:
                     origin = branch[back]
-                    if origin[1] + gain > best and may_follow(origin[2], piece):
-                        best = origin[1] + gain
-                        node = (tail, best, piece, ids, origin)
+                    if follows[origin[2]] and (score := origin[1] + gain) > best:
+                        best, node = score, (moves, score, piece, ids, origin)
+                        if has_one_path:
+                            break
                 branch.append(node)
             before = len(backwards)
             while node[3]:

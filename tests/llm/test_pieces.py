@@ -67,7 +67,7 @@ def test_random_characters_encode_as_in_the_library(codec, library):
     random = Random(0)
     parts = [*"aeth  \n\t.-=é梦😀▁\x00", " " * 7, "<s>", "<0x41>", "ing", "the"]
     texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(3000)]
-    ids = next(codec.encode_batches([pa.array(texts)]))
+    ids = codec.batch_encoder()(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
     assert codec.decode_batch(ids).to_pylist() == [library.decode(each) for each in ids.to_pylist()]
 
