@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -18,6 +18,7 @@ from fleetmart.llm.words import encode_by_word
 
 WORD_MARK = "▁"
 TRIE_TEXT_BYTES = 1 << 23
+STREAMED_TEXT_BYTES = 1 << 21
 DECODED_IDS = 1 << 20
 
 
@@ -89,6 +90,18 @@ class PieceCodec:
 
         return encode_and_decode(F.make_valid_utf8(text))
 
+    def with_ids(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add what `encode` gives for `text` as a last column. Ids leave in small batches, which needs less memory."""
+
+        def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encode = self.batch_encoder()
+            for batch in batches:
+                for run in text_runs(batch["text"], STREAMED_TEXT_BYTES):
+                    yield batch[run].append_column(name, encode(batch["text"][run]))
+
+        docs = docs.drop(name).withColumn("text", F.make_valid_utf8("text"))
+        return docs.mapInArrow(add_ids, docs.withColumn(name, F.lit(None).cast("array<int>")).schema)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of piece ids, which is the normalized text that they were made from.
 
