@@ -55,7 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's SentencePiece ids as `piece_ids` and their number as `n_pieces`, replacing such columns."""
-    encoded = identified(docs).withColumn("piece_ids", PieceCodec(tokenizer_path(PIECE_MODEL)).encode("text"))
+    encoded = PieceCodec(tokenizer_path(PIECE_MODEL)).with_ids(identified(docs), "piece_ids")
     return encoded.withColumn("n_pieces", F.size("piece_ids"))
 
 
