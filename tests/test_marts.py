@@ -88,7 +88,7 @@ def test_downtime_is_split_at_month_ends_and_overlaps_count_once(spark):
     months = records(
         fleet.downtime_by_month(data.loaded("maintenance"), data.loaded("vehicles")).orderBy("calendar_month")
     )
-    assert [month["downtime_hours"] for month in months] == [2, 5, 0, 1]
+    assert [month["downtime_hours"] for month in months] == [2, 5, 0, 1] + [0] * 8
     assert months[1]["maintenance_downtime_rate"] == approx(5 / (2 * 29 * 24))
 
 
