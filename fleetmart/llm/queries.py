@@ -1,7 +1,6 @@
 """The corpus operators with their production parameters, over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetmart.functions.frames import aggregate, project
 from fleetmart.llm.corpus import identified, read_table, tokenizer_path
