@@ -35,7 +35,7 @@ class Transform:
 
 
 def _suffix_array(ranks: np.ndarray) -> np.ndarray:
-    """Prefix multiplying: each round sorts by as many ranks of the previous round as fit into one number."""
+    """Prefix multiplying: each pass sorts by as many ranks of the previous pass as fit into one number."""
     size, known = len(ranks), 1
     while True:
         bits = max(int(ranks.max()).bit_length(), 1)
