@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.errors import ParameterError
 from fleetmart.functions.frames import aggregate, derive, project
-from fleetmart.llm.corpus import exact_share, fixed_width, identified, gram_at, gram_starts
+from fleetmart.llm.corpus import exact_share, fixed_width, gram_at, gram_starts, identified
 from fleetmart.llm.union_find import find, unite
 from fleetmart.operators.joins import lookup
 from fleetmart.sources.scratch import Keep, materialize, workspace
@@ -43,17 +43,19 @@ class Banding:
         """About the chance that two lines of this similarity share a bucket."""
         return 1 - (1 - similarity**self.hashes_per_band) ** self.bands
 
-    def shingle_set(self, line: str) -> str:
-        """A formula for the distinct hashes of a line's shingles."""
+    def shingles(self, line: str) -> str:
+        """A formula for the hashes of a line's shingles, repeats included."""
         size = self.shingle_chars
         hashes = f"transform({gram_starts('wide', size)}, start -> xxhash64({gram_at('wide', 'start', size)}))"
-        return f"transform(array({fixed_width(line)}), wide -> array_distinct({hashes}))[0]"
+        return f"transform(array({fixed_width(line)}), wide -> {hashes})[0]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines that are not blank, without the white space around them, each named by a hash as its `key`."""
     raw = docs.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, raw)")
-    lines = project(raw, "doc_id", "line_no", line=r"btrim(raw, ' \t\r')").where("line <> ''")
+    # Trimming walks the whole line, so it is left to those that start or end with white space.
+    is_padded = r"raw < '!' OR endswith(raw, ' ') OR endswith(raw, '\t') OR endswith(raw, '\r')"
+    lines = project(raw, "doc_id", "line_no", line=rf"IF({is_padded}, btrim(raw, ' \t\r'), raw)").where("line <> ''")
     return derive(lines, key="xxhash64(line)")
 
 
@@ -77,7 +79,7 @@ def _throws(lines: DataFrame, shingle_chars: int, targets: int) -> DataFrame:
 
 
 def _band_hashes(lines: DataFrame, banding: Banding) -> DataFrame:
-    """Each distinct line's `buckets`, and a `weight` that grows with its occurrences.
+    """Each distinct line's `buckets`, and a `weight` that grows with its occurrences and hardly ever ties.
 
     Shingles stream into the partial aggregate and are never shuffled.
     """
@@ -86,7 +88,8 @@ def _band_hashes(lines: DataFrame, banding: Banding) -> DataFrame:
     bands = map(", ".join, batched(minima, banding.hashes_per_band))
     buckets = (f"xxhash64({number}, coalesce({band}, key), {band})" for number, band in enumerate(bands))
     thrown = _throws(lines, banding.shingle_chars, targets)
-    return aggregate(thrown, ["key"], weight="count(*)", buckets=f"array({', '.join(buckets)})")
+    weight = "shiftleft(count(*), 16) + pmod(key, 65536)"
+    return aggregate(thrown, ["key"], weight=weight, buckets=f"array({', '.join(buckets)})")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
@@ -102,27 +105,37 @@ def _close(distance: str, both_sizes: str, threshold: Fraction) -> str:
     return f"({distance}) * {whole + shared}L <= ({both_sizes}) * {whole - shared}L"
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, banding: Banding, threshold: Fraction) -> DataFrame:
-    """The pairs of keys whose lines reach the threshold on their whole sets of shingles."""
-    pairs = pairs.toDF("a", "b").selectExpr("least(a, b) AS one", "greatest(a, b) AS other").distinct()
-    for end in ("one", "other"):
-        pairs = lookup(pairs, texts.toDF(end, f"{end}_line"), end)
-    sets = f"struct({banding.shingle_set('one_line')} AS a, {banding.shingle_set('other_line')} AS b)"
-    reaches = _close("2 * size(array_except(s.a, s.b)) + size(s.b) - size(s.a)", "size(s.a) + size(s.b)", threshold)
-    return pairs.where(f"exists(array({sets}), s -> {reaches})").select("one", "other")
-
-
 def _sketches(texts: DataFrame, banding: Banding) -> DataFrame:
-    """Each line's number of shingles and their parity in each bit of a `sketch`.
-
-    Two sketches never differ in more bits than their lines do in shingles.
-    """
-    shingles = project(texts, "key", shingle=f"explode({banding.shingle_set('line')})")
+    """Each line's number of distinct `shingles`, and their parity in each bit of a `sketch`."""
+    shingles = project(texts, "key", shingle=f"explode(array_distinct({banding.shingles('line')}))")
     bits = derive(shingles, word=f"shiftright(shingle, 6) & {SKETCH_WORDS - 1}", bit="shiftleft(1L, int(shingle & 63))")
     words = (f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0)" for word in range(SKETCH_WORDS))
     return aggregate(bits, ["key"], shingles="count(*)", sketch=f"array({', '.join(words)})")
 
 
+def _may_be_close(threshold: Fraction) -> str:
+    """True for all pairs that reach the threshold: sketches never differ in more bits than lines do in shingles."""
+    differing = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(SKETCH_WORDS))
+    return _close(differing, "shingles + other_shingles", threshold)
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding, threshold: Fraction) -> DataFrame:
+    """The `key` and `other_key` of those pairs whose lines reach the threshold on their whole sets of shingles."""
+    pairs = project(pairs, "key", "other_key", both_sizes="shingles + other_shingles").distinct()
+    pairs = lookup(lookup(pairs, _as_other(texts), "other_key"), texts, "key")
+    union = f"size(array_union({banding.shingles('line')}, {banding.shingles('other_line')}))"
+    return pairs.where(_close(f"2 * {union} - both_sizes", "both_sizes", threshold)).select("key", "other_key")
+
+
+def _pivot_pairs(members: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    pairs = project(members, "key", other_key="pivot").distinct()
+    return lookup(pairs.join(sketches, "key"), _as_other(sketches), "other_key").where(_may_be_close(threshold))
+
+
 def _in_mixed_buckets(members: DataFrame, forest: DataFrame, keep: Keep) -> DataFrame:
     """The members of buckets with several components, with their `root` and the largest one's as `main`."""
     rooted = keep(find(members, forest, "key", "root"))
@@ -138,25 +151,26 @@ def _unsettled_pairs(mixed: DataFrame, sketches: DataFrame, threshold: Fraction,
     A large bucket is salted into lanes, and each of its strays visits them all.
     """
     members = keep(mixed.join(sketches, "key"))
-    strays = members.where("root <> main").toDF(*(f"stray_{name}" for name in members.columns))
-    differing = " + ".join(f"bit_count(sketch[{word}] ^ stray_sketch[{word}])" for word in range(SKETCH_WORDS))
-    possible = _close(differing, "shingles + stray_shingles", threshold)
-    meet = f"bucket = stray_bucket AND lane = stray_lane AND (root = main OR root < stray_root) AND {possible}"
     seated = derive(members, lane="pmod(key, lanes)")
-    visiting = derive(strays, stray_lane="explode(sequence(0L, stray_lanes - 1))")
-    return seated.join(visiting, F.expr(meet)).select("key", "stray_key")
+    strays = _as_other(derive(members.where("root <> main"), lane="explode(sequence(0L, lanes - 1))"))
+    meet = "bucket = other_bucket AND lane = other_lane AND (root = main OR root < other_root)"
+    return seated.join(strays, F.expr(f"{meet} AND {_may_be_close(threshold)}"))
 
 
-def _line_forest(lines: DataFrame, banding: Banding, threshold: Fraction, keep: Keep) -> DataFrame:
+def _rooted_lines(lines: DataFrame, banding: Banding, threshold: Fraction, keep: Keep) -> DataFrame:
+    """The `doc_id` and `line_no` of every line, with the `root` of its component."""
     members = keep(_bucket_members(keep(_band_hashes(lines, banding))))
-    wanted = members.select("key").distinct().hint("shuffle_hash")
-    texts = keep(lookup(lines.select("key", "line"), wanted, "key").distinct())
-    others = members.where("key <> pivot")
-    forest = unite(_similar(others.select("pivot", "key"), texts, banding, threshold), keep)
+    wanted = derive(members.select("key").distinct(), is_wanted="true").hint("shuffle_hash")
+    marked = lookup(lines, wanted, "key", "left")
+    places = keep(project(marked, "doc_id", "line_no", "key", line="IF(is_wanted, line, NULL)"))
+    texts = keep(places.where("line IS NOT NULL").select("key", "line").distinct())
+    sketches = keep(_sketches(texts, banding))
 
-    mixed = _in_mixed_buckets(others.drop("pivot"), forest, keep)
-    sketches = _sketches(texts.join(mixed, "key", "left_semi"), banding)
-    return unite(_similar(_unsettled_pairs(mixed, sketches, threshold, keep), texts, banding, threshold), keep, forest)
+    others = members.where("key <> pivot")
+    forest = unite(_verified(_pivot_pairs(others, sketches, threshold), texts, banding, threshold), keep)
+    unsettled = _unsettled_pairs(_in_mixed_buckets(others.drop("pivot"), forest, keep), sketches, threshold, keep)
+    forest = unite(_verified(unsettled, texts, banding, threshold), keep, forest)
+    return find(places.drop("line"), forest, "key", "root").drop("key")
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, banding: Banding = Banding()) -> DataFrame:
@@ -169,13 +183,12 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, banding: Banding = Band
     """
     share = exact_share(threshold)
     docs = identified(docs.drop("removed_lines"))
-    lines = _lines(docs)
     with workspace(docs.sparkSession) as keep:
-        places = keep(find(lines.drop("line"), _line_forest(lines, banding, share, keep), "key", "root").drop("key"))
+        places = keep(_rooted_lines(_lines(docs), banding, share, keep))
         firsts = aggregate(places, ["root"], first="min(struct(doc_id, line_no))", size="count(*)").where("size > 1")
         later = lookup(places, firsts, "root").where("struct(doc_id, line_no) <> first")
         removed = materialize(aggregate(later, ["doc_id"], removed_lines="sort_array(collect_list(line_no))"))
     kept = "transform(array_except(sequence(0, size(all_lines) - 1), removed_lines), n -> all_lines[n])"
     text = rf"IF(removed_lines IS NULL, text, array_join(transform(array({_LINES}), all_lines -> {kept})[0], '\n'))"
-    marked = docs.join(removed, "doc_id", "left")
+    marked = docs.join(removed.hint("shuffle_hash"), "doc_id", "left")
     return marked.withColumns({"text": F.expr(text), "removed_lines": F.expr("coalesce(removed_lines, array())")})
