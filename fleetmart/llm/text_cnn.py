@@ -39,7 +39,7 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of hashes per word, its own and its stems', which inflected forms share; and the texts' offsets."""
     words = letter_words(texts)
     stems = (words.stem_hashes(letters) + letters for letters in STEM_LETTERS)
-    return np.column_stack([words.hashes(), *stems]).view(np.int64), words.offsets
+    return np.column_stack([words.hashes(), *stems]).astype(np.uint32), words.offsets
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -125,7 +125,7 @@ class TextCnn:
 def _document_counts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and in how many texts each occurs."""
     ordered = (np.sort(text, axis=None) for text in texts)
-    distinct = np.concatenate([np.zeros(0, int), *(values[run_starts(values)] for values in ordered)])
+    distinct = np.concatenate([np.zeros(0, np.uint32), *(values[run_starts(values)] for values in ordered)])
     return np.unique(distinct, return_counts=True)
 
 
@@ -134,7 +134,7 @@ def _untrained(texts: list[np.ndarray], training: Training, random: np.random.Ge
     features, counts = _document_counts(texts)
     claims = features[counts > 1][np.argsort(-counts[counts > 1], kind="stable")]
     buckets, first = np.unique(claims & (training.buckets - 1), return_index=True)
-    owners = np.zeros(training.buckets, np.int64)
+    owners = np.zeros(training.buckets, np.uint32)
     owners[buckets] = claims[first]
 
     def noise(scale: float, *shape: int) -> np.ndarray:
