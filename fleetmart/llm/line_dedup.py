@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetmart.errors import ParameterError
 from fleetmart.functions.frames import aggregate, derive, project
 from fleetmart.llm.corpus import exact_share, fixed_width, gram_at, gram_starts, identified
+from fleetmart.llm.prefilter import may_be_among
 from fleetmart.llm.union_find import find, unite
 from fleetmart.operators.joins import lookup
 from fleetmart.sources.scratch import Keep, materialize, workspace
@@ -67,7 +68,8 @@ def _throws(lines: DataFrame, shingle_chars: int, targets: int) -> DataFrame:
     """
     throws = THROWS_PER_MINIMUM * targets
     shingles = f"greatest(int(length(units) div 2) - {shingle_chars - 1}, 1)"
-    encoded = project(lines, "key", units="encode(line, 'UTF-16LE')", shingles=shingles)
+    last_rank = f"{(throws << 32) - 1} div shingles"
+    encoded = project(lines, "key", units="encode(line, 'UTF-16LE')", shingles=shingles, last_rank=last_rank)
     turns = derive(encoded, turn=f"explode(sequence(0, {throws - 1} div shingles))")
     thrown = derive(
         derive(turns, start="explode(sequence(1, 2 * shingles, 2))"),
@@ -75,7 +77,8 @@ def _throws(lines: DataFrame, shingle_chars: int, targets: int) -> DataFrame:
         target=f"shiftright(shiftrightunsigned(hash, 32) * {targets}, 32)",
         rank=f"shiftleft(turn, 32) | (hash & {(1 << 32) - 1})",
     )
-    return thrown.where(f"rank * shingles < {throws << 32}")
+    # A filter would be pushed below the hash and compute it a second time; a generator stays where it is.
+    return derive(thrown, is_low="explode(IF(rank <= last_rank, array(true), NULL))")
 
 
 def _band_hashes(lines: DataFrame, banding: Banding) -> DataFrame:
@@ -92,9 +95,14 @@ def _band_hashes(lines: DataFrame, banding: Banding) -> DataFrame:
     return aggregate(thrown, ["key"], weight=weight, buckets=f"array({', '.join(buckets)})")
 
 
-def _bucket_members(signed: DataFrame) -> DataFrame:
+def _may_repeat(rows: DataFrame, column: str) -> DataFrame:
+    """All rows whose hash in `column` repeats, and some others. Nothing but the hashes is shuffled."""
+    return rows.where(may_be_among(rows.groupBy(column).count().where("count > 1"), column))
+
+
+def _bucket_members(signed: DataFrame, keep: Keep) -> DataFrame:
     """The `bucket`, `key` and the bucket's heaviest key as `pivot`, for buckets of several lines."""
-    members = project(signed, "key", "weight", bucket="explode(buckets)")
+    members = keep(_may_repeat(project(signed, "key", "weight", bucket="explode_outer(buckets)"), "bucket"))
     shared = aggregate(members, ["bucket"], pivot="max_by(key, weight)", size="count(*)").where("size > 1")
     return lookup(members, shared.hint("shuffle_hash"), "bucket").select("bucket", "key", "pivot")
 
@@ -106,17 +114,22 @@ def _close(distance: str, both_sizes: str, threshold: Fraction) -> str:
 
 
 def _sketches(texts: DataFrame, banding: Banding) -> DataFrame:
-    """Each line's number of distinct `shingles`, and their parity in each bit of a `sketch`."""
-    shingles = project(texts, "key", shingle=f"explode(array_distinct({banding.shingles('line')}))")
+    """Each line's number of distinct `shingles`, and their parity in each bit of the words of a sketch.
+
+    The sets are built in a step of their own, since their lambdas would keep the steps after it from being compiled.
+    """
+    sets = project(texts, "key", distinct_shingles=f"array_distinct({banding.shingles('line')})")
+    shingles = project(sets, "key", shingle="explode_outer(distinct_shingles)")
     bits = derive(shingles, word=f"shiftright(shingle, 6) & {SKETCH_WORDS - 1}", bit="shiftleft(1L, int(shingle & 63))")
-    words = (f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0)" for word in range(SKETCH_WORDS))
-    return aggregate(bits, ["key"], shingles="count(*)", sketch=f"array({', '.join(words)})")
+    words = {f"sketch_{n}": f"coalesce(bit_xor(bit) FILTER (WHERE word = {n}), 0)" for n in range(SKETCH_WORDS)}
+    return aggregate(bits, ["key"], shingles="count(*)", **words)
 
 
 def _may_be_close(threshold: Fraction) -> str:
-    """True for all pairs that reach the threshold: sketches never differ in more bits than lines do in shingles."""
-    differing = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(SKETCH_WORDS))
-    return _close(differing, "shingles + other_shingles", threshold)
+    """True for all pairs that reach the threshold: neither sizes nor sketches differ by more than the sets do."""
+    differing = " + ".join(f"bit_count(sketch_{word} ^ other_sketch_{word})" for word in range(SKETCH_WORDS))
+    distances = ("abs(shingles - other_shingles)", differing)
+    return " AND ".join(_close(distance, "shingles + other_shingles", threshold) for distance in distances)
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -159,11 +172,10 @@ def _unsettled_pairs(mixed: DataFrame, sketches: DataFrame, threshold: Fraction,
 
 def _rooted_lines(lines: DataFrame, banding: Banding, threshold: Fraction, keep: Keep) -> DataFrame:
     """The `doc_id` and `line_no` of every line, with the `root` of its component."""
-    members = keep(_bucket_members(keep(_band_hashes(lines, banding))))
-    wanted = derive(members.select("key").distinct(), is_wanted="true").hint("shuffle_hash")
-    marked = lookup(lines, wanted, "key", "left")
-    places = keep(project(marked, "doc_id", "line_no", "key", line="IF(is_wanted, line, NULL)"))
-    texts = keep(places.where("line IS NOT NULL").select("key", "line").distinct())
+    members = keep(_bucket_members(keep(_band_hashes(lines, banding)), keep))
+    places = keep(lines.withColumn("line", F.when(may_be_among(members, "key"), F.col("line"))))
+    texts = places.where("line IS NOT NULL").select("key", "line")
+    texts = keep(lookup(texts, members.select("key").distinct().hint("shuffle_hash"), "key").distinct())
     sketches = keep(_sketches(texts, banding))
 
     others = members.where("key <> pivot")
@@ -184,7 +196,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, banding: Banding = Band
     share = exact_share(threshold)
     docs = identified(docs.drop("removed_lines"))
     with workspace(docs.sparkSession) as keep:
-        places = keep(_rooted_lines(_lines(docs), banding, share, keep))
+        places = keep(_may_repeat(_rooted_lines(_lines(docs), banding, share, keep), "root"))
         firsts = aggregate(places, ["root"], first="min(struct(doc_id, line_no))", size="count(*)").where("size > 1")
         later = lookup(places, firsts, "root").where("struct(doc_id, line_no) <> first")
         removed = materialize(aggregate(later, ["doc_id"], removed_lines="sort_array(collect_list(line_no))"))
