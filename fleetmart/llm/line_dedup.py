@@ -60,20 +60,27 @@ def _lines(docs: DataFrame) -> DataFrame:
     return derive(lines, key="xxhash64(line)")
 
 
-def _throws(lines: DataFrame, shingle_chars: int, targets: int) -> DataFrame:
-    """The lowest-ranked shingles of each line, each thrown at one `target` of the signature by its one hash.
+def _shingle_sets(lines: DataFrame, banding: Banding) -> DataFrame:
+    """Each line's `distinct_shingles`.
 
-    A short line throws all its shingles several times, each turn ranking behind the one before, so hardly any
-    target is missed (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017).
+    The sets are built in a step of their own, since their lambdas would keep the steps after it from being compiled.
+    """
+    return project(lines, "key", distinct_shingles=f"array_distinct({banding.shingles('line')})")
+
+
+def _throws(sets: DataFrame, targets: int) -> DataFrame:
+    """The lowest-ranked shingles of each set, each thrown at one `target` of the signature by its one hash.
+
+    A small set throws all its shingles several times, each turn ranking behind the one before, so hardly any
+    target is missed (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017). The turns and the last rank
+    follow the size of the set, so a line's signature is the same however often it repeats its shingles.
     """
     throws = THROWS_PER_MINIMUM * targets
-    shingles = f"greatest(int(length(units) div 2) - {shingle_chars - 1}, 1)"
-    last_rank = f"{(throws << 32) - 1} div shingles"
-    encoded = project(lines, "key", units="encode(line, 'UTF-16LE')", shingles=shingles, last_rank=last_rank)
-    turns = derive(encoded, turn=f"explode(sequence(0, {throws - 1} div shingles))")
+    sized = derive(sets, shingles="size(distinct_shingles)", last_rank=f"{(throws << 32) - 1} div shingles")
+    turns = derive(sized, turn=f"explode(sequence(0, {throws - 1} div shingles))")
     thrown = derive(
-        derive(turns, start="explode(sequence(1, 2 * shingles, 2))"),
-        hash=f"xxhash64(turn, substring(units, start, {2 * shingle_chars}))",
+        derive(turns, shingle="explode_outer(distinct_shingles)"),
+        hash="xxhash64(turn, shingle)",
         target=f"shiftright(shiftrightunsigned(hash, 32) * {targets}, 32)",
         rank=f"shiftleft(turn, 32) | (hash & {(1 << 32) - 1})",
     )
@@ -90,7 +97,7 @@ def _band_hashes(lines: DataFrame, banding: Banding) -> DataFrame:
     minima = (f"min(rank) FILTER (WHERE target = {target})" for target in range(targets))
     bands = map(", ".join, batched(minima, banding.hashes_per_band))
     buckets = (f"xxhash64({number}, coalesce({band}, key), {band})" for number, band in enumerate(bands))
-    thrown = _throws(lines, banding.shingle_chars, targets)
+    thrown = _throws(_shingle_sets(lines, banding), targets)
     weight = "shiftleft(count(*), 16) + pmod(key, 65536)"
     return aggregate(thrown, ["key"], weight=weight, buckets=f"array({', '.join(buckets)})")
 
@@ -114,12 +121,8 @@ def _close(distance: str, both_sizes: str, threshold: Fraction) -> str:
 
 
 def _sketches(texts: DataFrame, banding: Banding) -> DataFrame:
-    """Each line's number of distinct `shingles`, and their parity in each bit of the words of a sketch.
-
-    The sets are built in a step of their own, since their lambdas would keep the steps after it from being compiled.
-    """
-    sets = project(texts, "key", distinct_shingles=f"array_distinct({banding.shingles('line')})")
-    shingles = project(sets, "key", shingle="explode_outer(distinct_shingles)")
+    """Each line's number of distinct `shingles`, and their parity in each bit of the words of a sketch."""
+    shingles = project(_shingle_sets(texts, banding), "key", shingle="explode_outer(distinct_shingles)")
     bits = derive(shingles, word=f"shiftright(shingle, 6) & {SKETCH_WORDS - 1}", bit="shiftleft(1L, int(shingle & 63))")
     words = {f"sketch_{n}": f"coalesce(bit_xor(bit) FILTER (WHERE word = {n}), 0)" for n in range(SKETCH_WORDS)}
     return aggregate(bits, ["key"], shingles="count(*)", **words)

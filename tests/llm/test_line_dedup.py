@@ -50,6 +50,25 @@ def test_nearly_all_pairs_on_the_threshold_are_found(spark):
     assert dedup_lines(docs).where("removed_lines = array(1)").count() >= 985
 
 
+def test_repetitive_lines_with_the_same_shingles_are_all_found(spark):
+    random = Random(3)
+    phrases = ["".join(random.choices("abcdefghij", k=random.randint(12, 40))) for _ in range(60)]
+    equal_length = [f"{phrase * 200}\n{(phrase[1:] + phrase[0]) * 200}" for phrase in phrases[:30]]
+    unequal_length = [f"{phrase * 2}\n{phrase * 300}" for phrase in phrases[30:]]
+    texts = [*equal_length, *unequal_length, f"{'=' * 9}\n{'=' * 5000}"]
+    assert dedup_lines(documents(spark, texts)).where("removed_lines = array(1)").count() == len(texts)
+
+
+def test_nearly_all_repetitive_pairs_on_the_threshold_are_found(spark):
+    random, texts = Random(4), []
+    for n in range(1000):
+        fifth = random.randint(4, 20)
+        phrase = "".join(random.choices("abcdefghij", k=4 * fifth))
+        line, tail = phrase * 40, "".join(random.choices("klmnopqrst", k=fifth))
+        texts.append(f"{line}\n{line[fifth:] if n % 2 else phrase * 3}{tail}")
+    assert dedup_lines(documents(spark, texts)).where("removed_lines = array(1)").count() >= 985
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
