@@ -1,28 +1,5 @@
-"""Thinning out the large side of a join before its shuffle, in DataFrame operations alone."""
+"""The bitmap with which the corpus operators thin out a join before its shuffle."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from fleetmart.operators.prefilter import may_be_among
 
-from fleetmart.functions.frames import aggregate, project, union_all
-
-CHUNKS = 2048
-# The size of the bitmaps that `bitmap_construct_agg` builds.
-_CHUNK_BYTES = 4096
-# The top bit of every byte stays clear, so that the byte can be read as an ASCII character.
-_BITS_PER_BYTE = 7
-
-
-def may_be_among(hashes: DataFrame, column: str) -> Column:
-    """A condition that holds wherever the 64-bit hash in `column` also occurs in that column of `hashes`.
-
-    It looks the hash up in a bitmap of 8 MiB, whatever the number of hashes. Others pass too, about one in fifty
-    for a million hashes and nearly all for a billion, so an exact join has to follow. A null hash never passes.
-    """
-    byte, bit = f"int({column} & {CHUNKS * _CHUNK_BYTES - 1})", f"int(pmod({column}, {_BITS_PER_BYTE}))"
-    marks = project(hashes, chunk=f"{byte} div {_CHUNK_BYTES}", place=f"{byte} % {_CHUNK_BYTES} * 8L + {bit}")
-    every_chunk = hashes.sparkSession.range(CHUNKS, numPartitions=1).toDF("chunk")
-    # Distinct marks are bounded by the bitmap's size, and far smaller than a bitmap from every task would be.
-    marks = union_all([marks.where("chunk IS NOT NULL").distinct(), every_chunk]).repartition("chunk")
-    chunks = aggregate(marks, ["chunk"], bits="string(bitmap_construct_agg(place))")
-    bitmap = aggregate(chunks, [], bitmap="binary(array_join(sort_array(collect_list(struct(chunk, bits))).bits, ''))")
-    return F.getbit(F.ascii(F.substring(bitmap.scalar(), F.expr(byte) + 1, 1).cast("string")), F.expr(bit)) == 1
+__all__ = ["may_be_among"]
