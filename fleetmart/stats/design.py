@@ -4,7 +4,7 @@ The factor with the most levels stays a column of codes, so it may have any numb
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.stats.bordered import CodedRows
-from fleetmart.stats.sums import Sums, sum_over
+from fleetmart.stats.sums import StoredBatches, Sums, sum_over
 
 
 @dataclass(frozen=True)
@@ -114,12 +114,22 @@ class Design:
             return np.zeros(len(values), int)
         return pc.index_in(values, pa.array(self.levels[factor or self.widest], values.type)).to_numpy()
 
+    def with_codes(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The model's columns, with each factor as its codes in the narrowest type."""
+        codes = {f: self.codes(batch[f], f).astype(np.min_scalar_type(len(self.levels[f]))) for f in self.levels}
+        return pa.record_batch({name: batch[name] for name in self.model.numeric_columns} | codes)
+
     def encode(self, batch: pa.RecordBatch) -> Chunk:
+        return self.expand(self.with_codes(batch))
+
+    def expand(self, batch: pa.RecordBatch) -> Chunk:
+        """The design rows of a batch that `with_codes` gave."""
         model = self.model
         numbers = [batch[name].to_numpy() for name in self._numbers]
-        indicators = [np.arange(1, len(self.levels[f]))[:, None] == self.codes(batch[f], f) for f in self._narrow]
+        indicators = [np.arange(1, len(self.levels[f]))[:, None] == batch[f].to_numpy() for f in self._narrow]
         dense = np.vstack([np.ones(len(batch)), *numbers, *indicators]).T
-        x = CodedRows(dense, self.codes(batch[self.widest or model.outcome]).astype(int), self.coded_levels)
+        codes = batch[self.widest].to_numpy() if self.levels else np.zeros(len(batch))
+        x = CodedRows(dense, codes.astype(int), self.coded_levels)
         offset = batch[model.offset].to_numpy() if model.offset else np.zeros(len(batch))
         return Chunk(x, batch[model.outcome].to_numpy(), offset)
 
@@ -132,9 +142,16 @@ class Sample:
     design: Design
     overall: Cell
     cells: Mapping[str, Mapping[Any, Cell]]
+    batches: StoredBatches | None = None
+
+    def for_many_passes(self) -> "Sample":
+        """The same sample, with its rows coded once and stored."""
+        return replace(self, batches=StoredBatches.of(self.rows, self.design.with_codes))
 
     def total(self, statistic: Callable[[Chunk], Sums]) -> Sums:
         design = self.design
+        if self.batches:
+            return self.batches.total(lambda batch: statistic(design.expand(batch)))
         return sum_over(self.rows, lambda batch: statistic(design.encode(batch)))
 
     def sizes(self, flag: str) -> dict[str, int]:

@@ -183,6 +183,8 @@ def fit_glm(sample: Sample, family: Family, feasible: bool = True) -> Fit:
     linear = family is LEAST_SQUARES
     separated = any(family.is_degenerate(cell) for levels in sample.cells.values() for cell in levels.values())
     iterates = feasible and not separated and not linear
+    if iterates:
+        sample = sample.for_many_passes()
     first_pass = sample.total(partial(_with_local_fit, family) if iterates else cross_products)
     fit = Fit(
         sample.design.model,

@@ -1,12 +1,15 @@
 """One pass over a table that adds up small arrays: the step from which every model fit is built."""
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fleetmart.sources.scratch import materialize
+
 Sums = dict[str, np.ndarray]
 
 
@@ -20,20 +23,27 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
+def _empty_batch(rows: DataFrame) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))
+
+
 def sum_over(rows: DataFrame, statistic: Callable[[pa.RecordBatch], Sums]) -> Sums:
     """Add up a statistic over all batches of rows.
 
     Each task adds up its own batches, and a shuffle adds up the tasks slot by slot, so one result is fetched
     however many tasks there were. The statistic is also called on an empty batch, to learn its shapes.
     """
-    shapes = statistic(pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema)))
+    return _added_up(rows, lambda batches: map(statistic, batches), statistic(_empty_batch(rows)))
+
+
+def _added_up(rows: DataFrame, terms: Callable[[Iterable[pa.RecordBatch]], Iterable[Sums]], shapes: Sums) -> Sums:
     ends = np.cumsum([np.size(value) for value in shapes.values()])
     size = int(ends[-1])
 
     def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for batch in batches:
-            total += np.concatenate([np.ravel(value) for value in statistic(batch).values()])
+        for term in terms(batches):
+            total += np.concatenate([np.ravel(value) for value in term.values()])
         yield pa.record_batch({"slot": np.flatnonzero(total), "value": total[total != 0]})
 
     slots, values = rows.mapInArrow(task_total, "slot bigint, value double").groupBy("slot").sum("value").toArrow()
@@ -41,3 +51,32 @@ def sum_over(rows: DataFrame, statistic: Callable[[pa.RecordBatch], Sums]) -> Su
     flat[slots.to_numpy()] = values.to_numpy()
     parts = np.split(flat, ends[:-1])
     return {name: part.reshape(np.shape(value)) for (name, value), part in zip(shapes.items(), parts, strict=True)}
+
+
+@dataclass(frozen=True)
+class StoredBatches:
+    """A table with one Arrow batch per row, so that repeated passes don't convert its rows to Arrow every time."""
+
+    table: DataFrame
+    empty: pa.RecordBatch
+
+    @classmethod
+    def of(cls, rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch]) -> "StoredBatches":
+        def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in map(convert, batches):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(batch)
+                yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+
+        return cls(materialize(rows.mapInArrow(packed, "batch binary")), convert(_empty_batch(rows)))
+
+    def total(self, statistic: Callable[[pa.RecordBatch], Sums]) -> Sums:
+        """What `sum_over` gives for the converted batches."""
+
+        def terms(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:
+            for batch in batches:
+                for packed in batch["batch"]:
+                    yield from map(statistic, pa.ipc.open_stream(packed.as_py()))
+
+        return _added_up(self.table, terms, statistic(self.empty))

@@ -49,6 +49,21 @@ def assert_effect(fit, expected, rel=1e-6):
     assert {name: fit.effect()[name] for name in expected} == approx(expected, rel=rel)
 
 
+def test_an_iterative_fit_reads_its_rows_once(cluster_like, rows, rng):
+    rows["y"] = rng.random(len(rows)) < textbook.expit(rows.treated + rows.x / 2)
+    stored, seen = frame(cluster_like, rows), cluster_like.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    sample = prepare(stored.mapInArrow(counted, stored.schema), MODEL)
+    before = seen.value
+    assert_effect(fit_glm(sample, LOGISTIC), textbook.logistic(dense(rows), rows.y).of("treated", scale=math.exp))
+    assert seen.value - before == len(rows)
+
+
 def test_logistic_fit_with_a_very_strong_effect(cluster_like, rows, rng):
     rows["y"] = rng.random(len(rows)) < textbook.expit(-4 + 7 * rows.treated + rows.x / 2)
     fit, expected = fit_glm(prepare(frame(cluster_like, rows), MODEL), LOGISTIC), textbook.logistic(dense(rows), rows.y)

@@ -41,7 +41,9 @@ def trips(sample_dir) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def months(sample_dir) -> pd.DataFrame:
-    return duckdb_over(sample_dir).sql(equivalent_sql.term("model_months")).df()
+    """In a fixed order, so that seeded draws fall on the same rows in every run."""
+    rows = duckdb_over(sample_dir).sql(equivalent_sql.term("model_months")).df()
+    return rows.sort_values(["vehicle_id", "calendar_month"], ignore_index=True)
 
 
 def assert_includes(found: dict, expected: dict, rel: float = 1e-6):
