@@ -23,3 +23,10 @@ def test_loading_in_place_gives_the_same_rows(cluster_like, awkward_dir, monkeyp
 def test_rows_with_an_id_of_their_own_are_not_shuffled(cluster_like, awkward_dir, capsys):
     loaded_in_place(read_table(cluster_like, awkward_dir, "route_events"), ROUTE_EVENTS).explain()
     assert not re.search(r"\bExchange", capsys.readouterr().out)
+
+
+def test_a_step_reads_only_the_loaded_columns_that_it_uses(cluster_like, awkward_dir, capsys):
+    events = loaded_in_place(read_table(cluster_like, awkward_dir, "route_events"), ROUTE_EVENTS)
+    events.select("delivery_id").explain("formatted")
+    scans = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+):", ",".join(scans))) == {"event_id", "delivery_id"}
