@@ -13,7 +13,7 @@ from fleetmart.quality.findings import MAX_SAMPLES
 from fleetmart.quality.intake import Intake
 from fleetmart.quality.report import QualityReport, assess
 from fleetmart.quality.row_rules import AS_OF_YEAR
-from fleetmart.session import map_together, run_together
+from fleetmart.session import map_together, run_together, session_settings
 from fleetmart.sources import files
 from fleetmart.sources.parquet import TableReader, table_path, table_reader
 from fleetmart.sources.reports import write_csv, write_csv_tables, write_json_lines
@@ -84,6 +84,20 @@ def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess(Intake(spark, data_dir)).issues
 
 
+def _unsorted_writes(spark: SparkSession) -> dict[str, str]:
+    """Settings under which rows stream through their joins and into their files, however many share a parent.
+
+    Spark would otherwise sort a task's rows for each join, and again by disposition. It hashes a join's smaller
+    side only while that side's partitions stay within their advised size.
+    """
+    advised_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return {
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": advised_size,
+        # A task starts sorting once it has this many files open.
+        "spark.sql.maxConcurrentOutputFileWriters": str(len(quarantine.DISPOSITIONS) + 1),
+    }
+
+
 def quarantine_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
@@ -104,9 +118,10 @@ def quarantine_split(
             classified = quarantine.classify(raw(name), SOURCES[name], faults, kept, as_of_year)
             return store(classified, table_path(version.path, name), "disposition")
 
-        while ready := order.get_ready():
-            written.update(zip(ready, map_together(spark, split, ready), strict=True))
-            order.done(*ready)
+        with session_settings(spark, _unsorted_writes(spark)):
+            while ready := order.get_ready():
+                written.update(zip(ready, map_together(spark, split, ready), strict=True))
+                order.done(*ready)
     return _disposition_counts(spark, written)
 
 

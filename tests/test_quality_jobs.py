@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fleetmart import cli
+from fleetmart.plans import quality
 from fleetmart.plans.quality import kept_rows, quality_issues, quality_run, quarantine_split
 from fleetmart.quality import keys
 from fleetmart.quality.findings import SEVERITIES
@@ -156,3 +157,22 @@ def test_the_split_changes_no_row_and_keeps_no_orphan(spark, awkward_dir, tmp_pa
         written = spark.read.parquet(str(current_output(spark, tmp_path) / f"{name}.parquet")).select(table.columns)
         assert_same_rows(written, (row.values() for row in records(read_table(spark, awkward_dir, name))))
     assert keys.orphans(kept_rows(spark, str(tmp_path))).isEmpty()
+
+
+def test_the_events_of_a_busy_delivery_are_split_without_sorting_them(cluster_like, tmp_path, monkeypatch, capsys):
+    store, open_files = quality.store, []
+
+    def explained_store(rows, path, *partition_by):
+        if path.endswith("route_events.parquet"):
+            rows.collect()
+            rows.explain()
+            open_files.append(int(cluster_like.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return store(rows, path, *partition_by)
+
+    monkeypatch.setattr(quality, "store", explained_store)
+    first = clean_tables()["route_events"][0]
+    tables = clean_tables_plus(route_events=[first | {"event_id": 100 + n // 2} for n in range(2000)])
+    counts = by_key(quarantine_split(cluster_like, write_tables(tmp_path / "in", tables)), "table_name")
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin" in executed and "SortMergeJoin" not in executed and open_files[0] > 3
+    assert counts["route_events"]["faulty_rows"] == 2001
