@@ -1,5 +1,7 @@
 """Toxicity filtering: a convolutional classifier's score, held against a threshold calibrated for each language."""
 
+import ctypes
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +48,13 @@ def train(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
     return text_cnn.fit(features, np.repeat([0, 1], [len(sample) for sample in samples])), ids.to_pylist()
 
 
+def _release_freed_memory() -> None:
+    """Allocators keep what a fit has freed for as long as the process lives. NumPy uses the C library's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def score(spark: SparkSession, model: text_cnn.TextCnn, text: Column | str) -> Column:
     """The probability that a text is toxic, from the whole text and nothing else."""
     weights = spark.sparkContext.broadcast(vars(model))
@@ -81,6 +90,7 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = Samp
     """
     docs = identified(docs.select("doc_id", "text", "lang"))
     model, fitted = train(docs, labels, bound)
+    _release_freed_memory()
     scores = docs.withColumn("score", score(docs.sparkSession, model, "text"))
     scores = materialize(project(scores, "doc_id", "score", lang="coalesce(lang, '')"))
     unseen = _known(labels).where(f"doc_id NOT IN ({', '.join(map(str, fitted))})" if fitted else "true")

@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -96,3 +97,21 @@ def test_without_labels_or_documents_nothing_is_rejected(spark):
     no_labels = frame(spark, [], LABELS)
     assert judge_toxicity(documents(spark, ["grobnik"]), no_labels).collect() == [(0, 0.5, 0.7, False)]
     assert judge_toxicity(documents(spark, []), no_labels).collect() == []
+
+
+def test_the_memory_of_a_fit_goes_back_to_the_system(spark, monkeypatch):
+    fit, survivors, peaks = text_cnn.fit, [], []
+
+    def resident_bytes() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    def fit_among_many_arrays(texts, labels):
+        # 128 MiB of small arrays stand in for a full sample. The few that survive keep the heap from shrinking.
+        arrays = [np.ones(4096) for _ in range(4096)]
+        survivors.extend(arrays[::-64])
+        peaks.append(resident_bytes())
+        return fit(texts, labels)
+
+    monkeypatch.setattr(text_cnn, "fit", fit_among_many_arrays)
+    judge_toxicity(documents(spark, ["one", "two"]), frame(spark, [], LABELS))
+    assert resident_bytes() < peaks[0] - (64 << 20)
