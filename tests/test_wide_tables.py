@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from fleetmart.marts.dataset import Dataset
+from fleetmart.marts.modeling import delivery_level
 from fleetmart.operators import prefilter
 from fleetmart.operators.copies import loaded_in_place, loaded_rows
+from fleetmart.plans.warehouse import open_or_stage
 from fleetmart.sources.parquet import read_table
 from fleetmart.sources.schema import ROUTE_EVENTS
+from fleetmart.warehouse.audit import require_valid
 from tests.comparing import assert_same_rows, records
 
 
@@ -30,3 +34,11 @@ def test_a_step_reads_only_the_loaded_columns_that_it_uses(cluster_like, awkward
     events.select("delivery_id").explain("formatted")
     scans = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
     assert set(re.findall(r"(\w+):", ",".join(scans))) == {"event_id", "delivery_id"}
+
+
+def test_model_trips_are_the_same_when_the_ids_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(prefilter, "MAX_BROADCAST_IDS", 0)
+    staged, direct = require_valid(open_or_stage(spark, awkward_dir)), Dataset.from_folder(spark, awkward_dir)
+    assert_same_rows(staged.all_events(), (row.values() for row in records(direct.loaded("route_events"))))
+    expected = records(delivery_level(direct.model_trips))
+    assert_same_rows(delivery_level(staged.model_trips), (row.values() for row in expected))
