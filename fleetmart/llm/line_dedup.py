@@ -8,6 +8,7 @@ components are those that comparing all pairs of every bucket would give.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from hashlib import sha256
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,15 @@ from fleetmart.llm.corpus import exact_share, fixed_width, gram_at, gram_starts,
 from fleetmart.llm.prefilter import may_be_among
 from fleetmart.llm.union_find import find, unite
 from fleetmart.operators.joins import lookup
+from fleetmart.session import session_settings
 from fleetmart.sources.scratch import Keep, materialize, workspace
 
-THROWS_PER_MINIMUM = 4
 SKETCH_WORDS = 16
 MEMBERS_PER_LANE = 1024
 
 _LINES = r"split(text, '\n')"
+# The intermediate tables hold hashes, for which Parquet would build dictionaries only to discard them.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -68,38 +71,49 @@ def _shingle_sets(lines: DataFrame, banding: Banding) -> DataFrame:
     return project(lines, "key", distinct_shingles=f"array_distinct({banding.shingles('line')})")
 
 
-def _throws(sets: DataFrame, targets: int) -> DataFrame:
-    """The lowest-ranked shingles of each set, each thrown at one `target` of the signature by its one hash.
+def _minima(lines: DataFrame, size: int, targets: int) -> DataFrame:
+    """Each distinct line's `occurrences`, and per target the lowest rank of its shingles, or null if none hit it.
 
-    A small set throws all its shingles several times, each turn ranking behind the one before, so hardly any
-    target is missed (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017). The turns and the last rank
-    follow the size of the set, so a line's signature is the same however often it repeats its shingles.
+    One hash gives a shingle both its target and its rank. A repeat changes no minimum, so no set has to be built:
+    all shingles stream through compiled code into the partial aggregate, and are never shuffled.
     """
-    throws = THROWS_PER_MINIMUM * targets
-    sized = derive(sets, shingles="size(distinct_shingles)", last_rank=f"{(throws << 32) - 1} div shingles")
-    turns = derive(sized, turn=f"explode(sequence(0, {throws - 1} div shingles))")
+    widened = project(lines, "key", wide=fixed_width("line"))
     thrown = derive(
-        derive(turns, shingle="explode_outer(distinct_shingles)"),
-        hash="xxhash64(turn, shingle)",
+        derive(widened, start=f"explode_outer({gram_starts('wide', size)})"),
+        hash=f"xxhash64(0, xxhash64({gram_at('wide', 'start', size)}))",
         target=f"shiftright(shiftrightunsigned(hash, 32) * {targets}, 32)",
-        rank=f"shiftleft(turn, 32) | (hash & {(1 << 32) - 1})",
+        rank=f"hash & {(1 << 32) - 1}",
     )
-    # A filter would be pushed below the hash and compute it a second time; a generator stays where it is.
-    return derive(thrown, is_low="explode(IF(rank <= last_rank, array(true), NULL))")
+    minima = {f"min_{target}": f"min(rank) FILTER (WHERE target = {target})" for target in range(targets)}
+    return aggregate(thrown, ["key"], occurrences="count(*) FILTER (WHERE start = 1)", **minima)
 
 
-def _band_hashes(lines: DataFrame, banding: Banding) -> DataFrame:
-    """Each distinct line's `buckets`, and a `weight` that grows with its occurrences and hardly ever ties.
+def _shuffled(numbers: range, salt: str) -> list[int]:
+    return sorted(numbers, key=lambda number: sha256(f"{salt} {number}".encode()).digest())
+
+
+def _filled_minima(targets: int) -> list[str]:
+    """Each target's own minimum or, if no shingle hit it, the first one in a fixed random order of the other targets.
 
-    Shingles stream into the partial aggregate and are never shuffled.
+    Two lines of any length then agree on it with a chance that equals their similarity (Shrivastava, "Optimal
+    densification for fast and accurate minwise hashing", 2017). All orders take the same steps around one ring, which
+    lends the few minima of a short line out evenly and so misses fewer pairs than independent orders would.
     """
+    ring, steps = _shuffled(range(targets), "ring"), [0, *_shuffled(range(1, targets), "step")]
+    places = map(ring.index, range(targets))
+    return [f"coalesce({', '.join(f'min_{ring[(place + step) % targets]}' for step in steps)})" for place in places]
+
+
+def _band_hashes(lines: DataFrame, banding: Banding) -> DataFrame:
+    """Each distinct line's `occurrences` and its `buckets`, which depend on nothing but its set of shingles."""
     targets = banding.bands * banding.hashes_per_band
-    minima = (f"min(rank) FILTER (WHERE target = {target})" for target in range(targets))
-    bands = map(", ".join, batched(minima, banding.hashes_per_band))
-    buckets = (f"xxhash64({number}, coalesce({band}, key), {band})" for number, band in enumerate(bands))
-    thrown = _throws(_shingle_sets(lines, banding), targets)
-    weight = "shiftleft(count(*), 16) + pmod(key, 65536)"
-    return aggregate(thrown, ["key"], weight=weight, buckets=f"array({', '.join(buckets)})")
+    bands = batched(_filled_minima(targets), banding.hashes_per_band)
+    buckets = {f"bucket_{number}": f"xxhash64({number}, {', '.join(band)})" for number, band in enumerate(bands)}
+    signed = _minima(lines, banding.shingle_chars, targets)
+    for name, bucket in buckets.items():
+        # A generator gets a method of its own; one with all bands would be too long for the JVM to compile.
+        signed = derive(signed, **{name: f"explode_outer(array({bucket}))"})
+    return project(signed, "key", "occurrences", buckets=f"array({', '.join(buckets)})")
 
 
 def _may_repeat(rows: DataFrame, column: str) -> DataFrame:
@@ -108,8 +122,9 @@ def _may_repeat(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _bucket_members(signed: DataFrame, keep: Keep) -> DataFrame:
-    """The `bucket`, `key` and the bucket's heaviest key as `pivot`, for buckets of several lines."""
-    members = keep(_may_repeat(project(signed, "key", "weight", bucket="explode_outer(buckets)"), "bucket"))
+    """The `bucket`, `key` and the bucket's most frequent key as `pivot`, for buckets of several lines."""
+    weighted = derive(signed, weight="shiftleft(occurrences, 24) + pmod(key, shiftleft(1, 24))")
+    members = keep(_may_repeat(project(weighted, "key", "weight", bucket="explode_outer(buckets)"), "bucket"))
     shared = aggregate(members, ["bucket"], pivot="max_by(key, weight)", size="count(*)").where("size > 1")
     return lookup(members, shared.hint("shuffle_hash"), "bucket").select("bucket", "key", "pivot")
 
@@ -174,10 +189,12 @@ def _unsettled_pairs(mixed: DataFrame, sketches: DataFrame, threshold: Fraction,
 
 
 def _rooted_lines(lines: DataFrame, banding: Banding, threshold: Fraction, keep: Keep) -> DataFrame:
-    """The `doc_id` and `line_no` of every line, with the `root` of its component."""
-    members = keep(_bucket_members(keep(_band_hashes(lines, banding)), keep))
-    places = keep(lines.withColumn("line", F.when(may_be_among(members, "key"), F.col("line"))))
-    texts = places.where("line IS NOT NULL").select("key", "line")
+    """The `doc_id`, `line_no` and component's `root` of all lines that repeat or share a bucket, and some others."""
+    signed = keep(_band_hashes(lines, banding))
+    members = keep(_bucket_members(signed, keep))
+    wanted = members.select("key").union(signed.where("occurrences > 1").select("key"))
+    places = keep(lines.where(may_be_among(wanted, "key")))
+    texts = places.select("key", "line")
     texts = keep(lookup(texts, members.select("key").distinct().hint("shuffle_hash"), "key").distinct())
     sketches = keep(_sketches(texts, banding))
 
@@ -198,8 +215,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, banding: Banding = Band
     """
     share = exact_share(threshold)
     docs = identified(docs.drop("removed_lines"))
-    with workspace(docs.sparkSession) as keep:
-        places = keep(_may_repeat(_rooted_lines(_lines(docs), banding, share, keep), "root"))
+    with workspace(docs.sparkSession) as keep, session_settings(docs.sparkSession, _PLAIN_ENCODING):
+        places = keep(_rooted_lines(_lines(docs), banding, share, keep))
         firsts = aggregate(places, ["root"], first="min(struct(doc_id, line_no))", size="count(*)").where("size > 1")
         later = lookup(places, firsts, "root").where("struct(doc_id, line_no) <> first")
         removed = materialize(aggregate(later, ["doc_id"], removed_lines="sort_array(collect_list(line_no))"))

@@ -1,7 +1,9 @@
 from itertools import combinations
 from random import Random
 
-from fleetmart.llm.line_dedup import Banding, dedup_lines
+import pytest
+
+from fleetmart.llm.line_dedup import Banding, _band_hashes, _lines, dedup_lines
 from fleetmart.llm.union_find import unite
 from fleetmart.sources.scratch import workspace
 from tests.comparing import by_key
@@ -69,6 +71,23 @@ def test_nearly_all_repetitive_pairs_on_the_threshold_are_found(spark):
     assert dedup_lines(documents(spark, texts)).where("removed_lines = array(1)").count() >= 985
 
 
+def test_signing_builds_no_array_of_shingles(spark, capsys):
+    _band_hashes(_lines(documents(spark, ["a line of some words"])), Banding()).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and "transform(" not in plan and "array_distinct" not in plan
+
+
+@pytest.mark.parametrize("shingles", [5, 10, 40, 500])
+def test_short_and_long_pairs_on_the_threshold_share_a_bucket(spark, shingles):
+    random = Random(5)
+    lines = ["".join(random.choices("abcdefgé梦😀", k=7 + shingles)) for _ in range(4000)]
+    rows = enumerate(text for line in lines for text in (line, line[shingles // 5 :]))
+    signed = by_key(_band_hashes(frame(spark, rows, "key bigint, line string"), Banding()), "key")
+    buckets = [set(signed[key]["buckets"]) for key in range(2 * len(lines))]
+    assert sum(bool(whole & part) for whole, part in zip(buckets[::2], buckets[1::2])) > 0.99 * len(lines)
+    assert not any(one & unrelated for one, unrelated in zip(buckets[::2], buckets[2::2]))
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
