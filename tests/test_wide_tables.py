@@ -6,12 +6,14 @@ import pytest
 
 from fleetmart.marts.dataset import Dataset
 from fleetmart.marts.modeling import delivery_level
-from fleetmart.operators import prefilter
+from fleetmart.operators import joins, prefilter
 from fleetmart.operators.copies import loaded_in_place, loaded_rows
 from fleetmart.plans.warehouse import open_or_stage
 from fleetmart.sources.parquet import read_table
 from fleetmart.sources.schema import ROUTE_EVENTS
+from fleetmart.warehouse import writing
 from fleetmart.warehouse.audit import require_valid
+from fleetmart.warehouse.stored import Warehouse
 from tests.comparing import assert_same_rows, records
 
 
@@ -42,3 +44,21 @@ def test_model_trips_are_the_same_when_the_ids_are_too_many_to_broadcast(spark,
     assert_same_rows(staged.all_events(), (row.values() for row in records(direct.loaded("route_events"))))
     expected = records(delivery_level(direct.model_trips))
     assert_same_rows(delivery_level(staged.model_trips), (row.values() for row in expected))
+
+
+def test_trips_are_shuffled_for_a_dimension_only_if_it_is_large(cluster_like, awkward_dir, monkeypatch, capsys):
+    def shuffle_keys(rows) -> set[str]:
+        rows.explain()
+        return set(re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out))
+
+    stored, materialize = [], writing.materialize
+    monkeypatch.setattr(writing, "materialize", lambda rows, **how: stored.append(rows) or materialize(rows, **how))
+    staged = open_or_stage(cluster_like, awkward_dir)
+    (trips,) = stored
+    assert shuffle_keys(trips) == {"delivery_id", "order_id"} and "margin_pct" not in trips.columns
+    assert shuffle_keys(staged.model_trips) == {"delivery_id"}
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    shuffled = Warehouse(cluster_like, staged.path).model_trips
+    assert shuffle_keys(shuffled) == {"delivery_id", "vehicle_id", "customer_id", "route_id"}
+    assert_same_rows(delivery_level(shuffled), (row.values() for row in records(delivery_level(staged.model_trips))))
