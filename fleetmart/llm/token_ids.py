@@ -5,6 +5,7 @@ from itertools import batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -13,6 +14,7 @@ from fleetmart.llm.words import encode_by_word
 
 WORDS_PER_STRING = 64
 STRINGS_PER_CALL = 16
+REMEMBERED_WORD_BYTES = 1 << 22
 
 
 def _safe_cuts(content: np.ndarray) -> np.ndarray:
@@ -35,7 +37,8 @@ def _glued(words: list[str]) -> Iterator[str]:
 class TextEncoder:
     """Gives the ids that the tokenizer gives without adding special tokens.
 
-    A plain byte-level tokenizer never joins words, so it is asked only once for each distinct word.
+    A plain byte-level tokenizer never joins words, so it is asked only once for each distinct word of a call. The
+    first `REMEMBERED_WORD_BYTES` of words are kept with their ids, so that later calls don't ask for them again.
     """
 
     def __init__(self, definition: str):
@@ -52,6 +55,7 @@ class TextEncoder:
         )
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(self.vocabulary_size)])
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
@@ -63,7 +67,22 @@ class TextEncoder:
         options = {"is_pretokenized": not isinstance(text, str), "add_special_tokens": False}
         return self._tokenizer.encode_batch_fast([text], **options)[0].ids
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids = np.fromiter(chain.from_iterable(map(self._ids, batched(_glued(words), STRINGS_PER_CALL))), np.int32)
-        _, word_offsets = flat_bytes(pa.array(words, pa.string()))
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        calls = batched(_glued(words.to_numpy(zero_copy_only=False).tolist()), STRINGS_PER_CALL)
+        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.int32)
+        _, word_offsets = flat_bytes(words)
         return as_lists(offsets_of(self._token_bytes[ids]).searchsorted(word_offsets), ids)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        asked = pa.array(words, pa.string())
+        places = np.array(pc.index_in(asked, self._known_words).fill_null(-1))
+        is_new = places < 0
+        new_words = asked.filter(is_new)
+        places[is_new] = len(self._known_words) + np.arange(len(new_words))
+        all_words = pa.concat_arrays([self._known_words, new_words])
+        all_ids = pa.concat_arrays([self._known_ids, self._tokenize_words(new_words)])
+        fitting = flat_bytes(all_words)[1].searchsorted(REMEMBERED_WORD_BYTES, "right") - 1
+        if fitting > len(self._known_words):
+            # Unlike slices, copies let go of what doesn't fit.
+            self._known_words, self._known_ids = (pa.concat_arrays([each[:fitting]]) for each in (all_words, all_ids))
+        return all_ids.take(places)

@@ -77,8 +77,7 @@ def _write_frames(uri: str, manifest: dict, shared: Broadcast, batches: Batches)
     runs = (batch[run] for batch in batches for run in text_runs(batch["text"], ENCODED_TEXT_BYTES))
     if (first := next(runs, None)) is None:
         return
-    definition, dictionary = shared.value
-    encoder = TextEncoder(definition)
+    encoder, dictionary = shared.value
     compressor = zstandard.ZstdCompressor(
         COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
@@ -115,8 +114,7 @@ def write_tokens(
     if not 0 <= end_id < 1 << 31:
         raise ParameterError(f"{end_id} is no token id")
     docs = identified(docs.select("doc_id", "text"))
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = TextEncoder(definition)
+    encoder = TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
     manifest = {"id_type": "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4", "end_id": end_id}
     sizes = project(docs, "doc_id", size="coalesce(octet_length(text), 0)")
     sample = sample_texts(docs, sizes, sample_documents, sample_bytes)["text"].combine_chunks()
@@ -125,7 +123,8 @@ def write_tokens(
     system, frames_folder = files.locate(spark, f"{folder}/frames")
     system.mkdirs(frames_folder)
 
-    shared = spark.sparkContext.broadcast((definition, dictionary))
+    # A Python worker loads a broadcast once, so its tasks share the tokenizer and the words that it has encoded.
+    shared = spark.sparkContext.broadcast((encoder, dictionary))
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = project(ordered, "doc_id", text="make_valid_utf8(text)").mapInArrow(
         partial(_write_frames, _frames_uri(spark, folder), manifest, shared),

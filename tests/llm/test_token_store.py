@@ -1,3 +1,4 @@
+import pickle
 from itertools import accumulate
 from pathlib import Path
 from random import Random
@@ -36,6 +37,27 @@ def test_encoding_distinct_words_changes_no_id(name):
     assert TextEncoder(Path(path).read_text()).encode(pa.array(texts)).to_pylist() == library_ids(path, texts)
 
 
+def test_a_shipped_encoder_asks_the_tokenizer_only_for_new_words(tokenizer, monkeypatch):
+    encoder = TextEncoder(Path(tokenizer).read_text())
+    encoder.encode(pa.array(["one two three"]))
+    encoder = pickle.loads(pickle.dumps(encoder))
+    asked, ids, texts = [], encoder._ids, ["one three four", None, "one two"]
+    monkeypatch.setattr(encoder, "_ids", lambda strings: asked.extend(strings) or ids(strings))
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(tokenizer, texts)
+    assert asked == [" four"]
+
+
+@pytest.mark.parametrize("limit", [0, 3000])
+def test_words_beyond_those_remembered_get_the_same_ids(tokenizer, monkeypatch, limit):
+    monkeypatch.setattr("fleetmart.llm.token_ids.REMEMBERED_WORD_BYTES", limit)
+    random, encoder = Random(2), TextEncoder(Path(tokenizer).read_text())
+    for count in (1, 20, 0, 100, 100):
+        texts = [prose(random, 10) for _ in range(count)]
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == library_ids(tokenizer, texts)
+    assert 0.9 * limit <= len("".join(encoder._known_words.to_pylist()).encode()) <= limit
+
+
 def test_the_sample_reads_back_as_the_library_encodes_it(spark, sample_dir, tokenizer):
     ids, texts = zip(*sorted(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()))
     arrays = [np.array([*each, 0], "<u4") for each in library_ids(tokenizer, texts)]
